@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from catalink.functions.text import utrim
+from catalink.functions.text import sql_name, utrim, utrim_sql
 
 # A plain decimal number, with optional sign, fraction and exponent.
 DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
@@ -19,33 +19,62 @@ DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
 # Doubles in this open range convert to BIGINT without overflow.
-_LONG_BOUND = 9.2e18
+_LONG_BOUND = "9.2e18"
+
+
+def _sql_pattern(p: str) -> str:
+    return "'" + p.replace("\\", "\\\\") + "'"
+
+
+def parse_double_sql(e: str) -> str:
+    t = utrim_sql(e)
+    return f"CASE WHEN {t} RLIKE {_sql_pattern(DECIMAL_PATTERN)} THEN try_cast({t} AS DOUBLE) END"
+
+
+def parse_long_sql(e: str) -> str:
+    t = utrim_sql(e)
+    d = f"try_cast({t} AS DOUBLE)"
+    return (
+        f"CASE WHEN {t} RLIKE {_sql_pattern(INTEGER_PATTERN)} THEN try_cast({t} AS BIGINT) "
+        f"WHEN {t} RLIKE {_sql_pattern(DECIMAL_PATTERN)} AND abs({d}) < {_LONG_BOUND} AND {d} = floor({d}) "
+        f"THEN CAST({d} AS BIGINT) END"
+    )
+
+
+def parse_number_sql(e: str, type_name: str) -> str:
+    if type_name == "bigint":
+        return parse_long_sql(e)
+    if type_name == "double":
+        return parse_double_sql(e)
+    raise ValueError(f"unsupported numeric type {type_name!r}")
 
 
 def parse_double(cell: str | Column) -> Column:
     """DOUBLE value of a plain decimal cell, else NULL; never raises."""
-    t = utrim(cell)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    return parse_number(cell, "double")
 
 
 def parse_long(cell: str | Column) -> Column:
     """BIGINT value of a cell holding a whole plain decimal, else NULL; never raises."""
-    t = utrim(cell)
-    d = t.try_cast("double")
-    whole = (F.abs(d) < F.lit(_LONG_BOUND)) & (d == F.floor(d))
-    return (
-        F.when(t.rlike(INTEGER_PATTERN), t.try_cast("long"))
-        .when(t.rlike(DECIMAL_PATTERN) & whole, d.cast("long"))
-    )
+    return parse_number(cell, "bigint")
 
 
 def parse_number(cell: str | Column, type_name: str) -> Column:
     """Parse a cell into ``bigint`` or ``double``."""
-    if type_name == "bigint":
-        return parse_long(cell)
+    if isinstance(cell, str):
+        return F.expr(parse_number_sql(sql_name(cell), type_name))
+    return _parse_column(cell, type_name)
+
+
+def _parse_column(cell: Column, type_name: str) -> Column:
+    t = utrim(cell)
+    d = t.try_cast("double")
     if type_name == "double":
-        return parse_double(cell)
-    raise ValueError(f"unsupported numeric type {type_name!r}")
+        return F.when(t.rlike(DECIMAL_PATTERN), d)
+    if type_name != "bigint":
+        raise ValueError(f"unsupported numeric type {type_name!r}")
+    whole = (F.abs(d) < F.lit(float(_LONG_BOUND))) & (d == F.floor(d))
+    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("long")).when(t.rlike(DECIMAL_PATTERN) & whole, d.cast("long"))
 
 
 def positive_log10(c: str | Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalink.functions.text import starts_with_any, utrim
+from catalink.functions.text import starts_with_any, utrim, utrim_sql
 from catalink.operators.rules import ProviderRules, annotate_lines
 
 
@@ -44,26 +44,32 @@ def _indexed(candidates: Column) -> Column:
     return F.transform(F.coalesce(candidates, F.array()), lambda c, i: F.struct(i.alias("pos"), c.alias("c")))
 
 
-def eligible_list(candidates: Column, prefixes: Column, token: Column) -> Column:
-    """The eligible ``struct(pos, c)`` elements of a candidate list, in list order."""
-    return F.filter(_indexed(candidates), lambda x: is_eligible(x["c"]["id"], prefixes, token))
+def eligible_list_sql(candidates: str, prefixes: str, token: str) -> str:
+    """SQL text: the eligible ``struct(pos, c)`` elements of a candidate list, in list order."""
+    tid = utrim_sql("x.c.id")
+    return (
+        f"filter(transform(coalesce({candidates}, array()), (c, i) -> named_struct('pos', i, 'c', c)), "
+        f"x -> coalesce({tid} != '', false) "
+        f"AND (size({prefixes}) = 0 OR exists({prefixes}, p -> startswith({tid}, p))) "
+        f"AND ({token} IS NULL OR contains(lower({tid}), {token})))"
+    )
+
 
+def best_of_sql(eligible: str) -> str:
+    """SQL text: the winner of an eligible list, as the greatest ranking struct (NULL if empty).
 
-def best_of(eligible: Column) -> Column:
-    """The winner of an eligible list: most downloads, then likes, then all-time downloads (NULL
-    counts as 0); a full tie goes to the earliest position. NULL for an empty list."""
-    ranked = F.transform(
-        eligible,
-        lambda x: F.struct(
-            F.coalesce(x["c"]["downloads"], F.lit(0)).alias("d"),
-            F.coalesce(x["c"]["likes"], F.lit(0)).alias("l"),
-            F.coalesce(x["c"]["downloadsAllTime"], F.lit(0)).alias("a"),
-            (-x["pos"]).alias("neg_pos"),
-            x["pos"].alias("pos"),
-            utrim(x["c"]["id"]).alias("id"),
-        ),
+    Most downloads, then likes, then all-time downloads (NULL counts as 0); a full tie goes to the
+    earliest position through the negated position."""
+    return (
+        f"array_max(transform({eligible}, x -> named_struct("
+        f"'d', coalesce(x.c.downloads, 0L), 'l', coalesce(x.c.likes, 0L), "
+        f"'a', coalesce(x.c.downloadsAllTime, 0L), 'neg_pos', -x.pos, 'pos', x.pos, 'id', {utrim_sql('x.c.id')})))"
     )
-    return F.array_max(ranked)
+
+
+def eligible_list(candidates: Column, prefixes: Column, token: Column) -> Column:
+    """The eligible ``struct(pos, c)`` elements of a candidate list, in list order."""
+    return F.filter(_indexed(candidates), lambda x: is_eligible(x["c"]["id"], prefixes, token))
 
 
 def lines_with_candidates(export: DataFrame, repo_candidates: DataFrame, rules: ProviderRules) -> DataFrame:
@@ -79,7 +85,7 @@ def eligible_candidates(export: DataFrame, repo_candidates: DataFrame, rules: Pr
     """One row per eligible recorded candidate of a non-closed line (id trimmed)."""
     joined = lines_with_candidates(export, repo_candidates, rules).where(~F.col("closed"))
     return joined.select(
-        "line_no", F.explode(eligible_list(F.col("candidates"), F.col("prefixes"), F.col("token"))).alias("x")
+        "line_no", F.explode(F.expr(eligible_list_sql("candidates", "prefixes", "token"))).alias("x")
     ).select(
         "line_no",
         F.col("x.pos").cast("int").alias("pos"),
@@ -93,7 +99,7 @@ def eligible_candidates(export: DataFrame, repo_candidates: DataFrame, rules: Pr
 def best_candidate(export: DataFrame, repo_candidates: DataFrame, rules: ProviderRules) -> DataFrame:
     """One row per line with an eligible candidate: ``line_no, pos, id`` of the winner."""
     joined = lines_with_candidates(export, repo_candidates, rules).where(~F.col("closed"))
-    best = best_of(eligible_list(F.col("candidates"), F.col("prefixes"), F.col("token")))
+    best = F.expr(best_of_sql(eligible_list_sql("candidates", "prefixes", "token")))
     return (
         joined.select("line_no", best.alias("b"))
         .where(F.col("b").isNotNull())
@@ -103,9 +109,9 @@ def best_candidate(export: DataFrame, repo_candidates: DataFrame, rules: Provide
 
 def link_columns(joined: DataFrame) -> DataFrame:
     """Add ``best`` (the winning struct or NULL) and ``n_eligible`` to lines with candidates."""
-    eligible = eligible_list(F.col("candidates"), F.col("prefixes"), F.col("token"))
-    return joined.withColumn("_eligible", F.when(~F.col("closed"), eligible)).withColumns(
-        {"best": best_of(F.col("_eligible")), "n_eligible": F.size(F.coalesce("_eligible", F.array()))}
+    eligible = f"CASE WHEN NOT closed THEN {eligible_list_sql('candidates', 'prefixes', 'token')} END"
+    return joined.withColumn("_eligible", F.expr(eligible)).withColumns(
+        {"best": F.expr(best_of_sql("_eligible")), "n_eligible": F.expr("coalesce(size(_eligible), 0)")}
     ).drop("_eligible")
 
 

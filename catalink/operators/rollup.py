@@ -25,20 +25,19 @@ def first_by_order(value: str, order: str) -> Column:
 
 def repo_rollup(rows: DataFrame, key: str = "hf_repo_id", approx: bool = False, accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """One row per repository: provider mode, row count, maxima, medians and first status."""
-    aggs: dict[str, Column] = {
-        "provider": F.mode("provider", deterministic=True),
-        "n_kaggle_rows": F.count("kaggle_row_id"),
-    }
+    aggs = {"provider": "mode(provider, true)", "n_kaggle_rows": "count(kaggle_row_id)"}
     for m in MEASURE_NAMES:
         if m in MAX_MEASURES:
-            aggs[m] = F.max(m)
+            aggs[m] = f"max({m})"
         elif approx:
-            aggs[m] = F.percentile_approx(F.col(m).cast("double"), 0.5, accuracy).cast("double")
+            aggs[m] = f"percentile_approx(CAST({m} AS DOUBLE), 0.5, {accuracy})"
         else:
-            aggs[m] = F.median(m).cast("double")
-    aggs["hf_status"] = first_by_order("hf_status", "kaggle_row_id")
+            aggs[m] = f"median({m})"
+    # the first non-NULL status in row order: rows without a status have no ordering value
+    aggs["hf_status"] = "min_by(hf_status, CASE WHEN hf_status IS NOT NULL THEN kaggle_row_id END)"
     for m in ("hf_likes", "hf_downloads", "hf_downloads_all_time"):
-        aggs[m] = F.max(m)
-    out = rows.where(F.col(key).isNotNull()).groupBy(key).agg(*[c.alias(n) for n, c in aggs.items()])
-    return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LLM_REPO.fields])
+        aggs[m] = f"max({m})"
+    types = {f.name: f.dataType.simpleString() for f in LLM_REPO.fields}
+    exprs = [F.expr(f"CAST({e} AS {types[n]}) AS {n}") for n, e in aggs.items()]
+    return rows.where(F.col(key).isNotNull()).groupBy(key).agg(*exprs)
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalink.functions.text import family_token, matching_form
+from catalink.functions.text import family_token, matching_form, matching_sql, sql_name
 from catalink.presets import CLOSED_PROVIDERS, NAMESPACE_RULES
 
 # Rule tables larger than this are not configuration and are refused.
@@ -26,6 +26,14 @@ def _empty_prefixes() -> Column:
     return F.array().cast("array<string>")
 
 
+def sql_literal(s: str) -> str:
+    """A string as an SQL literal."""
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+EMPTY_PREFIXES_SQL = "CAST(array() AS array<string>)"
+
+
 @dataclass(frozen=True)
 class ProviderRules:
     """Compiled provider rules."""
@@ -48,14 +56,36 @@ class ProviderRules:
         )
         return cls(closed, namespaces)
 
+    def is_closed_sql(self, e: str) -> str:
+        """SQL text of ``is_closed`` over the SQL expression ``e``."""
+        if not self.closed:
+            return "false"
+        keywords = ", ".join(sql_literal(k) for k in self.closed)
+        return f"coalesce({matching_sql(e)} IN ({keywords}), false)"
+
+    def prefixes_sql(self, e: str) -> str:
+        """SQL text of ``prefixes`` over the SQL expression ``e``: an ordered CASE."""
+        p = matching_sql(e)
+        branches = []
+        for keyword, prefixes in self.namespaces:
+            value = f"array({', '.join(sql_literal(x) for x in prefixes)})" if prefixes else EMPTY_PREFIXES_SQL
+            branches.append(f"WHEN contains({p}, {sql_literal(keyword)}) THEN {value}")
+        if not branches:
+            return EMPTY_PREFIXES_SQL
+        return f"CASE {' '.join(branches)} ELSE {EMPTY_PREFIXES_SQL} END"
+
     def is_closed(self, provider: str | Column) -> Column:
         """TRUE when the normalised provider equals a closed keyword; FALSE for NULL."""
+        if isinstance(provider, str):
+            return F.expr(self.is_closed_sql(sql_name(provider)))
         if not self.closed:
             return F.lit(False)
         return F.coalesce(matching_form(provider).isin(list(self.closed)), F.lit(False))
 
     def prefixes(self, provider: str | Column) -> Column:
         """Prefixes of the first matching ``contains`` rule; empty when none matches or NULL."""
+        if isinstance(provider, str):
+            return F.expr(self.prefixes_sql(sql_name(provider)))
         p = matching_form(provider)
         expr = None
         for keyword, prefixes in self.namespaces:
