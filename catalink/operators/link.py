@@ -28,30 +28,26 @@ def candidate_scan(repo_candidates: DataFrame) -> DataFrame:
     )
 
 
-def is_eligible(candidate_id: Column, prefixes: Column, token: Column) -> Column:
-    """A candidate may be linked when its trimmed id is non-empty, has an allowed prefix (any id
-    when there are none) and, with a family token, contains the token once lower-cased."""
-    tid = utrim(candidate_id)
-    return (
-        F.coalesce(tid != F.lit(""), F.lit(False))
-        & ((F.size(prefixes) == 0) | starts_with_any(tid, prefixes))
-        & (token.isNull() | F.contains(F.lower(tid), token))
-    )
-
-
 def _indexed(candidates: Column) -> Column:
     """Candidates with their list position, as ``struct(pos, c)``."""
     return F.transform(F.coalesce(candidates, F.array()), lambda c, i: F.struct(i.alias("pos"), c.alias("c")))
 
 
-def eligible_list_sql(candidates: str, prefixes: str, token: str) -> str:
-    """SQL text: the eligible ``struct(pos, c)`` elements of a candidate list, in list order."""
-    tid = utrim_sql("x.c.id")
+def indexed_sql(candidates: str) -> str:
+    """SQL text: candidates as ``struct(pos, id, likes, downloads, downloadsAllTime)`` with the id
+    trimmed once; a NULL list is empty."""
+    return (
+        f"transform(coalesce({candidates}, array()), (c, i) -> named_struct('pos', i, 'id', {utrim_sql('c.id')}, "
+        f"'likes', c.likes, 'downloads', c.downloads, 'downloadsAllTime', c.downloadsAllTime))"
+    )
+
+
+def eligible_list_sql(candidates: str, rules: ProviderRules, rule_index: str = "rule_index", token: str = "token") -> str:
+    """SQL text: the eligible indexed candidates of a line, in list order: a non-empty trimmed id,
+    an allowed prefix of the line's rule, and the family token when the line has one."""
     return (
-        f"filter(transform(coalesce({candidates}, array()), (c, i) -> named_struct('pos', i, 'c', c)), "
-        f"x -> coalesce({tid} != '', false) "
-        f"AND (size({prefixes}) = 0 OR exists({prefixes}, p -> startswith({tid}, p))) "
-        f"AND ({token} IS NULL OR contains(lower({tid}), {token})))"
+        f"filter({indexed_sql(candidates)}, x -> x.id != '' AND {rules.prefix_check_sql('x.id', rule_index)} "
+        f"AND ({token} IS NULL OR contains(lower(x.id), {token})))"
     )
 
 
@@ -62,16 +58,11 @@ def best_of_sql(eligible: str) -> str:
     earliest position through the negated position."""
     return (
         f"array_max(transform({eligible}, x -> named_struct("
-        f"'d', coalesce(x.c.downloads, 0L), 'l', coalesce(x.c.likes, 0L), "
-        f"'a', coalesce(x.c.downloadsAllTime, 0L), 'neg_pos', -x.pos, 'pos', x.pos, 'id', {utrim_sql('x.c.id')})))"
+        f"'d', coalesce(x.downloads, 0L), 'l', coalesce(x.likes, 0L), "
+        f"'a', coalesce(x.downloadsAllTime, 0L), 'neg_pos', -x.pos, 'pos', x.pos, 'id', x.id)))"
     )
 
 
-def eligible_list(candidates: Column, prefixes: Column, token: Column) -> Column:
-    """The eligible ``struct(pos, c)`` elements of a candidate list, in list order."""
-    return F.filter(_indexed(candidates), lambda x: is_eligible(x["c"]["id"], prefixes, token))
-
-
 def lines_with_candidates(export: DataFrame, repo_candidates: DataFrame, rules: ProviderRules) -> DataFrame:
     """Every export line with its rules and its recorded list (``has_record`` tells if a row existed)."""
     lines = annotate_lines(export.select("line_no", "model", "provider"), rules)
@@ -84,22 +75,15 @@ def lines_with_candidates(export: DataFrame, repo_candidates: DataFrame, rules:
 def eligible_candidates(export: DataFrame, repo_candidates: DataFrame, rules: ProviderRules) -> DataFrame:
     """One row per eligible recorded candidate of a non-closed line (id trimmed)."""
     joined = lines_with_candidates(export, repo_candidates, rules).where(~F.col("closed"))
-    return joined.select(
-        "line_no", F.explode(F.expr(eligible_list_sql("candidates", "prefixes", "token"))).alias("x")
-    ).select(
-        "line_no",
-        F.col("x.pos").cast("int").alias("pos"),
-        utrim(F.col("x.c.id")).alias("id"),
-        F.col("x.c.likes").alias("likes"),
-        F.col("x.c.downloads").alias("downloads"),
-        F.col("x.c.downloadsAllTime").alias("downloadsAllTime"),
+    return joined.select("line_no", F.inline(F.expr(eligible_list_sql("candidates", rules)))).select(
+        "line_no", F.col("pos").cast("int").alias("pos"), "id", "likes", "downloads", "downloadsAllTime"
     )
 
 
 def best_candidate(export: DataFrame, repo_candidates: DataFrame, rules: ProviderRules) -> DataFrame:
     """One row per line with an eligible candidate: ``line_no, pos, id`` of the winner."""
     joined = lines_with_candidates(export, repo_candidates, rules).where(~F.col("closed"))
-    best = F.expr(best_of_sql(eligible_list_sql("candidates", "prefixes", "token")))
+    best = F.expr(best_of_sql(eligible_list_sql("candidates", rules)))
     return (
         joined.select("line_no", best.alias("b"))
         .where(F.col("b").isNotNull())
@@ -107,9 +91,9 @@ def best_candidate(export: DataFrame, repo_candidates: DataFrame, rules: Provide
     )
 
 
-def link_columns(joined: DataFrame) -> DataFrame:
+def link_columns(joined: DataFrame, rules: ProviderRules) -> DataFrame:
     """Add ``best`` (the winning struct or NULL) and ``n_eligible`` to lines with candidates."""
-    eligible = f"CASE WHEN NOT closed THEN {eligible_list_sql('candidates', 'prefixes', 'token')} END"
+    eligible = f"CASE WHEN NOT closed THEN {eligible_list_sql('candidates', rules)} END"
     return joined.withColumn("_eligible", F.expr(eligible)).withColumns(
         {"best": F.expr(best_of_sql("_eligible")), "n_eligible": F.expr("coalesce(size(_eligible), 0)")}
     ).drop("_eligible")
@@ -117,7 +101,7 @@ def link_columns(joined: DataFrame) -> DataFrame:
 
 def link_observations(export: DataFrame, repo_candidates: DataFrame, rules: ProviderRules) -> DataFrame:
     """The link map: every export line with its chosen repository, NULL when none."""
-    linked = link_columns(lines_with_candidates(export, repo_candidates, rules))
+    linked = link_columns(lines_with_candidates(export, repo_candidates, rules), rules)
     return linked.select(
         F.col("line_no").alias("kaggle_row_id"),
         F.col("model").alias("model_name"),

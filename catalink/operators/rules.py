@@ -74,6 +74,22 @@ class ProviderRules:
             return EMPTY_PREFIXES_SQL
         return f"CASE {' '.join(branches)} ELSE {EMPTY_PREFIXES_SQL} END"
 
+    def rule_index_sql(self, e: str) -> str:
+        """SQL text: the position of the first matching ``contains`` rule, NULL when none matches."""
+        p = matching_sql(e)
+        branches = [f"WHEN contains({p}, {sql_literal(k)}) THEN {i}" for i, (k, _) in enumerate(self.namespaces)]
+        return f"CASE {' '.join(branches)} END" if branches else "CAST(NULL AS INT)"
+
+    def prefix_check_sql(self, repo_id: str, rule_index: str) -> str:
+        """SQL text: whether ``repo_id`` starts with a prefix of rule ``rule_index`` (TRUE when the
+        line has no rule or the rule lists none). The prefixes are literals, so no array is scanned."""
+        branches = []
+        for i, (_, prefixes) in enumerate(self.namespaces):
+            if prefixes:
+                test = " OR ".join(f"startswith({repo_id}, {sql_literal(x)})" for x in prefixes)
+                branches.append(f"WHEN {i} THEN ({test})")
+        return f"(CASE {rule_index} {' '.join(branches)} ELSE true END)" if branches else "true"
+
     def is_closed(self, provider: str | Column) -> Column:
         """TRUE when the normalised provider equals a closed keyword; FALSE for NULL."""
         if isinstance(provider, str):
@@ -101,6 +117,7 @@ def annotate_lines(export: DataFrame, rules: ProviderRules, model: str = "model"
         {
             "closed": rules.is_closed(provider),
             "prefixes": rules.prefixes(provider),
+            "rule_index": F.expr(rules.rule_index_sql(sql_name(provider))),
             "token": family_token(model),
         }
     )

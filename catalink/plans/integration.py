@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +48,11 @@ class Integrated:
     def llm_repo_norm(self) -> DataFrame:
         return ZScoreModel.fit(self.llm_repo, ZSCORE_COLUMNS).transform(self.llm_repo)
 
+    def release(self) -> None:
+        """Drop the cached copies kept where the plan forks."""
+        for df in (self.link_map, self.llm_repo):
+            df.unpersist()
+
 
 def linked_ids(link_map: DataFrame) -> DataFrame:
     """Distinct non-NULL repository ids of a link map."""
@@ -64,21 +70,31 @@ def integrate(
     cache_store: MetricsCache | None = None,
     cached_at: dt.datetime | None = None,
     persist_links: bool = False,
+    reuse: bool = True,
 ) -> Integrated:
     """Run cleaning, linking, cache refresh, the row table and the roll-up.
 
     Without ``cache_store`` the refresh is computed but not stored (``metrics_cache`` plus the new
     entries); with one, the new entries are committed to the store before the row table is built.
+
+    The link map feeds both the refresh and the row table, and the repository table feeds the
+    statistics, so with ``reuse`` both are persisted (memory, spilling to disk) where the plan
+    forks; ``persist_links`` checkpoints the link map instead, cutting its lineage.
     """
     export = tables.model_export
     models = clean_observations(export)
     link_map = link_observations(export, tables.repo_candidates, tables.rules)
     if persist_links:
         link_map = link_map.checkpoint()
+    elif reuse:
+        link_map = link_map.persist(StorageLevel.MEMORY_AND_DISK)
     ids = linked_ids(link_map)
     if cache_store is None:
         cache = refreshed_cache(ids, tables.metrics_cache, tables.hub_repos, cached_at)
     else:
         cache = cache_store.refresh(ids, tables.hub_repos, cached_at=cached_at)
     llm_row = row_table(models, link_map, cache)
-    return Integrated(models, link_map, cache, llm_row, repo_rollup(llm_row))
+    llm_repo = repo_rollup(llm_row)
+    if reuse:
+        llm_repo = llm_repo.persist(StorageLevel.MEMORY_AND_DISK)
+    return Integrated(models, link_map, cache, llm_row, llm_repo)

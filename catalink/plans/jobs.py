@@ -407,7 +407,7 @@ def unlinked_reasons(spark: SparkSession, root: str) -> DataFrame:
     """For every line, the first reason it did or did not reach the row table."""
     t = Tables(spark, root)
     export = t.model_export
-    joined = link.link_columns(link.lines_with_candidates(export, t.repo_candidates, t.rules))
+    joined = link.link_columns(link.lines_with_candidates(export, t.repo_candidates, t.rules), t.rules)
     ids = linked_ids(joined.select(F.col("best.id").alias("hf_repo_id")))
     cache = enrich.refreshed_cache(ids, t.metrics_cache, t.hub_repos)
     with_cache = joined.select(

@@ -140,7 +140,7 @@ def link_arriving(export: DataFrame, candidates: DataFrame, rules: ProviderRules
     """Link arriving lines against the recorded candidates (a stream-static join on ``line_no``)."""
     lines = annotate_lines(export.select("line_no", "model", "provider"), rules)
     recorded = candidates.select("line_no", "candidates")
-    linked = link_columns(lines.join(recorded, "line_no", "left"))
+    linked = link_columns(lines.join(recorded, "line_no", "left"), rules)
     return linked.select(
         F.col("line_no").alias("kaggle_row_id"),
         F.col("model").alias("model_name"),
