@@ -30,8 +30,10 @@ _CSV_OPTIONS = {
     "multiLine": "true",
     "encoding": "UTF-8",
 }
-# written as a quoted empty cell so it reads back as "" rather than NULL
+# an empty string is written as a quoted empty cell; on read that cell first becomes a sentinel
+# (Spark would otherwise turn it into NULL like an unquoted empty cell) and then "" again
 _WRITE_OPTIONS = {"emptyValue": '""', "quoteAll": "false"}
+_EMPTY_SENTINEL = "\u0000"
 
 
 def csv_sink(df: DataFrame, path: str, bom: bool = False) -> None:
@@ -47,15 +49,22 @@ def csv_sink(df: DataFrame, path: str, bom: bool = False) -> None:
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a headed CSV, with or without a BOM; with ``schema`` the columns are typed, else inferred."""
-    reader = spark.read
+    reader = spark.read.option("emptyValue", _EMPTY_SENTINEL)
     for k, v in _CSV_OPTIONS.items():
         reader = reader.option(k, v)
     if schema is None:
         df = reader.option("inferSchema", "true").csv(path)
         first = df.columns[0] if df.columns else None
-        return df.withColumnRenamed(first, first.lstrip(BOM)) if first and first.startswith(BOM) else df
-    # a declared schema names the columns positionally; the header line is skipped
-    return reader.schema(schema).option("enforceSchema", "true").csv(path)
+        df = df.withColumnRenamed(first, first.lstrip(BOM)) if first and first.startswith(BOM) else df
+    else:
+        # a declared schema names the columns positionally; the header line is skipped
+        df = reader.schema(schema).option("enforceSchema", "true").csv(path)
+    restored = {
+        f.name: F.when(F.col(f.name) == _EMPTY_SENTINEL, F.lit("")).otherwise(F.col(f.name))
+        for f in df.schema.fields
+        if isinstance(f.dataType, T.StringType)
+    }
+    return df.withColumns(restored) if restored else df
 
 
 def keyed_json_sink(df: DataFrame, key: str, path: str, shards: int | None = None) -> None:
