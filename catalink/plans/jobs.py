@@ -289,6 +289,14 @@ def repo_lookup(spark: SparkSession, root: str, repo_id: str | None = None) -> D
     return lookups.repo_lookup(repos, repo_id)
 
 
+def repo_detail(spark: SparkSession, root: str, repo_ids: list[str] | None = None, n: int = 10) -> DataFrame:
+    """Repository rows with their observations nested; by default the ``n`` most downloaded."""
+    it = _integrated(spark, root)
+    if repo_ids is None:
+        repo_ids = [r["hf_repo_id"] for r in lookups.top_repos(it.llm_repo, limit=n).select("hf_repo_id").collect()]
+    return lookups.repo_detail(it.llm_repo, it.llm_row, repo_ids)
+
+
 def provider_summary(spark: SparkSession, root: str) -> DataFrame:
     return lookups.provider_summary(_integrated(spark, root).llm_row)
 
