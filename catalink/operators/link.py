@@ -66,7 +66,9 @@ def best_of_sql(eligible: str) -> str:
 def lines_with_candidates(export: DataFrame, repo_candidates: DataFrame, rules: ProviderRules) -> DataFrame:
     """Every export line with its rules and its recorded list (``has_record`` tells if a row existed)."""
     lines = annotate_lines(export.select("line_no", "model", "provider"), rules)
-    recorded = repo_candidates.select("line_no", "candidates", F.lit(True).alias("has_record"))
+    # the nested lists are many times larger in memory than their compressed files, so a
+    # file-size estimate would broadcast them; a sort-merge join on line_no scales instead
+    recorded = repo_candidates.select("line_no", "candidates", F.lit(True).alias("has_record")).hint("merge")
     return lines.join(recorded, "line_no", "left").withColumn(
         "has_record", F.coalesce("has_record", F.lit(False))
     )

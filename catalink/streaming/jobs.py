@@ -139,7 +139,7 @@ def read_daily_counts(spark: SparkSession, sink: str) -> DataFrame:
 def link_arriving(export: DataFrame, candidates: DataFrame, rules: ProviderRules) -> DataFrame:
     """Link arriving lines against the recorded candidates (a stream-static join on ``line_no``)."""
     lines = annotate_lines(export.select("line_no", "model", "provider"), rules)
-    recorded = candidates.select("line_no", "candidates")
+    recorded = candidates.select("line_no", "candidates").hint("merge")
     linked = link_columns(lines.join(recorded, "line_no", "left"), rules)
     return linked.select(
         F.col("line_no").alias("kaggle_row_id"),
