@@ -54,7 +54,9 @@ def status_of(code: str = "status_code") -> F.Column:
 
 def lookup_metrics(repo_ids: DataFrame, hub_repos: DataFrame) -> DataFrame:
     """One entry per id from its latest crawl row: ``ok`` with three metrics, or ``http_<code>``."""
-    latest = catalog_latest(hub_repos, ["id", "status_code", "likes", "downloads", "downloadsAllTime", "crawled_at"])
+    # only the crawl rows of the requested ids are resolved to their latest row
+    wanted = hub_repos.join(repo_ids.select(F.col("hf_repo_id").alias("id")), "id", "left_semi")
+    latest = catalog_latest(wanted, ["id", "status_code", "likes", "downloads", "downloadsAllTime", "crawled_at"])
     found = repo_ids.select("hf_repo_id").join(
         latest.withColumnRenamed("id", "hf_repo_id").withColumn("_found", F.lit(True)), "hf_repo_id", "left"
     )
@@ -134,8 +136,10 @@ def valid_metrics(df: DataFrame) -> DataFrame:
 
 def cache_staleness(cache: DataFrame, hub_repos: DataFrame) -> DataFrame:
     """Cached downloads of ``ok`` entries against the latest crawl: difference and age in days."""
-    latest = catalog_latest(hub_repos, ["id", "downloads", "likes", "crawled_at"])
-    joined = cache.where(F.col("hf_status") == "ok").join(
+    ok = cache.where(F.col("hf_status") == "ok")
+    wanted = hub_repos.join(ok.select(F.col("hf_repo_id").alias("id")), "id", "left_semi")
+    latest = catalog_latest(wanted, ["id", "downloads", "likes", "crawled_at"])
+    joined = ok.join(
         latest.withColumnRenamed("id", "hf_repo_id"), "hf_repo_id"
     )
     age_micros = F.unix_micros("crawled_at") - F.unix_micros("cached_at")

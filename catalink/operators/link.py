@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalink.functions.text import starts_with_any, utrim, utrim_sql
+from catalink.operators.clean import coerce_numeric, rename_columns
 from catalink.operators.rules import ProviderRules, annotate_lines
+from catalink.presets import MEASURE_NAMES, RAW_MEASURES
 
 
 def candidate_scan(repo_candidates: DataFrame) -> DataFrame:
@@ -63,9 +65,12 @@ def best_of_sql(eligible: str) -> str:
     )
 
 
-def lines_with_candidates(export: DataFrame, repo_candidates: DataFrame, rules: ProviderRules) -> DataFrame:
-    """Every export line with its rules and its recorded list (``has_record`` tells if a row existed)."""
-    lines = annotate_lines(export.select("line_no", "model", "provider"), rules)
+def lines_with_candidates(
+    export: DataFrame, repo_candidates: DataFrame, rules: ProviderRules, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Every export line with its rules and its recorded list (``has_record`` tells if a row existed);
+    ``keep`` names further export columns to carry along."""
+    lines = annotate_lines(export.select("line_no", "model", "provider", *keep), rules)
     # the nested lists are many times larger in memory than their compressed files, so a
     # file-size estimate would broadcast them; a sort-merge join on line_no scales instead
     recorded = repo_candidates.select("line_no", "candidates", F.lit(True).alias("has_record")).hint("merge")
@@ -112,6 +117,17 @@ def link_observations(export: DataFrame, repo_candidates: DataFrame, rules: Prov
     )
 
 
+def linked_models(export: DataFrame, repo_candidates: DataFrame, rules: ProviderRules) -> DataFrame:
+    """The models table of every export line plus its chosen ``hf_repo_id``, in one pass: the
+    measures are parsed in the same projection that links the line, so the models table and the
+    link map never have to be joined back on the row id."""
+    linked = link_columns(lines_with_candidates(export, repo_candidates, rules, tuple(RAW_MEASURES)), rules)
+    parsed = coerce_numeric(rename_columns(linked))
+    return parsed.select(
+        F.col("line_no").alias("kaggle_row_id"), "model_name", "provider", *MEASURE_NAMES, F.col("best.id").alias("hf_repo_id")
+    )
+
+
 def namespace_violations(export: DataFrame, repo_candidates: DataFrame, rules: ProviderRules) -> DataFrame:
     """Recorded candidates outside the namespaces their line's provider allows (raw id kept)."""
     lines = export.select("line_no", rules.prefixes("provider").alias("prefixes")).where(F.size("prefixes") > 0)

@@ -15,7 +15,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalink.operators.clean import clean_observations
 from catalink.operators.enrich import (
     MetricsCache,
     attach_links,
@@ -24,7 +23,7 @@ from catalink.operators.enrich import (
     refreshed_cache,
     valid_metrics,
 )
-from catalink.operators.link import link_observations
+from catalink.operators.link import linked_models
 from catalink.operators.rollup import repo_rollup
 from catalink.operators.stats import ZScoreModel
 from catalink.presets import ZSCORE_COLUMNS
@@ -77,23 +76,25 @@ def integrate(
     Without ``cache_store`` the refresh is computed but not stored (``metrics_cache`` plus the new
     entries); with one, the new entries are committed to the store before the row table is built.
 
-    The link map feeds both the refresh and the row table, and the repository table feeds the
-    statistics, so with ``reuse`` both are persisted (memory, spilling to disk) where the plan
-    forks; ``persist_links`` checkpoints the link map instead, cutting its lineage.
+    Each line is cleaned and linked in one pass over the export joined with its recorded
+    candidates. That linked table feeds both the refresh and the row table, and the repository
+    table feeds the statistics, so with ``reuse`` both are persisted (memory, spilling to disk)
+    where the plan forks; ``persist_links`` checkpoints the linked table instead, cutting lineage.
     """
     export = tables.model_export
-    models = clean_observations(export)
-    link_map = link_observations(export, tables.repo_candidates, tables.rules)
+    linked = linked_models(export, tables.repo_candidates, tables.rules)
     if persist_links:
-        link_map = link_map.checkpoint()
+        linked = linked.checkpoint()
     elif reuse:
-        link_map = link_map.persist(StorageLevel.MEMORY_AND_DISK)
+        linked = linked.persist(StorageLevel.MEMORY_AND_DISK)
+    link_map = linked.select("kaggle_row_id", "model_name", "provider", "hf_repo_id")
+    models = linked.drop("hf_repo_id")
     ids = linked_ids(link_map)
     if cache_store is None:
         cache = refreshed_cache(ids, tables.metrics_cache, tables.hub_repos, cached_at)
     else:
         cache = cache_store.refresh(ids, tables.hub_repos, cached_at=cached_at)
-    llm_row = row_table(models, link_map, cache)
+    llm_row = valid_metrics(attach_metrics(drop_unlinked(linked), cache)).select(*LLM_ROW.fieldNames())
     llm_repo = repo_rollup(llm_row)
     if reuse:
         llm_repo = llm_repo.persist(StorageLevel.MEMORY_AND_DISK)
