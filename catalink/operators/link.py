@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from catalink.functions.text import starts_with_any, utrim, utrim_sql
 from catalink.operators.clean import coerce_numeric, rename_columns
 from catalink.operators.rules import ProviderRules, annotate_lines
-from catalink.presets import MEASURE_NAMES, RAW_MEASURES
+from catalink.presets import MEASURE_NAMES
 
 
 def candidate_scan(repo_candidates: DataFrame) -> DataFrame:
@@ -121,10 +121,15 @@ def linked_models(export: DataFrame, repo_candidates: DataFrame, rules: Provider
     """The models table of every export line plus its chosen ``hf_repo_id``, in one pass: the
     measures are parsed in the same projection that links the line, so the models table and the
     link map never have to be joined back on the row id."""
-    linked = link_columns(lines_with_candidates(export, repo_candidates, rules, tuple(RAW_MEASURES)), rules)
-    parsed = coerce_numeric(rename_columns(linked))
-    return parsed.select(
-        F.col("line_no").alias("kaggle_row_id"), "model_name", "provider", *MEASURE_NAMES, F.col("best.id").alias("hf_repo_id")
+    # measures are parsed before the join, so the shuffle carries numbers rather than text
+    parsed = coerce_numeric(rename_columns(export)).withColumnRenamed("model_name", "model")
+    linked = link_columns(lines_with_candidates(parsed, repo_candidates, rules, tuple(MEASURE_NAMES)), rules)
+    return linked.select(
+        F.col("line_no").alias("kaggle_row_id"),
+        F.col("model").alias("model_name"),
+        "provider",
+        *MEASURE_NAMES,
+        F.col("best.id").alias("hf_repo_id"),
     )
 
 
