@@ -1,7 +1,8 @@
 """Predicting the open-source flag of an observation from its other measures (Spark ML).
 
 Lines with a known flag are split deterministically by a hash of the row id into training and
-held-out parts; a pipeline imputes missing measures with training medians, standardises them and
+held-out parts; missing measures are filled with training medians (one aggregation of approximate
+medians; a measure with no values at all becomes a constant), and a pipeline standardises them and
 fits a logistic regression. Every cleaned line is then scored, and the held-out accuracy tells
 whether the measures carry signal about the flag.
 """
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,23 +32,25 @@ def holdout_flag(key: str, percent: int = 20) -> F.Column:
 class OpenSourceModel:
     model: PipelineModel
     features: list[str]
+    medians: dict[str, float]
 
     @classmethod
     def fit(cls, models: DataFrame, key: str = "kaggle_row_id", label: str = "open_source", features: list[str] = FEATURES) -> "OpenSourceModel":
-        data = _features(models, features).where(F.col(label).isin(0, 1)).where(~holdout_flag(key))
-        imputed = [f"_f_{c}" for c in features]
+        train = models.where(F.col(label).isin(0, 1)).where(~holdout_flag(key))
+        row = train.agg(*[F.percentile_approx(F.col(c).cast("double"), 0.5, 10_000).alias(c) for c in features]).first()
+        medians = {c: (row[c] if row[c] is not None else 0.0) for c in features}
         pipeline = Pipeline(
             stages=[
-                Imputer(inputCols=[f"_d_{c}" for c in features], outputCols=imputed, strategy="median"),
-                VectorAssembler(inputCols=imputed, outputCol="_raw", handleInvalid="keep"),
+                VectorAssembler(inputCols=[f"_f_{c}" for c in features], outputCol="_raw"),
                 StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
                 LogisticRegression(featuresCol="_features", labelCol="_label", maxIter=50, regParam=0.01),
             ]
         )
-        return cls(pipeline.fit(data.withColumn("_label", F.col(label).cast("double"))), features)
+        data = _features(train, features, medians).withColumn("_label", F.col(label).cast("double"))
+        return cls(pipeline.fit(data), features, medians)
 
     def score(self, models: DataFrame, key: str = "kaggle_row_id", label: str = "open_source") -> DataFrame:
-        scored = self.model.transform(_features(models, self.features))
+        scored = self.model.transform(_features(models, self.features, self.medians))
         return scored.select(
             F.col(key),
             F.col(label),
@@ -57,8 +60,10 @@ class OpenSourceModel:
         )
 
 
-def _features(models: DataFrame, features: list[str]) -> DataFrame:
-    return models.withColumns({f"_d_{c}": F.col(c).cast("double") for c in features})
+def _features(models: DataFrame, features: list[str], medians: dict[str, float]) -> DataFrame:
+    return models.withColumns(
+        {f"_f_{c}": F.coalesce(F.col(c).cast("double"), F.lit(float(medians[c]))) for c in features}
+    )
 
 
 def holdout_accuracy(scored: DataFrame, label: str = "open_source") -> DataFrame:

@@ -30,11 +30,12 @@ def coerce_numeric(df: DataFrame, columns: list[tuple[str, str]] = MEASURES) ->
 def cast_integer_key(df: DataFrame, column: str, name: str | None = None) -> DataFrame:
     """Cast a numeric column to nullable BIGINT; any fractional value fails the job, naming the column."""
     c = F.col(column)
-    checked = F.when(
-        c.isNotNull() & (c.cast("double") != F.floor(c.cast("double"))),
-        F.raise_error(F.concat(F.lit(f"column {column} has a fractional value: "), c.cast("string"))),
-    ).otherwise(c.cast("long")).cast("long")
-    return df.withColumn(name or column, checked)
+    fractional = c.isNotNull() & (c.cast("double") != F.floor(c.cast("double")))
+    # a filter, unlike a projected column, is evaluated however the result is consumed
+    guard = F.when(
+        fractional, F.raise_error(F.concat(F.lit(f"column {column} has a fractional value: "), c.cast("string")))
+    ).otherwise(F.lit(True))
+    return df.where(guard.cast("boolean")).withColumn(name or column, c.cast("long"))
 
 
 def assign_row_id(df: DataFrame, order_by: str, name: str = "row_id", n_buckets: int | None = None) -> DataFrame:

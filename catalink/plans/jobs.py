@@ -375,7 +375,10 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def popularity_regression(spark: SparkSession, root: str) -> DataFrame:
-    """OLS of log10 downloads on log10 context window, latency, speed and MMLU per repository."""
+    """OLS of log10 downloads on log10 context window, latency, speed and MMLU per repository.
+
+    Terms are named by their columns: ``intercept``, ``context_window`` (entered as its log10),
+    ``latency_sec``, ``speed_tokens_per_sec``, ``benchmark_mmlu``, then ``r2``."""
     repos = _integrated(spark, root).llm_repo.where(
         (F.col("hf_downloads") > 0)
         & (F.col("context_window") > 0)
@@ -387,7 +390,7 @@ def popularity_regression(spark: SparkSession, root: str) -> DataFrame:
         repos,
         F.log10("hf_downloads"),
         {
-            "log10_context_window": F.log10("context_window"),
+            "context_window": F.log10("context_window"),
             "latency_sec": F.col("latency_sec"),
             "speed_tokens_per_sec": F.col("speed_tokens_per_sec"),
             "benchmark_mmlu": F.col("benchmark_mmlu"),
