@@ -40,6 +40,7 @@ class Integrated:
     cache: DataFrame
     llm_row: DataFrame
     llm_repo: DataFrame
+    lines: DataFrame | None = None
 
     def linked(self) -> DataFrame:
         return self.link_map.where(F.col("hf_repo_id").isNotNull())
@@ -49,8 +50,9 @@ class Integrated:
 
     def release(self) -> None:
         """Drop the cached copies kept where the plan forks."""
-        for df in (self.link_map, self.llm_repo):
-            df.unpersist()
+        for df in (self.lines, self.llm_repo):
+            if df is not None:
+                df.unpersist()
 
 
 def linked_ids(link_map: DataFrame) -> DataFrame:
@@ -98,4 +100,4 @@ def integrate(
     llm_repo = repo_rollup(llm_row)
     if reuse:
         llm_repo = llm_repo.persist(StorageLevel.MEMORY_AND_DISK)
-    return Integrated(models, link_map, cache, llm_row, llm_repo)
+    return Integrated(models, link_map, cache, llm_row, llm_repo, linked)

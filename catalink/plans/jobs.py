@@ -7,6 +7,7 @@ merges) write into a fresh folder below the session's checkpoint folder and retu
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -418,16 +419,20 @@ def unlinked_reasons(spark: SparkSession, root: str) -> DataFrame:
     """For every line, the first reason it did or did not reach the row table."""
     t = Tables(spark, root)
     export = t.model_export
-    joined = link.link_columns(link.lines_with_candidates(export, t.repo_candidates, t.rules), t.rules)
+    joined = link.link_columns(link.lines_with_candidates(export, t.repo_candidates, t.rules), t.rules).select(
+        "line_no", "closed", "has_record", F.size("candidates").alias("n_candidates"), "n_eligible", "best"
+    )
+    # the linked lines feed both the cache refresh and the reasons
+    joined = joined.persist(StorageLevel.MEMORY_AND_DISK)
     ids = linked_ids(joined.select(F.col("best.id").alias("hf_repo_id")))
     cache = enrich.refreshed_cache(ids, t.metrics_cache, t.hub_repos)
     with_cache = joined.select(
-        "line_no", "closed", "has_record", "candidates", "n_eligible", F.col("best.id").alias("hf_repo_id")
+        "line_no", "closed", "has_record", "n_candidates", "n_eligible", F.col("best.id").alias("hf_repo_id")
     ).join(cache.select("hf_repo_id", "hf_status", "hf_downloads"), "hf_repo_id", "left")
     reason = (
         F.when(F.col("closed"), "closed_provider")
         .when(~F.col("has_record"), "no_search_record")
-        .when(F.coalesce(F.size("candidates"), F.lit(0)) <= 0, "no_candidates")
+        .when(F.coalesce(F.col("n_candidates"), F.lit(0)) <= 0, "no_candidates")
         .when(F.col("n_eligible") == 0, "none_eligible")
         .when(F.coalesce(F.col("hf_status"), F.lit("")) != "ok", "metrics_failed")
         .when(F.col("hf_downloads").isNull(), "no_downloads")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from catalink import schemas
 from catalink.functions.text import matching_form
 from catalink.operators import catalog as cat
-from catalink.operators import clean, enrich, link, quality, search, stats
+from catalink.operators import clean, enrich, link, quality, rollup, search, stats
 from catalink.operators.classify import OpenSourceModel
 from catalink.operators.lineage import derivative_counts as _derivative_counts
 from catalink.operators.lineage import derivative_lineage as _derivative_lineage
@@ -80,26 +80,32 @@ def integrate_end_to_end(spark: SparkSession, root: str) -> DataFrame:
     store = enrich.MetricsCache(spark, f"{out}/metrics_cache")
     store.seed(t.metrics_cache)
     it = integrate(t, cache_store=store, persist_links=True)
-    norm = it.llm_repo_norm()
-    rows_cw = it.llm_row.where(F.col("context_window").isNotNull()).where(F.col("provider").isNotNull())
-    outputs = {
-        "models": it.models,
-        "link_map": it.link_map,
-        "llm_row": it.llm_row,
-        "llm_repo": it.llm_repo,
-        "llm_repo_norm": norm,
-        "scatter_context_latency": stats.scatter_points(it.llm_row, "kaggle_row_id", "context_window", "latency_sec"),
-        "scatter_context_speed": stats.scatter_points(it.llm_row, "kaggle_row_id", "context_window", "speed_tokens_per_sec"),
-        "scatter_context_downloads": stats.scatter_points(it.llm_repo, "hf_repo_id", "context_window", "hf_downloads", True, True),
-        "context_histogram_by_provider": stats.grouped_histogram(
-            stats.keep_top_groups(rows_cw, "provider"), "context_window", "provider"
-        ),
-        "correlation_matrix": stats.correlation_matrix(norm, [f"{c}_z" for c in ZSCORE_COLUMNS]),
-    }
-    parts = []
-    for name, df in outputs.items():
+    written: dict[str, str] = {}
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        """Write one output and continue from the stored copy, which cuts the lineage."""
         path = f"{out}/{name}"
         df.write.mode("errorifexists").parquet(path)
+        written[name] = path
+        return spark.read.parquet(path)
+
+    write("models", it.models)
+    write("link_map", it.link_map)
+    rows = write("llm_row", it.llm_row)
+    repos = write("llm_repo", rollup.repo_rollup(rows))
+    norm = write("llm_repo_norm", stats.zscore(repos, ZSCORE_COLUMNS))
+    rows_cw = rows.where(F.col("context_window").isNotNull()).where(F.col("provider").isNotNull())
+    write("scatter_context_latency", stats.scatter_points(rows, "kaggle_row_id", "context_window", "latency_sec"))
+    write("scatter_context_speed", stats.scatter_points(rows, "kaggle_row_id", "context_window", "speed_tokens_per_sec"))
+    write("scatter_context_downloads", stats.scatter_points(repos, "hf_repo_id", "context_window", "hf_downloads", True, True))
+    write(
+        "context_histogram_by_provider",
+        stats.grouped_histogram(stats.keep_top_groups(rows_cw, "provider"), "context_window", "provider"),
+    )
+    write("correlation_matrix", stats.correlation_matrix(norm, [f"{c}_z" for c in ZSCORE_COLUMNS]))
+    it.release()
+    parts = []
+    for name, path in written.items():
         parts.append(
             spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
                 F.lit(name).alias("output"), "n_rows", F.lit(path).alias("path")
