@@ -3,7 +3,7 @@
 Steps: clean the export, link every line from its recorded candidates, refresh the metrics cache
 for newly linked repositories, keep linked lines with valid metrics (``llm_row``), roll them up
 per repository (``llm_repo``) and standardise six measures (``llm_repo_norm``). Everything is one
-lazy plan; callers that write several outputs persist the link map where the plan forks.
+lazy plan; the tables it forks on are persisted, and ``release`` drops them.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ class Integrated:
 
     def release(self) -> None:
         """Drop the cached copies kept where the plan forks."""
-        for df in (self.lines, self.llm_repo):
+        for df in (self.lines, self.llm_row, self.llm_repo):
             if df is not None:
                 df.unpersist()
 
@@ -79,9 +79,10 @@ def integrate(
     entries); with one, the new entries are committed to the store before the row table is built.
 
     Each line is cleaned and linked in one pass over the export joined with its recorded
-    candidates. That linked table feeds both the refresh and the row table, and the repository
-    table feeds the statistics, so with ``reuse`` both are persisted (memory, spilling to disk)
-    where the plan forks; ``persist_links`` checkpoints the linked table instead, cutting lineage.
+    candidates. That linked table feeds both the refresh and the row table, and the row and
+    repository tables feed the statistics, whose plans branch several times, so with ``reuse``
+    all three are persisted (memory, spilling to disk) where the plan forks; ``persist_links``
+    checkpoints the linked table instead, cutting lineage.
     """
     export = tables.model_export
     linked = linked_models(export, tables.repo_candidates, tables.rules)
@@ -97,6 +98,8 @@ def integrate(
     else:
         cache = cache_store.refresh(ids, tables.hub_repos, cached_at=cached_at)
     llm_row = valid_metrics(attach_metrics(drop_unlinked(linked), cache)).select(*LLM_ROW.fieldNames())
+    if reuse:
+        llm_row = llm_row.persist(StorageLevel.MEMORY_AND_DISK)
     llm_repo = repo_rollup(llm_row)
     if reuse:
         llm_repo = llm_repo.persist(StorageLevel.MEMORY_AND_DISK)
