@@ -200,3 +200,18 @@ def test_lineage_matches_a_walk(spark):
     lineage, counts = _walk(edges)
     assert {r.id: (r.root, r.depth) for r in derivative_lineage(df).collect()} == lineage
     assert {r.id: (r.n_direct, r.n_all) for r in derivative_counts(df).collect()} == counts
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_search_then_link_equals_linking_at_scale(spark, data_dir, scale):
+    from catalink.operators.catalog import catalog_latest
+    from catalink.operators.link import link_observations
+    from catalink.operators.search import link_by_search, search_catalog
+    from catalink.sources.tables import Tables
+
+    t = Tables(spark, f"{data_dir}/{scale}")
+    cat = catalog_latest(t.hub_repos, ["id", "likes", "downloads", "downloadsAllTime", "crawled_at"]).persist()
+    recorded = search_catalog(t.model_export, cat, t.rules).withColumn("searched_at", F.current_timestamp())
+    via_lists = link_observations(t.model_export, recorded, t.rules).select("kaggle_row_id", "hf_repo_id")
+    direct = link_by_search(t.model_export, cat, t.rules)
+    assert rows_of(via_lists) == rows_of(direct)
