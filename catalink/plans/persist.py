@@ -74,7 +74,8 @@ def publish_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def integrate_end_to_end(spark: SparkSession, root: str) -> DataFrame:
     """Clean, link, refresh a stored cache, build, roll up, normalise and analyse; write every
-    output and return ``output, n_rows, path`` for each."""
+    output (the quarantined lines beside the cleaned models table) and return ``output, n_rows,
+    path`` for each."""
     t = Tables(spark, root)
     out = work_dir(spark, "integration")
     store = enrich.MetricsCache(spark, f"{out}/metrics_cache")
@@ -90,6 +91,7 @@ def integrate_end_to_end(spark: SparkSession, root: str) -> DataFrame:
         return spark.read.parquet(path)
 
     write("models", it.models)
+    write("quarantine", quality.quarantine_bad_measures(t.model_export))
     write("link_map", it.link_map)
     rows = write("llm_row", it.llm_row)
     repos = write("llm_repo", rollup.repo_rollup(rows))

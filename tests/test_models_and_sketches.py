@@ -55,4 +55,5 @@ def test_end_to_end_writes_every_output(spark, data_dir):
     assert out["llm_row"] == jobs.integrate_rows(spark, root).count()
     assert out["llm_repo"] == out["llm_repo_norm"] == jobs.integrate_repos(spark, root).count()
     assert out["correlation_matrix"] == 36
+    assert out["quarantine"] == jobs.quarantine_bad_measures(spark, root).count()
     assert out["metrics_cache"] == jobs.refresh_metrics_cache(spark, root).count()
