@@ -39,13 +39,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(n for n in names if not n.startswith(("_", ".")))
 
 
-def commit_folder(spark: SparkSession, df: DataFrame, target: str, mode_partition_by: list[str] | None = None) -> bool:
+def commit_folder(spark: SparkSession, df: DataFrame, target: str, partition_by: list[str] | None = None) -> bool:
     """Write ``df`` as Parquet to ``target`` atomically; False if ``target`` already exists."""
     parent = target.rstrip("/").rsplit("/", 1)[0]
     staging = f"{parent}/_staging-{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists")
-    if mode_partition_by:
-        writer = writer.partitionBy(*mode_partition_by)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
     fs, hstaging = _fs(spark, staging)
     _, htarget = _fs(spark, target)
@@ -69,11 +69,14 @@ class BatchStore:
     def batches(self) -> list[str]:
         return [n.split("=", 1)[1] for n in list_names(self.spark, self.path) if n.startswith("batch=")]
 
-    def read(self) -> DataFrame:
-        """All committed rows with the declared columns; an absent or empty store is an empty table."""
-        if not self.batches():
+    def read(self, names: list[str] | None = None) -> DataFrame:
+        """Committed rows with the declared columns, of all batches or of the ``names`` given; an
+        absent or empty store is an empty table."""
+        names = self.batches() if names is None else names
+        if not names:
             return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(self.path)
+        paths = [f"{self.path}/batch={n}" for n in names]
+        df = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
         return df.select(*self.schema.fieldNames())
 
     def commit(self, df: DataFrame, name: str) -> bool:

@@ -182,17 +182,24 @@ def catalog_schema() -> T.StructType:
 
 
 def start_catalog_upsert(
-    spark: SparkSession, source: str, table_path: str, checkpoint: str, files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    table_path: str,
+    checkpoint: str,
+    files_per_trigger: int | None = None,
+    compact_every: int = 50,
 ) -> StreamingQuery:
     """Upsert arriving crawl rows into the stored catalog; newest crawl per id wins.
 
     Each micro-batch is committed to a ``CatalogTable`` under its batch id, so a batch replayed
-    after a restart is skipped.
+    after a restart is skipped; every ``compact_every`` batches the table is compacted, which
+    keeps reads bounded.
     """
     table = CatalogTable(spark, table_path, catalog_schema())
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.select(*CATALOG_COLUMNS), f"{batch_id:012d}")
+        if table.merge(batch.select(*CATALOG_COLUMNS), f"{batch_id:012d}") and (batch_id + 1) % compact_every == 0:
+            table.compact()
 
     stream = read_stream(spark, source, schemas.HUB_REPOS, files_per_trigger)
     return (

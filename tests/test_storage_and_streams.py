@@ -162,7 +162,7 @@ def test_stream_catalog_upsert_matches_latest(spark, data_dir, scratch):
     # newest crawls first, so older rows arrive after newer ones for the same id
     for i, part in enumerate([F.col("crawled_at") >= F.lit("2026-01-01"), F.col("crawled_at") < F.lit("2026-01-01")]):
         hub.where(part).coalesce(1).write.mode("append").parquet(source)
-        stream.run(stream.start_catalog_upsert(spark, source, f"{scratch}/table", f"{scratch}/ck"))
+        stream.run(stream.start_catalog_upsert(spark, source, f"{scratch}/table", f"{scratch}/ck", compact_every=1))
     got = stream.read_catalog(spark, f"{scratch}/table").select("id", "crawled_at", "downloads", "likes")
     from catalink.operators.catalog import catalog_latest
 
@@ -215,3 +215,19 @@ def test_search_then_link_equals_linking_at_scale(spark, data_dir, scale):
     via_lists = link_observations(t.model_export, recorded, t.rules).select("kaggle_row_id", "hf_repo_id")
     direct = link_by_search(t.model_export, cat, t.rules)
     assert rows_of(via_lists) == rows_of(direct)
+
+
+def test_catalog_compaction_keeps_the_result_and_bounds_reads(spark, data_dir, scratch):
+    from catalink.operators.catalog import catalog_latest
+
+    hub = read_table(spark, f"{data_dir}/odd", "hub_repos")
+    cols = ["id", "crawled_at", "downloads", "likes"]
+    table = CatalogTable(spark, f"{scratch}/cat", schemas.HUB_REPOS)
+    parts = [hub.where(F.pmod(F.hash("id", "crawled_at"), F.lit(3)) == i) for i in range(3)]
+    table.merge(parts[0], "a")
+    table.merge(parts[1], "b")
+    assert table.compact() == 1 and table.generation() == 1
+    table.merge(parts[2], "c")
+    table.merge(parts[1], "b")  # a replay after compaction changes nothing either
+    assert rows_of(table.read().select(*cols)) == rows_of(catalog_latest(hub).select(*cols))
+    assert sorted(table._batches_by_generation()[1]) == ["g000001-b", "g000001-c", "g000001-compacted"]
