@@ -20,7 +20,7 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def canon(v):
-    """A comparable, hashable form of a cell: floats to 9 significant digits, UTC timestamps."""
+    """A comparable, hashable form of a cell: NaN as NULL, UTC timestamps, nested values as tuples."""
     if v is None:
         return None
     if isinstance(v, bool):
@@ -28,7 +28,7 @@ def canon(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}") + 0.0
+        return v + 0.0
     if isinstance(v, decimal.Decimal):
         return canon(float(v))
     if isinstance(v, int):
@@ -50,8 +50,25 @@ def canon(v):
     return v
 
 
+def _rounded(v):
+    if isinstance(v, float):
+        return float(f"{v:.6g}")
+    if isinstance(v, tuple):
+        return tuple(_rounded(x) for x in v)
+    return v
+
+
 def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    return tuple((x is None, repr(_rounded(x))) for x in row)
+
+
+def _close(a, b) -> bool:
+    """Equal cells, floats within a relative tolerance of 1e-9."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df) -> list[tuple]:
@@ -70,9 +87,9 @@ def diff(df, con, sql: str, limit: int = 5) -> str | None:
     if list(df.columns) != list(cols):
         return f"columns differ: {df.columns} vs {cols}"
     got = spark_rows(df)
-    if got == expected:
+    if len(got) == len(expected) and all(_close(a, b) for a, b in zip(got, expected)):
         return None
-    gs, es = set(got), set(expected)
-    extra = [r for r in got if r not in es][:limit]
-    missing = [r for r in expected if r not in gs][:limit]
+    gs, es = {_rounded(r) for r in got}, {_rounded(r) for r in expected}
+    extra = [r for r in got if _rounded(r) not in es][:limit]
+    missing = [r for r in expected if _rounded(r) not in gs][:limit]
     return f"rows {len(got)} vs {len(expected)}; only in Spark: {extra}; only in SQL: {missing}"
