@@ -105,54 +105,65 @@ def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flag_closed_providers(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each export line's provider is closed, so the line is never linked."""
     t = Tables(spark, root)
     return rules.flag_closed_providers(t.model_export, t.rules)
 
 
 def provider_namespaces(spark: SparkSession, root: str) -> DataFrame:
+    """The repository id prefixes each export line's provider allows (empty: any id)."""
     t = Tables(spark, root)
     return rules.provider_namespaces(t.model_export, t.rules)
 
 
 def family_token(spark: SparkSession, root: str) -> DataFrame:
+    """The family token (a whole ``llama-<digits>`` name) that candidate ids must contain."""
     return rules.family_tokens(Tables(spark, root).model_export)
 
 
 def search_query(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog search text of each export line (NULL for closed lines and missing models)."""
     t = Tables(spark, root)
     return search.search_query(t.model_export, t.rules)
 
 
 def search_query_stats(spark: SparkSession, root: str) -> DataFrame:
+    """How many export lines share each search text, to size the search work."""
     t = Tables(spark, root)
     return search.search_query_stats(t.model_export, t.rules)
 
 
 def candidate_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The recorded search results as one row per candidate, list order kept."""
     return link.candidate_scan(Tables(spark, root).repo_candidates)
 
 
 def eligible_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """The recorded candidates that may be linked to their export line."""
     t = Tables(spark, root)
     return link.eligible_candidates(t.model_export, t.repo_candidates, t.rules)
 
 
 def best_candidate(spark: SparkSession, root: str) -> DataFrame:
+    """The single best eligible candidate of each export line."""
     t = Tables(spark, root)
     return link.best_candidate(t.model_export, t.repo_candidates, t.rules)
 
 
 def namespace_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded candidates outside the namespaces their line's provider allows."""
     t = Tables(spark, root)
     return link.namespace_violations(t.model_export, t.repo_candidates, t.rules)
 
 
 def link_observations(spark: SparkSession, root: str) -> DataFrame:
+    """The link map: at most one hub repository for every export line."""
     t = Tables(spark, root)
     return link.link_observations(t.model_export, t.repo_candidates, t.rules)
 
 
 def distinct_linked_repos(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct repository ids of the link map with the lines linked to each."""
     return enrich.distinct_linked_repos(link_observations(spark, root))
 
 
@@ -160,14 +171,17 @@ def distinct_linked_repos(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog crawl deduplicated to the latest row per repository id."""
     return cat.catalog_latest(Tables(spark, root).hub_repos)
 
 
 def namespace_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog namespaces ranked by total recent downloads."""
     return cat.namespace_popularity(catalog_latest(spark, root))
 
 
 def catalog_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 most downloaded catalog repositories matching each distinct search text."""
     t = Tables(spark, root)
     queries = search.search_query(t.model_export, t.rules)
     catalog = cat.catalog_latest(t.hub_repos, ["id", "likes", "downloads", "downloadsAllTime", "crawled_at"])
@@ -175,12 +189,14 @@ def catalog_search(spark: SparkSession, root: str) -> DataFrame:
 
 
 def search_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Search the catalog for every export line and record its ordered candidates."""
     t = Tables(spark, root)
     catalog = cat.catalog_latest(t.hub_repos, ["id", "likes", "downloads", "downloadsAllTime", "crawled_at"])
     return search.search_catalog(t.model_export, catalog, t.rules)
 
 
 def link_candidates_at_scale(spark: SparkSession, root: str) -> DataFrame:
+    """Search and link every export line without holding the distinct queries in memory."""
     t = Tables(spark, root)
     catalog = cat.catalog_latest(t.hub_repos, ["id", "likes", "downloads", "downloadsAllTime", "crawled_at"])
     return search.link_by_search(t.model_export, catalog, t.rules)
@@ -190,16 +206,19 @@ def link_candidates_at_scale(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cache_misses(spark: SparkSession, root: str) -> DataFrame:
+    """Linked repository ids the metrics cache does not hold yet."""
     t = Tables(spark, root)
     ids = linked_ids(link.link_observations(t.model_export, t.repo_candidates, t.rules))
     return enrich.cache_misses(ids, t.metrics_cache)
 
 
 def lookup_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Current metrics for the cache misses, from their latest crawl rows."""
     return enrich.lookup_metrics(cache_misses(spark, root), Tables(spark, root).hub_repos)
 
 
 def cache_staleness(spark: SparkSession, root: str) -> DataFrame:
+    """Cached download counts against the latest crawl, with the age of each entry."""
     t = Tables(spark, root)
     return enrich.cache_staleness(t.metrics_cache, t.hub_repos)
 
@@ -221,22 +240,27 @@ def _integrated(spark: SparkSession, root: str) -> Integrated:
 
 
 def integrate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Linked export lines with valid metrics from the refreshed cache (``llm_row``)."""
     return _integrated(spark, root).llm_row
 
 
 def integrate_repos(spark: SparkSession, root: str) -> DataFrame:
+    """The row table rolled up to one row per repository (``llm_repo``)."""
     return _integrated(spark, root).llm_repo
 
 
 def approx_repo_medians(spark: SparkSession, root: str) -> DataFrame:
+    """The repository roll-up with approximate medians, for very large repositories."""
     return rollup.repo_rollup(_integrated(spark, root).llm_row, approx=True)
 
 
 def analyze_repos(spark: SparkSession, root: str) -> DataFrame:
+    """The repository table with population z-scores of six measures (``llm_repo_norm``)."""
     return _integrated(spark, root).llm_repo_norm()
 
 
 def row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of each stage output of the integration job."""
     it = _integrated(spark, root)
     return quality.row_counts(
         {
@@ -263,19 +287,38 @@ def consistency_checks(spark: SparkSession, root: str) -> DataFrame:
             none.alias("n_duplicate_row_ids"),
             F.count_if(F.col("hf_repo_id").isNull() | (F.trim("hf_repo_id") == "")).alias("null_repo"),
         ),
-        it.llm_repo.agg(none.alias("n_rows"), F.count(F.lit(1)).alias("n_repos"), none.alias("n_duplicate_row_ids"), none.alias("null_repo")),
-        per_key.agg(none.alias("n_rows"), none.alias("n_repos"), F.count_if(F.col("_n") > 1).alias("n_duplicate_row_ids"), none.alias("null_repo")),
+        it.llm_repo.agg(
+            none.alias("n_rows"),
+            F.count(F.lit(1)).alias("n_repos"),
+            none.alias("n_duplicate_row_ids"),
+            none.alias("null_repo"),
+        ),
+        per_key.agg(
+            none.alias("n_rows"),
+            none.alias("n_repos"),
+            F.count_if(F.col("_n") > 1).alias("n_duplicate_row_ids"),
+            none.alias("null_repo"),
+        ),
     ]
     # three one-row aggregates stacked, then collapsed into one row
     stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return stacked.agg(*[F.max(c).cast("long").alias(c) for c in ("n_rows", "n_repos", "n_duplicate_row_ids", "null_repo")])
 
 
-def list_models(spark: SparkSession, root: str, provider=None, min_context_window=None, max_context_window=None, limit=None) -> DataFrame:
+def list_models(
+    spark: SparkSession,
+    root: str,
+    provider=None,
+    min_context_window=None,
+    max_context_window=None,
+    limit=None,
+) -> DataFrame:
+    """Integrated rows by optional provider and context-window range, largest window first."""
     return lookups.list_models(_integrated(spark, root).llm_row, provider, min_context_window, max_context_window, limit)
 
 
 def export_json_records(spark: SparkSession, root: str) -> DataFrame:
+    """The default model listing rendered as one JSON object per row, NULLs explicit."""
     from catalink.sources.records import json_records
 
     return json_records(list_models(spark, root), "kaggle_row_id")
@@ -299,10 +342,12 @@ def repo_detail(spark: SparkSession, root: str, repo_ids: list[str] | None = Non
 
 
 def provider_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per provider: linked row count and mean context window, latency, speed and MMLU."""
     return lookups.provider_summary(_integrated(spark, root).llm_row)
 
 
 def top_repos(spark: SparkSession, root: str, provider=None, limit=None) -> DataFrame:
+    """The most downloaded repositories, optionally of one provider."""
     return lookups.top_repos(_integrated(spark, root).llm_repo, provider, limit)
 
 
@@ -336,16 +381,19 @@ def context_window_bands(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scatter_context_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Context window against latency per integrated row (log x axis)."""
     return stats.scatter_points(_integrated(spark, root).llm_row, "kaggle_row_id", "context_window", "latency_sec")
 
 
 def scatter_context_speed(spark: SparkSession, root: str) -> DataFrame:
+    """Context window against generation speed per integrated row (log x axis)."""
     return stats.scatter_points(
         _integrated(spark, root).llm_row, "kaggle_row_id", "context_window", "speed_tokens_per_sec"
     )
 
 
 def scatter_context_downloads(spark: SparkSession, root: str) -> DataFrame:
+    """Context window against downloads per repository (both axes log)."""
     return stats.scatter_points(
         _integrated(spark, root).llm_repo, "hf_repo_id", "context_window", "hf_downloads", log_x=True, log_y=True
     )
@@ -356,21 +404,25 @@ def _rows_with_window(spark: SparkSession, root: str) -> DataFrame:
 
 
 def provider_value_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Frequency of each trimmed provider among integrated rows with a context window."""
     return stats.value_counts(_rows_with_window(spark, root), "provider")
 
 
 def keep_top_groups(spark: SparkSession, root: str, n: int = HIST_GROUPS) -> DataFrame:
+    """Integrated rows of the ``n`` most frequent providers."""
     rows = _rows_with_window(spark, root).where(F.col("provider").isNotNull())
     return stats.keep_top_groups(rows, "provider", n).select("kaggle_row_id", "provider")
 
 
 def context_histogram_by_provider(spark: SparkSession, root: str, n: int = HIST_GROUPS) -> DataFrame:
+    """Context-window histogram of each of the most frequent providers, over its own range."""
     rows = _rows_with_window(spark, root).where(F.col("provider").isNotNull())
     kept = stats.keep_top_groups(rows, "provider", n)
     return stats.grouped_histogram(kept, "context_window", "provider")
 
 
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlations among the six repository z-scores."""
     norm = _integrated(spark, root).llm_repo_norm()
     return stats.correlation_matrix(norm, [f"{c}_z" for c in ZSCORE_COLUMNS])
 
