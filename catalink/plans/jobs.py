@@ -202,6 +202,16 @@ def link_candidates_at_scale(spark: SparkSession, root: str) -> DataFrame:
     return search.link_by_search(t.model_export, catalog, t.rules)
 
 
+def link_stability(spark: SparkSession, root: str) -> DataFrame:
+    """Lines whose link from the recorded search results differs from the link found by searching
+    the current catalog: ``kaggle_row_id, recorded_repo_id, searched_repo_id`` (either may be NULL).
+    It shows how much a fresh search run would change the link map."""
+    recorded = link_observations(spark, root).select("kaggle_row_id", F.col("hf_repo_id").alias("recorded_repo_id"))
+    searched = link_candidates_at_scale(spark, root).withColumnRenamed("hf_repo_id", "searched_repo_id")
+    both = recorded.join(searched, "kaggle_row_id")
+    return both.where(~F.col("recorded_repo_id").eqNullSafe(F.col("searched_repo_id")))
+
+
 # ---------------------------------------------------------------- cache
 
 

@@ -466,6 +466,12 @@ winners AS (
 SELECT q.line_no AS kaggle_row_id, w.id AS hf_repo_id FROM queries q LEFT JOIN winners w ON w.line_no = q.line_no
 """
 
+LINK_STABILITY_SQL = f"""
+SELECT a.kaggle_row_id, a.hf_repo_id AS recorded_repo_id, b.hf_repo_id AS searched_repo_id
+FROM ({LINK_OBSERVATIONS_SQL}) a JOIN ({LINK_CANDIDATES_AT_SCALE_SQL}) b ON b.kaggle_row_id = a.kaggle_row_id
+WHERE a.hf_repo_id IS DISTINCT FROM b.hf_repo_id
+"""
+
 INSPECT_EXPORT_SQL = """
 SELECT count(*) AS n_rows, CAST(18 AS BIGINT) AS n_columns,
   ['line_no', 'model', 'provider', 'context_window', 'speed_tokens_sec', 'latency_sec', 'benchmark_mmlu',
@@ -502,6 +508,7 @@ ORACLE_SQL: dict[str, str] = {
     "namespace_popularity": NAMESPACE_POPULARITY_SQL,
     "catalog_search": CATALOG_SEARCH_SQL,
     "link_candidates_at_scale": LINK_CANDIDATES_AT_SCALE_SQL,
+    "link_stability": LINK_STABILITY_SQL,
     "cache_misses": CACHE_MISSES_SQL,
     "lookup_metrics": LOOKUP_METRICS_SQL,
     "cache_staleness": CACHE_STALENESS_SQL,
