@@ -15,7 +15,7 @@ from catalink import schemas
 from catalink.functions.text import matching_form
 from catalink.operators import catalog as cat
 from catalink.operators import clean, enrich, link, quality, rollup, search, stats
-from catalink.operators.classify import OpenSourceModel
+from catalink.operators.classify import OpenSourceModel, holdout_accuracy
 from catalink.operators.lineage import derivative_counts as _derivative_counts
 from catalink.operators.lineage import derivative_lineage as _derivative_lineage
 from catalink.plans.integration import integrate
@@ -165,3 +165,11 @@ def open_source_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Fit the open-source classifier on the cleaned export and score every line."""
     models = clean.clean_observations(Tables(spark, root).model_export)
     return OpenSourceModel.fit(models).score(models)
+
+
+def classifier_holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out accuracy of the open-source classifier next to the majority-class baseline:
+    ``n, accuracy, baseline``. Accuracy near the baseline means the measures carry little signal."""
+    models = clean.clean_observations(Tables(spark, root).model_export)
+    scored = OpenSourceModel.fit(models).score(models)
+    return holdout_accuracy(scored)

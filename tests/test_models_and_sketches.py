@@ -57,3 +57,8 @@ def test_end_to_end_writes_every_output(spark, data_dir):
     assert out["correlation_matrix"] == 36
     assert out["quarantine"] == jobs.quarantine_bad_measures(spark, root).count()
     assert out["metrics_cache"] == jobs.refresh_metrics_cache(spark, root).count()
+
+
+def test_holdout_report_on_the_tables(spark, data_dir):
+    row = persist.classifier_holdout_accuracy(spark, f"{data_dir}/odd").first()
+    assert row.n > 0 and 0.0 <= row.accuracy <= 1.0 and 0.5 <= row.baseline <= 1.0
