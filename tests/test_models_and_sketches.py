@@ -62,3 +62,29 @@ def test_end_to_end_writes_every_output(spark, data_dir):
 def test_holdout_report_on_the_tables(spark, data_dir):
     row = persist.classifier_holdout_accuracy(spark, f"{data_dir}/odd").first()
     assert row.n > 0 and 0.0 <= row.accuracy <= 1.0 and 0.5 <= row.baseline <= 1.0
+
+
+def test_approximate_medians_are_within_rank_error(spark, data_dir):
+    from collections import defaultdict
+
+    from catalink.presets import MEDIAN_MEASURES
+
+    root = f"{data_dir}/odd"
+    values = defaultdict(list)
+    for r in jobs.integrate_rows(spark, root).collect():
+        for m in MEDIAN_MEASURES:
+            if r[m] is not None:
+                values[(r.hf_repo_id, m)].append(float(r[m]))
+    approx = {r.hf_repo_id: r for r in jobs.approx_repo_medians(spark, root).collect()}
+    exact = {r.hf_repo_id: r for r in jobs.integrate_repos(spark, root).collect()}
+    assert set(approx) == set(exact)
+    for (repo, m), vals in values.items():
+        vals.sort()
+        got = approx[repo][m]
+        assert got in vals
+        # a repeated value holds every rank from its first to its last position
+        first, last = vals.index(got) + 1, len(vals) - vals[::-1].index(got)
+        middle, slack = (len(vals) + 1) / 2, 0.01 * len(vals) + 1
+        assert first - slack <= middle <= last + slack
+    for repo, row in exact.items():
+        assert row.n_kaggle_rows == approx[repo].n_kaggle_rows and row.context_window == approx[repo].context_window
