@@ -17,8 +17,10 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from catalink.llm.words import BASE, WordHasher, blocks, mix
 
@@ -96,6 +98,23 @@ class Items:
             own = item == one
             yield int(one), tiles(at_doc[own], self.at[place[own]], n)
 
+    def held_by(self, text: bytes | None, n: int, least: float, hasher: WordHasher) -> Iterator[tuple[int, float, int, int]]:
+        """Items of which a text holds at least the share ``least``: (item, share, words, tiles)."""
+        for item, cover in self.found_in(text or b"", n, hasher):
+            matched, size = sum(x[2] for x in cover), int(self.n_words[item])
+            if matched >= least * size:
+                yield item, matched / size, matched, len(cover)
+
+
+def _item_blocks(items: DataFrame, item_id: str, item_text: str, min_words: int) -> Iterator[Broadcast]:
+    """The test items in blocks of about ``BLOCK_BYTES``: broadcast pairs (ids, index)."""
+    tests = items.select(F.col(item_id).alias("item"), F.col(item_text).cast("binary").alias("text")).where("text is not null")
+    total = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n = total // BLOCK_BYTES + 1
+    for block in range(n):
+        held = tests.where(F.pmod(F.xxhash64("text"), F.lit(n)) == block).collect()
+        yield items.sparkSession.sparkContext.broadcast(([r.item for r in held], Items([bytes(r.text) for r in held], min_words)))
+
 
 def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id: str = "item_id", item_text: str = "text", min_words: int = 5, min_coverage: float = 0.8) -> DataFrame:
     """Pairs of a document and a test item of which it holds at least ``min_coverage``.
@@ -105,38 +124,38 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     and NULL or empty texts match nothing. Repeated rows of either table give repeated pairs. Other
     columns are not read.
     """
-    spark = docs.sparkSession
-    id_type, item_type = docs.schema[id_col].dataType.simpleString(), items.schema[item_id].dataType.simpleString()
-    tests = items.select(F.col(item_id).alias("item"), F.col(item_text).cast("binary").alias("text")).where("text is not null")
-    total = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_blocks = total // BLOCK_BYTES + 1
+    item_type = items.schema[item_id].dataType
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    schema = f"doc {id_type}, item {item_type}, coverage double, matched_words bigint, n_tiles bigint"
-
-    def scan(block: int) -> DataFrame:
-        held = tests.where(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == block).collect()
-        sent = spark.sparkContext.broadcast(([r.item for r in held], Items([bytes(r.text) for r in held], min_words)))
+    schema = f"doc {docs.schema[id_col].dataType.simpleString()}, item {item_type.simpleString()}, coverage double, matched_words bigint, n_tiles bigint"
+    types = [to_arrow_type(item_type), pa.float64(), pa.int64(), pa.int64()]
 
+    def scan(sent: Broadcast) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, index = sent.value
             hasher = WordHasher()
             for b in batches:
-                found = []
-                for k, value in enumerate(b.column(1)):
-                    for item, cover in index.found_in(value.as_py() or b"", min_words, hasher):
-                        matched = sum(x[2] for x in cover)
-                        if matched >= min_coverage * index.n_words[item]:
-                            found.append((k, ids[item], matched / float(index.n_words[item]), matched, len(cover)))
+                found = [(k, ids[i], *cover) for k, t in enumerate(b.column(1)) for i, *cover in index.held_by(t.as_py(), min_words, min_coverage, hasher)]
                 row, *rest = zip(*found, strict=True) if found else [[]] * 5
-                yield pa.RecordBatch.from_arrays(
-                    [b.column(0).take(pa.array(row, pa.int64())), *(pa.array(x, t) for x, t in zip(rest, types, strict=True))],
-                    ["doc", "item", "coverage", "matched_words", "n_tiles"],
-                )
+                columns = [b.column(0).take(pa.array(row, pa.int64())), *(pa.array(x, t) for x, t in zip(rest, types, strict=True))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc", "item", "coverage", "matched_words", "n_tiles"])
 
         return rows.mapInArrow(run, schema)
 
-    from pyspark.sql.pandas.types import to_arrow_type
-
-    types = [to_arrow_type(items.schema[item_id].dataType), pa.float64(), pa.int64(), pa.int64()]
-    found = reduce(DataFrame.unionByName, [scan(k) for k in range(n_blocks)])
+    found = reduce(DataFrame.unionByName, map(scan, _item_blocks(items, item_id, item_text, min_words)))
     return found.withColumnsRenamed({"doc": id_col, "item": item_id})
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text", item_id: str = "item_id", item_text: str = "text", min_words: int = 5, min_coverage: float = 0.8) -> DataFrame:
+    """The documents that hold ``min_coverage`` of no test item, with all their columns."""
+    at = docs.columns.index(text_col)
+
+    def without(rows: DataFrame, sent: Broadcast) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hasher = WordHasher()
+            for b in batches:
+                clean = [next(sent.value[1].held_by((t.as_py() or "").encode(), min_words, min_coverage, hasher), None) is None for t in b.column(at)]
+                yield b.filter(pa.array(clean, pa.bool_()))
+
+        return rows.mapInArrow(run, rows.schema)
+
+    return reduce(without, _item_blocks(items, item_id, item_text, min_words), docs)

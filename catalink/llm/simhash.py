@@ -183,3 +183,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return rows.join(named, "fp").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, max_bits: int = 4) -> DataFrame:
+    """One document of each group of near copies, the one with the smallest id, with all columns.
+
+    Rows that repeat an id and its text count as one. Rows without an id can't be named, so they
+    all stay.
+    """
+    groups = near_duplicates(docs, id_col, text_col, shingle, max_bits)
+    first = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
+    kept = docs.join(first, id_col, "left_semi").dropDuplicates([id_col, text_col])
+    return kept.unionByName(docs.where(F.col(id_col).isNull()))

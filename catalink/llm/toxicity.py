@@ -231,6 +231,20 @@ def score_toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_c
     return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
+def drop_toxic(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
+    """The rows whose text scores below one half, with all their columns."""
+    sent, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cache: dict[str, float] = {}
+        for b in batches:
+            yield b.filter(pa.array([passages(t.as_py() or "", sent.value, cache)[0] < 0.5 for t in b.column(at)], pa.bool_()))
+            if len(cache) > 2_000_000:
+                cache = {}
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(id_col: str, folds: int, fold: int) -> Column:
     """True for the rows of one of ``folds`` parts, chosen by the CRC-32 of the id as text."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == fold, F.lit(False))
