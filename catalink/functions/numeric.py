@@ -18,8 +18,9 @@ DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\
 # A plain integer, which is cast to BIGINT directly so that large values stay exact.
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
-# Doubles in this open range convert to BIGINT without overflow.
-_LONG_BOUND = "9.2e18"
+# Holds every BIGINT exactly, with 18 decimal places; a cell must be whole in this type and as a
+# DOUBLE, which keeps fractions too small for the type from counting as 0.
+_EXACT = "decimal(38,18)"
 
 
 def _sql_pattern(p: str) -> str:
@@ -34,10 +35,11 @@ def parse_double_sql(e: str) -> str:
 def parse_long_sql(e: str) -> str:
     t = utrim_sql(e)
     d = f"try_cast({t} AS DOUBLE)"
+    m = f"try_cast({t} AS {_EXACT})"
     return (
         f"CASE WHEN {t} RLIKE {_sql_pattern(INTEGER_PATTERN)} THEN try_cast({t} AS BIGINT) "
-        f"WHEN {t} RLIKE {_sql_pattern(DECIMAL_PATTERN)} AND abs({d}) < {_LONG_BOUND} AND {d} = floor({d}) "
-        f"THEN CAST({d} AS BIGINT) END"
+        f"WHEN {t} RLIKE {_sql_pattern(DECIMAL_PATTERN)} AND {d} = floor({d}) AND {m} = floor({m}) "
+        f"THEN try_cast({m} AS BIGINT) END"
     )
 
 
@@ -73,8 +75,9 @@ def _parse_column(cell: Column, type_name: str) -> Column:
         return F.when(t.rlike(DECIMAL_PATTERN), d)
     if type_name != "bigint":
         raise ValueError(f"unsupported numeric type {type_name!r}")
-    whole = (F.abs(d) < F.lit(float(_LONG_BOUND))) & (d == F.floor(d))
-    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("long")).when(t.rlike(DECIMAL_PATTERN) & whole, d.cast("long"))
+    m = t.try_cast(_EXACT)
+    whole = (d == F.floor(d)) & (m == F.floor(m))
+    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("long")).when(t.rlike(DECIMAL_PATTERN) & whole, m.try_cast("long"))
 
 
 def positive_log10(c: str | Column) -> Column:

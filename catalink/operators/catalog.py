@@ -25,14 +25,6 @@ def catalog_latest(hub_repos: DataFrame, columns: list[str] | None = None, key:
     return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in keep])
 
 
-def merge_latest(stored: DataFrame, batch: DataFrame, key: str = "id") -> DataFrame:
-    """Merge a crawl batch into a stored catalog: per id, the latest row of either wins.
-
-    Replaying the same batch changes nothing, since the latest row of a set is idempotent.
-    """
-    return catalog_latest(stored.unionByName(batch.select(*stored.columns)), stored.columns, key)
-
-
 def namespace_of(repo_id: str | Column) -> Column:
     """The id text before the first ``/``."""
     c = F.col(repo_id) if isinstance(repo_id, str) else repo_id

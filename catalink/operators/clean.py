@@ -101,13 +101,3 @@ def normalize_text(export: DataFrame, fields: tuple[str, ...] = ("model", "provi
         matching_form("raw_value").alias("matching"),
         "n_lines",
     )
-
-
-def project_columns(df: DataFrame, columns: list[str], only_present: bool = False) -> DataFrame:
-    """Select ``columns``; with ``only_present`` absent names are skipped instead of failing."""
-    return df.select(*[c for c in columns if not only_present or c in df.columns])
-
-
-def complete_cases(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Drop rows with a NULL in any of ``columns``."""
-    return df.dropna(subset=columns) if columns else df

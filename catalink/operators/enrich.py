@@ -21,11 +21,6 @@ CACHE_COLUMNS = METRICS_CACHE.fieldNames()
 ENTRY_COLUMNS = CACHE_ENTRY.fieldNames()
 
 
-def attach_links(models: DataFrame, link_map: DataFrame) -> DataFrame:
-    """One-to-one left join of the models table with the link map's repository id."""
-    return models.join(link_map.select("kaggle_row_id", "hf_repo_id"), "kaggle_row_id", "left")
-
-
 def drop_unlinked(df: DataFrame) -> DataFrame:
     """Trim the repository id and drop rows where it is NULL or blank."""
     trimmed = df.withColumn("hf_repo_id", utrim("hf_repo_id"))
@@ -101,26 +96,21 @@ class MetricsCache:
         linked_ids: DataFrame,
         hub_repos: DataFrame,
         n_batches: int = 1,
-        max_batches: int | None = None,
         cached_at: dt.datetime | None = None,
     ) -> DataFrame:
         """Add entries for linked ids not cached yet, committing them in ``n_batches`` atomic batches.
 
         The new entries are computed against the committed cache, checkpointed once, and split by
-        a hash of the id. A run stopped after some batches (``max_batches`` simulates that, or a
-        budget per run) is resumed by calling ``refresh`` again: ids stored before the stop are no
-        longer misses, so they are neither looked up again nor duplicated. Returns the stored cache.
+        a hash of the id. A run stopped after some batches is resumed by calling ``refresh`` again:
+        ids stored before the stop are no longer misses, so they are neither looked up again nor
+        duplicated. Returns the stored cache.
         """
         cached_at = cached_at or dt.datetime.now(dt.timezone.utc)
         stamp = cached_at.strftime("%Y%m%dT%H%M%S%f")
         new = new_cache_entries(linked_ids, self.read(), hub_repos, cached_at)
         new = new.withColumn("_batch", F.pmod(F.xxhash64("hf_repo_id"), F.lit(n_batches))).checkpoint()
-        committed = 0
         for b in range(n_batches):
-            if max_batches is not None and committed >= max_batches:
-                break
             self.store.commit(new.where(F.col("_batch") == b).drop("_batch"), f"{stamp}-{b:05d}")
-            committed += 1
         return self.read()
 
 

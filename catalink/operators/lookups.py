@@ -7,7 +7,7 @@ top-k (``TakeOrderedAndProject``), not a full sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalink.presets import DEFAULT_LIMIT, MAX_LIMIT
@@ -89,30 +89,19 @@ def repo_lookup(llm_repo: DataFrame, repo_id: str) -> DataFrame:
     return llm_repo.where(F.col("hf_repo_id") == str(repo_id).strip()).limit(1)
 
 
-def repo_detail(llm_repo: DataFrame, llm_row: DataFrame, repo_ids: list[str] | str) -> DataFrame:
-    """Repository rows plus ``kaggle_rows``: their observations, largest context window first."""
-    ids = [repo_ids] if isinstance(repo_ids, str) else list(repo_ids)
-    ids = [i.strip() for i in ids]
-    repos = llm_repo.where(F.col("hf_repo_id").isin(ids))
-    cw = F.col("context_window")
-    children = (
-        llm_row.where(F.col("hf_repo_id").isin(ids))
-        .groupBy("hf_repo_id")
-        .agg(
-            # sorted as structs: windows present first, largest first, then by row id
-            F.array_sort(
-                F.collect_list(F.struct(cw.isNull().alias("_null"), (-cw).alias("_neg"), *[F.col(c) for c in CHILD_COLUMNS]))
-            ).alias("_rows")
-        )
-    )
-    ordered = F.transform("_rows", lambda r: F.struct(*[r[c].alias(c) for c in CHILD_COLUMNS]))
-    empty = F.array().cast(
-        "array<struct<kaggle_row_id:bigint,model_name:string,provider:string,context_window:bigint,"
-        "latency_sec:double,speed_tokens_per_sec:bigint,benchmark_mmlu:bigint,benchmark_chatbot_arena:bigint>>"
-    )
-    return repos.join(children.select("hf_repo_id", ordered.alias("kaggle_rows")), "hf_repo_id", "left").withColumn(
-        "kaggle_rows", F.coalesce("kaggle_rows", empty)
-    )
+def repo_detail(llm_repo: DataFrame, llm_row: DataFrame, repo_ids: list[str] | None = None) -> DataFrame:
+    """One row per repository and observation, of all repositories or those given.
+
+    The repository's columns come first, then ``pos`` (from 1, largest context window first) and the
+    observation's own columns with the prefix ``row_``; a repository without any has one row of NULLs.
+    """
+    rows = llm_row.select("hf_repo_id", *[F.col(c).alias(f"row_{c}") for c in CHILD_COLUMNS])
+    if repo_ids is not None:
+        wanted = F.col("hf_repo_id").isin([i.strip() for i in repo_ids])
+        llm_repo, rows = llm_repo.where(wanted), rows.where(wanted)
+    order = Window.partitionBy("hf_repo_id").orderBy(F.col("row_context_window").desc_nulls_last(), "row_kaggle_row_id")
+    rows = rows.select("hf_repo_id", F.row_number().over(order).alias("pos"), *rows.columns[1:])
+    return llm_repo.join(rows, "hf_repo_id", "left")
 
 
 def provider_summary(llm_row: DataFrame) -> DataFrame:

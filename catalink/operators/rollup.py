@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalink.presets import MAX_MEASURES, MEASURE_NAMES
+from catalink.operators.enrich import attach_metrics, valid_metrics
+from catalink.presets import MAX_MEASURES, MEASURE_NAMES, METRIC_COLUMNS
 from catalink.schemas import LLM_REPO
 
 # Rank accuracy of the approximate medians: relative rank error 1 / APPROX_ACCURACY.
@@ -23,6 +24,17 @@ def first_by_order(value: str, order: str) -> Column:
     return F.min_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order)))
 
 
+def repo_rollup_with_cache(lines: DataFrame, cache: DataFrame) -> DataFrame:
+    """The same roll-up from linked lines without metrics.
+
+    Metrics and their validity depend on the repository alone, so the lines are aggregated first and
+    the cache is joined to one row per repository; a hot repository never meets in one task.
+    """
+    empty = {m: F.lit(None).cast("string" if m == "hf_status" else "bigint") for m in METRIC_COLUMNS}
+    rolled = repo_rollup(lines.withColumns(empty)).drop(*METRIC_COLUMNS)
+    return valid_metrics(attach_metrics(rolled, cache)).select(*LLM_REPO.fieldNames())
+
+
 def repo_rollup(rows: DataFrame, key: str = "hf_repo_id", approx: bool = False, accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """One row per repository: provider mode, row count, maxima, medians and first status."""
     aggs = {"provider": "mode(provider, true)", "n_kaggle_rows": "count(kaggle_row_id)"}

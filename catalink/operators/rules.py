@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from catalink.functions.text import family_token, matching_form, matching_sql, sql_name
 from catalink.presets import CLOSED_PROVIDERS, NAMESPACE_RULES
 
-# Rule tables larger than this are not configuration and are refused.
-MAX_RULES = 10_000
-
 
 
 def _empty_prefixes() -> Column:
@@ -47,9 +44,7 @@ class ProviderRules:
 
     @classmethod
     def from_table(cls, rules: DataFrame) -> "ProviderRules":
-        rows = rules.orderBy("rule_order").limit(MAX_RULES + 1).collect()
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"a rule table holds at most {MAX_RULES} rules")
+        rows = rules.orderBy("rule_order").collect()
         closed = tuple(r["keyword"] for r in rows if r["match_kind"] == "equals")
         namespaces = tuple(
             (r["keyword"], tuple(r["prefixes"] or ())) for r in rows if r["match_kind"] == "contains"

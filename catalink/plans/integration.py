@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 
 from catalink.operators.enrich import (
     MetricsCache,
-    attach_links,
     attach_metrics,
     drop_unlinked,
     refreshed_cache,
     valid_metrics,
 )
 from catalink.operators.link import linked_models
-from catalink.operators.rollup import repo_rollup
+from catalink.operators.rollup import repo_rollup_with_cache
 from catalink.operators.stats import ZScoreModel
 from catalink.presets import ZSCORE_COLUMNS
 from catalink.schemas import LLM_ROW
@@ -60,12 +59,6 @@ def linked_ids(link_map: DataFrame) -> DataFrame:
     return link_map.where(F.col("hf_repo_id").isNotNull()).select("hf_repo_id").distinct()
 
 
-def row_table(models: DataFrame, link_map: DataFrame, cache: DataFrame) -> DataFrame:
-    """Linked observations with valid metrics from the cache, in the ``llm_row`` layout."""
-    rows = valid_metrics(attach_metrics(drop_unlinked(attach_links(models, link_map)), cache))
-    return rows.select(*LLM_ROW.fieldNames())
-
-
 def integrate(
     tables: Tables,
     cache_store: MetricsCache | None = None,
@@ -97,10 +90,11 @@ def integrate(
         cache = refreshed_cache(ids, tables.metrics_cache, tables.hub_repos, cached_at)
     else:
         cache = cache_store.refresh(ids, tables.hub_repos, cached_at=cached_at)
-    llm_row = valid_metrics(attach_metrics(drop_unlinked(linked), cache)).select(*LLM_ROW.fieldNames())
+    lines = drop_unlinked(linked)
+    llm_row = valid_metrics(attach_metrics(lines, cache)).select(*LLM_ROW.fieldNames())
     if reuse:
         llm_row = llm_row.persist(StorageLevel.MEMORY_AND_DISK)
-    llm_repo = repo_rollup(llm_row)
+    llm_repo = repo_rollup_with_cache(lines, cache)
     if reuse:
         llm_repo = llm_repo.persist(StorageLevel.MEMORY_AND_DISK)
     return Integrated(models, link_map, cache, llm_row, llm_repo, linked)

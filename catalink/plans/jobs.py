@@ -343,11 +343,9 @@ def repo_lookup(spark: SparkSession, root: str, repo_id: str | None = None) -> D
     return lookups.repo_lookup(repos, repo_id)
 
 
-def repo_detail(spark: SparkSession, root: str, repo_ids: list[str] | None = None, n: int = 10) -> DataFrame:
-    """Repository rows with their observations nested; by default the ``n`` most downloaded."""
+def repo_detail(spark: SparkSession, root: str, repo_ids: list[str] | None = None) -> DataFrame:
+    """Repositories with their observations, one row each, of all repositories or those given."""
     it = _integrated(spark, root)
-    if repo_ids is None:
-        repo_ids = [r["hf_repo_id"] for r in lookups.top_repos(it.llm_repo, limit=n).select("hf_repo_id").collect()]
     return lookups.repo_detail(it.llm_repo, it.llm_row, repo_ids)
 
 
@@ -463,15 +461,13 @@ def popularity_regression(spark: SparkSession, root: str) -> DataFrame:
 
 def link_rate_by_provider(spark: SparkSession, root: str) -> DataFrame:
     """Per trimmed provider: lines, linked lines, integrated lines and the link rate."""
-    it = _integrated(spark, root)
-    integrated_ids = it.llm_row.select("kaggle_row_id", F.lit(True).alias("_in"))
-    lines = it.link_map.join(integrated_ids, "kaggle_row_id", "left")
     return (
-        lines.groupBy(utrim("provider").alias("provider"))
+        _reasons(Tables(spark, root))
+        .groupBy(utrim("provider").alias("provider"))
         .agg(
             F.count(F.lit(1)).alias("n_lines"),
             F.count("hf_repo_id").alias("n_linked"),
-            F.count("_in").alias("n_integrated"),
+            F.count_if(F.col("reason") == "integrated").alias("n_integrated"),
         )
         .withColumn("link_rate", F.col("n_linked") / F.col("n_lines"))
     )
@@ -479,18 +475,21 @@ def link_rate_by_provider(spark: SparkSession, root: str) -> DataFrame:
 
 def unlinked_reasons(spark: SparkSession, root: str) -> DataFrame:
     """For every line, the first reason it did or did not reach the row table."""
-    t = Tables(spark, root)
-    export = t.model_export
-    joined = link.link_columns(link.lines_with_candidates(export, t.repo_candidates, t.rules), t.rules).select(
-        "line_no", "closed", "has_record", F.size("candidates").alias("n_candidates"), "n_eligible", "best"
+    return _reasons(Tables(spark, root)).select("line_no", "reason", "hf_repo_id")
+
+
+def _reasons(t: Tables) -> DataFrame:
+    """Every line's provider, link and reason. Only linked lines meet the cache: the others would
+    all have the same NULL key."""
+    joined = link.link_columns(link.lines_with_candidates(t.model_export, t.repo_candidates, t.rules), t.rules).select(
+        "line_no", "provider", "closed", "has_record", F.size("candidates").alias("n_candidates"), "n_eligible",
+        F.col("best.id").alias("hf_repo_id"),
     )
     # the linked lines feed both the cache refresh and the reasons
     joined = joined.persist(StorageLevel.MEMORY_AND_DISK)
-    ids = linked_ids(joined.select(F.col("best.id").alias("hf_repo_id")))
-    cache = enrich.refreshed_cache(ids, t.metrics_cache, t.hub_repos)
-    with_cache = joined.select(
-        "line_no", "closed", "has_record", "n_candidates", "n_eligible", F.col("best.id").alias("hf_repo_id")
-    ).join(cache.select("hf_repo_id", "hf_status", "hf_downloads"), "hf_repo_id", "left")
+    cache = enrich.refreshed_cache(linked_ids(joined), t.metrics_cache, t.hub_repos)
+    linked = joined.where("hf_repo_id IS NOT NULL").join(cache.select("hf_repo_id", "hf_status", "hf_downloads"), "hf_repo_id", "left")
+    with_cache = linked.unionByName(joined.where("hf_repo_id IS NULL"), allowMissingColumns=True)
     reason = (
         F.when(F.col("closed"), "closed_provider")
         .when(~F.col("has_record"), "no_search_record")
@@ -500,4 +499,4 @@ def unlinked_reasons(spark: SparkSession, root: str) -> DataFrame:
         .when(F.col("hf_downloads").isNull(), "no_downloads")
         .otherwise("integrated")
     )
-    return with_cache.select("line_no", reason.alias("reason"), "hf_repo_id")
+    return with_cache.select("line_no", "provider", reason.alias("reason"), "hf_repo_id")

@@ -33,8 +33,8 @@ def _num(x: str, type_name: str) -> str:
         return f"(CASE WHEN regexp_full_match({t}, '{_DEC}') THEN {d} END)"
     return (
         f"(CASE WHEN regexp_full_match({t}, '{_INT}') THEN TRY_CAST({t} AS BIGINT) "
-        f"WHEN regexp_full_match({t}, '{_DEC}') AND {d} = floor({d}) AND abs({d}) < 9.2e18 "
-        f"THEN CAST({d} AS BIGINT) END)"
+        f"WHEN regexp_full_match({t}, '{_DEC}') AND {d} = floor({d}) AND TRY_CAST({t} AS DECIMAL(38,18)) % 1 = 0 "
+        f"THEN TRY_CAST(TRY_CAST({t} AS DECIMAL(38,18)) AS BIGINT) END)"
     )
 
 

@@ -8,18 +8,18 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalink import schemas
-from catalink.functions.text import matching_form
+from catalink.functions.text import matching_form, utrim
 from catalink.operators import catalog as cat
-from catalink.operators import clean, enrich, link, quality, rollup, search, stats
+from catalink.operators import clean, enrich, link, lookups, quality, rollup, search, stats
 from catalink.operators.classify import OpenSourceModel, holdout_accuracy
 from catalink.operators.lineage import derivative_counts as _derivative_counts
 from catalink.operators.lineage import derivative_lineage as _derivative_lineage
 from catalink.plans.integration import integrate
-from catalink.presets import ZSCORE_COLUMNS
+from catalink.presets import DEFAULT_LIMIT, ZSCORE_COLUMNS
 from catalink.session import work_dir
 from catalink.sources.files import csv_scan, csv_sink, keyed_json_scan, keyed_json_sink
 from catalink.sources.store import VersionedTables
@@ -42,12 +42,13 @@ def keyed_json_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_layout(llm_row: DataFrame, llm_repo: DataFrame) -> dict[str, DataFrame]:
-    """Lay out the published tables for lookups: rows range-partitioned and sorted by provider and
-    context window (Parquet min/max statistics then prune scans), repositories by id."""
+    """Lay out the published tables for lookups, so that Parquet statistics prune their scans: rows
+    by provider and context window, a second copy of them by repository, and repositories by id. The
+    row id among the range keys lets a frequent value fill several partitions."""
+    by_provider, by_repo = ["provider", "context_window", "kaggle_row_id"], ["hf_repo_id", "kaggle_row_id"]
     return {
-        "llm_row": llm_row.repartitionByRange("provider", "context_window").sortWithinPartitions(
-            "provider", "context_window", "kaggle_row_id"
-        ),
+        "llm_row": llm_row.repartitionByRange(*by_provider).sortWithinPartitions(*by_provider),
+        "llm_row_by_repo": llm_row.repartitionByRange(*by_repo).sortWithinPartitions(*by_repo),
         "llm_repo": llm_repo.repartitionByRange("hf_repo_id").sortWithinPartitions("hf_repo_id"),
     }
 
@@ -66,10 +67,54 @@ def publish(spark: SparkSession, llm_row: DataFrame, llm_repo: DataFrame, path:
     return reduce(DataFrame.unionByName, counts)
 
 
-def publish_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Integrate, validate and publish the row and repository tables; their published row counts."""
-    it = integrate(Tables(spark, root), persist_links=True)
-    return publish(spark, it.llm_row, it.llm_repo, work_dir(spark, "published"))
+def publish_tables(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Integrate, validate and publish the row and repository tables; their published row counts.
+
+    ``path`` is the folder whose published tables are replaced; by default a new one.
+    """
+    return publish_integrated(Tables(spark, root), path or work_dir(spark, "published"))
+
+
+def publish_integrated(tables: Tables, path: str) -> DataFrame:
+    it = integrate(tables, persist_links=True)
+    counts = publish(tables.spark, it.llm_row, it.llm_repo, path)
+    it.release()
+    return counts
+
+
+class PublishedLookups:
+    """Lookups over the tables published last under a folder; nothing is integrated again."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        tables = VersionedTables(spark, path)
+        version = tables.current()
+        self.llm_row, self.by_repo, self.llm_repo = (tables.read(n, version) for n in ("llm_row", "llm_row_by_repo", "llm_repo"))
+
+    def list_models(self, **filters) -> DataFrame:
+        return lookups.list_models(self.llm_row, **filters)
+
+    def repo_lookup(self, repo_id: str) -> DataFrame:
+        return lookups.repo_lookup(self.llm_repo, repo_id)
+
+    def repo_detail(self, repo_ids: list[str] | None = None) -> DataFrame:
+        return lookups.repo_detail(self.llm_repo, self.by_repo, repo_ids)
+
+    def provider_summary(self) -> DataFrame:
+        return lookups.provider_summary(self.llm_row)
+
+    def top_repos(self, **filters) -> DataFrame:
+        return lookups.top_repos(self.llm_repo, **filters)
+
+    def list_models_by_provider(self, min_context_window: int, limit: int = DEFAULT_LIMIT) -> DataFrame:
+        """``list_models`` for every provider at once, with the repository's row count and downloads:
+        the rows stored under the provider's trimmed name, ranked by ``pos``."""
+        rows = self.llm_row.where((F.col("context_window") >= min_context_window) & (F.col("provider") == utrim("provider")) & (F.col("provider") != ""))
+        order = Window.partitionBy("provider").orderBy(F.desc("context_window"), "kaggle_row_id")
+        ranked = rows.withColumn("pos", F.row_number().over(order)).where(F.col("pos") <= limit)
+        repos = self.llm_repo.select("hf_repo_id", "n_kaggle_rows", "hf_downloads")
+        return ranked.drop("hf_downloads").join(repos, "hf_repo_id").select(
+            F.col("provider").alias("lookup_provider"), "pos", "kaggle_row_id", "model_name", "context_window", "hf_repo_id", "n_kaggle_rows", "hf_downloads"
+        )
 
 
 def integrate_end_to_end(spark: SparkSession, root: str) -> DataFrame:

@@ -38,7 +38,7 @@ def stream_link_observations(spark: SparkSession, root: str) -> DataFrame:
         spark, _table(root, "model_export"), t.repo_candidates, t.rules, f"{out}/table", f"{out}/checkpoint"
     )
     stream.run(query)
-    return spark.read.parquet(f"{out}/table")
+    return stream.read_link_map(spark, f"{out}/table")
 
 
 def stream_catalog_upsert(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,27 @@ RENAMES = {
     "price_million_tokens": "price_per_million_tokens",
 }
 
+# Headers of the raw CSV file -> names of the raw export's columns.
+DISPLAY_HEADERS = {
+    "Model": "model",
+    "Provider": "provider",
+    "Context Window": "context_window",
+    "Speed (tokens/sec)": "speed_tokens_sec",
+    "Latency (sec)": "latency_sec",
+    "Benchmark (MMLU)": "benchmark_mmlu",
+    "Benchmark (Chatbot Arena)": "benchmark_chatbot_arena",
+    "Open-Source": "open_source",
+    "Price / Million Tokens": "price_million_tokens",
+    "Training Dataset Size": "training_dataset_size",
+    "Compute Power": "compute_power",
+    "Energy Efficiency": "energy_efficiency",
+    "Quality Rating": "quality_rating",
+    "Speed Rating": "speed_rating",
+    "Price Rating": "price_rating",
+}
+# Cells that stand for a missing value in the raw CSV file.
+MISSING_CELLS = ["", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null"]
+
 # The 13 measures of the models table, in table order, with their declared types.
 # Integer measures keep whole values only; the others are doubles.
 MEASURES = [

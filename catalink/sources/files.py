@@ -6,8 +6,8 @@ an empty cell and an empty string as ``""``, which keeps the two apart on the wa
 byte-order mark is written by prefixing U+FEFF to the first header and is stripped on read.
 
 Keyed JSON: a document maps each key to its record (``{"<key>": {...}, ...}``). The sink groups
-rows into ``shards`` by a hash of the key and writes one document per shard, so no task holds more
-than its shard; the scan parses each document as a map and explodes it into rows.
+rows into shards of bounded size by a hash of the key and writes one document per file, since a file
+is read as one document; the scan parses each document as a map and explodes it into rows.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ _CSV_OPTIONS = {
 # (Spark would otherwise turn it into NULL like an unquoted empty cell) and then "" again
 _WRITE_OPTIONS = {"emptyValue": '""', "quoteAll": "false"}
 _EMPTY_SENTINEL = "\u0000"
+# Rows of a keyed JSON document.
+_SHARD_ROWS = 10_000
 
 
 def csv_sink(df: DataFrame, path: str, bom: bool = False) -> None:
@@ -47,13 +49,18 @@ def csv_sink(df: DataFrame, path: str, bom: bool = False) -> None:
     writer.csv(path)
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a headed CSV, with or without a BOM; with ``schema`` the columns are typed, else inferred."""
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None, infer: bool = True, multi_line: bool = True) -> DataFrame:
+    """Read a headed CSV, with or without a BOM.
+
+    With ``schema`` the columns are typed, else inferred, or text with ``infer=False``. Files whose
+    cells hold no line breaks can be read with ``multi_line=False``, which splits large ones.
+    """
     reader = spark.read.option("emptyValue", _EMPTY_SENTINEL)
     for k, v in _CSV_OPTIONS.items():
         reader = reader.option(k, v)
+    reader = reader.option("multiLine", str(multi_line).lower())
     if schema is None:
-        df = reader.option("inferSchema", "true").csv(path)
+        df = reader.option("inferSchema", str(infer).lower()).csv(path)
         first = df.columns[0] if df.columns else None
         df = df.withColumnRenamed(first, first.lstrip(BOM)) if first and first.startswith(BOM) else df
     else:
@@ -68,11 +75,11 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def keyed_json_sink(df: DataFrame, key: str, path: str, shards: int | None = None) -> None:
-    """Write ``{key: record}`` documents, one per shard file, keeping NULLs and non-ASCII text.
+    """Write ``{key: record}`` documents, one per file, keeping NULLs and non-ASCII text.
 
-    ``shards`` defaults to the session's shuffle partitions; size it so a shard fits one task.
+    By default there are as many documents as keep each at about 10,000 rows.
     """
-    shards = shards or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = shards or df.count() // _SHARD_ROWS + 1
     record = F.struct(*[F.col(c) for c in df.columns])
     docs = (
         df.select(F.pmod(F.xxhash64(key), F.lit(shards)).alias("_shard"), F.col(key).alias("_k"), record.alias("_v"))
@@ -80,7 +87,7 @@ def keyed_json_sink(df: DataFrame, key: str, path: str, shards: int | None = Non
         .agg(F.map_from_entries(F.collect_list(F.struct("_k", "_v"))).alias("_doc"))
         .select(F.to_json("_doc", {"ignoreNullFields": "false"}).alias("value"))
     )
-    docs.repartition(shards).write.mode("overwrite").text(path)
+    docs.write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
 
 
 def keyed_json_scan(spark: SparkSession, path: str, value_schema: T.StructType, key: str) -> DataFrame:

@@ -40,7 +40,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def commit_folder(spark: SparkSession, df: DataFrame, target: str, partition_by: list[str] | None = None) -> bool:
-    """Write ``df`` as Parquet to ``target`` atomically; False if ``target`` already exists."""
+    """Write ``df`` as Parquet to ``target`` atomically; False if ``target`` already exists.
+
+    A failed rename raises, so that callers never take a lost batch for a committed one.
+    """
     parent = target.rstrip("/").rsplit("/", 1)[0]
     staging = f"{parent}/_staging-{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists")
@@ -54,6 +57,8 @@ def commit_folder(spark: SparkSession, df: DataFrame, target: str, partition_by:
         return False
     if not fs.rename(hstaging, htarget):
         fs.delete(hstaging, True)
+        if not fs.exists(htarget):
+            raise OSError(f"could not rename {staging} to {target}")
         return False
     return True
 

@@ -19,13 +19,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The inputs of the integration job, read lazily from one folder."""
+    """The inputs of the integration job, read lazily from one folder; ``given`` tables replace
+    those of the same name."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, **given: DataFrame):
         self.spark = spark
         self.root = root
+        self.given = given
 
     def table(self, name: str) -> DataFrame:
+        if name in self.given:
+            return self.given[name]
         return read_table(self.spark, self.root, name)
 
     @property

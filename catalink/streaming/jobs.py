@@ -78,27 +78,30 @@ def start_late_lines(spark: SparkSession, source: str, sink: str, checkpoint: st
 # ---------------------------------------------------------------- daily counts
 
 
+def _utc_day(column: str) -> F.Column:
+    return F.date_from_unix_date(F.floor(F.unix_micros(column) / F.lit(DAY_MICROS)).cast("int"))
+
+
 def daily_counts(export: DataFrame) -> DataFrame:
-    """Per UTC day of measurement and normalised provider: lines that arrived in time.
+    """Per UTC day of measurement and normalised provider: lines that arrived in time, in parts.
 
-    The event-time watermark of seven days bounds the state: a day's count is final once the
-    watermark passes it, and any line for it arriving later would be late anyway.
+    The watermark of seven days, which bounds the state, follows the earlier of measurement and
+    arrival: a line dated in the future must not make later lines look late. A day's lines can so
+    fall into several windows, of which each has a row (window_day, day, provider, n_lines).
     """
     on_time = export.where(F.col("measured_at").isNotNull() & (lag_micros() <= F.lit(LATE_AFTER_MICROS)))
     return (
-        on_time.withWatermark("measured_at", LATE_AFTER)
-        .groupBy(F.window("measured_at", "1 day").alias("w"), matching_form("provider").alias("provider"))
+        on_time.withColumn("known_at", F.least("measured_at", "ingested_at"))
+        .withWatermark("known_at", LATE_AFTER)
+        .groupBy(F.window("known_at", "1 day").alias("w"), _utc_day("measured_at").alias("day"), matching_form("provider").alias("provider"))
         .agg(F.count(F.lit(1)).alias("n_lines"))
-        .select(
-            F.date_from_unix_date(F.floor(F.unix_micros("w.start") / F.lit(DAY_MICROS)).cast("int")).alias("day"),
-            "provider",
-            "n_lines",
-        )
+        .select(_utc_day("w.start").alias("window_day"), "day", "provider", "n_lines")
     )
 
 
 DAILY_COUNTS = T.StructType(
     [
+        T.StructField("window_day", T.DateType()),
         T.StructField("day", T.DateType()),
         T.StructField("provider", T.StringType()),
         T.StructField("n_lines", T.LongType()),
@@ -109,7 +112,7 @@ DAILY_COUNTS = T.StructType(
 
 def start_daily_counts(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_trigger: int | None = None) -> StreamingQuery:
     """Maintain daily counts at ``sink``: each micro-batch's updated counts are committed as one
-    batch folder named by its id; the current count of a day is the one of the latest batch."""
+    batch folder named by its id; the current count of a window is the one of the latest batch."""
     store = BatchStore(spark, sink, DAILY_COUNTS)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
@@ -127,17 +130,17 @@ def start_daily_counts(spark: SparkSession, source: str, sink: str, checkpoint:
 
 
 def read_daily_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """The current daily counts: per (day, provider), the value of the latest committed batch."""
+    """The current daily counts: each window's value in the latest committed batch, summed by day."""
     updates = BatchStore(spark, sink, DAILY_COUNTS).read()
-    latest = updates.groupBy("day", "provider").agg(F.max_by("n_lines", "batch_id").alias("n_lines"))
-    return latest.select("day", "provider", F.col("n_lines").cast("long"))
+    latest = updates.groupBy("window_day", "day", "provider").agg(F.max_by("n_lines", "batch_id").alias("n_lines"))
+    return latest.groupBy("day", "provider").agg(F.sum("n_lines").cast("long").alias("n_lines"))
 
 
 # ---------------------------------------------------------------- link map
 
 
 def link_arriving(export: DataFrame, candidates: DataFrame, rules: ProviderRules) -> DataFrame:
-    """Link arriving lines against the recorded candidates (a stream-static join on ``line_no``)."""
+    """Link arriving lines against the recorded candidates, joined on ``line_no``."""
     lines = annotate_lines(export.select("line_no", "model", "provider"), rules)
     recorded = candidates.select("line_no", "candidates").hint("merge")
     linked = link_columns(lines.join(recorded, "line_no", "left"), rules)
@@ -158,19 +161,33 @@ def start_link_map(
     checkpoint: str,
     files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append the link of every arriving line to the link-map table at ``sink``."""
+    """Append the link of every arriving line to the link-map table at ``sink``.
+
+    Each micro-batch reads only the candidates between its smallest and largest line number and is
+    committed under its batch id, so a batch replayed after a restart is skipped.
+    """
+    store = BatchStore(spark, sink, schemas.LINK_MAP)
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.agg(F.min("line_no").alias("first"), F.max("line_no").alias("last")).first()
+        if lines["first"] is not None:
+            near = candidates.where(F.col("line_no").between(lines["first"], lines["last"]))
+            store.commit(link_arriving(batch, near, rules), f"{batch_id:012d}")
+
     stream = read_stream(spark, source, schemas.MODEL_EXPORT, files_per_trigger)
     return (
-        link_arriving(stream, candidates, rules)
-        .writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        stream.select("line_no", "model", "provider")
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(commit)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def read_link_map(spark: SparkSession, sink: str) -> DataFrame:
+    return BatchStore(spark, sink, schemas.LINK_MAP).read()
+
+
 # ---------------------------------------------------------------- catalog upserts
 
 

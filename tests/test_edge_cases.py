@@ -223,8 +223,9 @@ def test_lookups_unknown_id_and_childless_repo(spark):
         "speed_tokens_per_sec bigint, benchmark_mmlu bigint, benchmark_chatbot_arena bigint, hf_repo_id string",
     )
     assert lookups.repo_lookup(repos, " nope ").count() == 0
-    detail = {r.hf_repo_id: r.kaggle_rows for r in lookups.repo_detail(repos, rows, ["r1", "r2"]).collect()}
-    assert detail["r2"] == [] and detail["r1"][0].kaggle_row_id == 1
+    detail = {r.hf_repo_id: (r.pos, r.row_kaggle_row_id) for r in lookups.repo_detail(repos, rows).collect()}
+    assert detail == {"r1": (1, 1), "r2": (None, None)}
+    assert lookups.repo_detail(repos, rows, [" r2 "]).count() == 1
     assert [r.hf_repo_id for r in lookups.top_repos(repos).collect()] == ["r1", "r2"]
 
 
@@ -251,3 +252,12 @@ def test_quarantine_reasons(spark):
     df = spark.createDataFrame([row], schemas.MODEL_EXPORT)
     got = quality.quarantine_bad_measures(df).first()
     assert got.bad_columns == ["speed_tokens_per_sec", "benchmark_mmlu"] and got.missing_name
+
+
+def test_whole_numbers_at_the_edges(spark):
+    from catalink.functions.numeric import parse_long
+
+    cells = {"9.21e18": 9210000000000000000, "9007199254740993.0": 9007199254740993, "1e-30": None, "2.5": None, "9.3e18": None, "3.0": 3, "-1e2": -100}
+    df = spark.createDataFrame([(c,) for c in cells], "c string")
+    for parsed in (parse_long("c"), parse_long(F.col("c"))):
+        assert {r.c: r.n for r in df.select("c", parsed.alias("n")).collect()} == cells

@@ -71,7 +71,8 @@ def test_cache_refresh_is_idempotent_and_resumable(spark, data_dir, scratch):
 
     stopped = enrich.MetricsCache(spark, f"{scratch}/stopped")
     stopped.seed(seed)
-    stopped.refresh(ids, hub, n_batches=5, max_batches=2, cached_at=at)
+    new = enrich.new_cache_entries(ids, stopped.read(), hub, at)
+    stopped.store.commit(new.where(F.crc32(F.col("hf_repo_id").cast("binary")) % 3 == 0), "first-part")
     partial = stopped.read().count()
     resumed = rows_of(stopped.refresh(ids, hub, n_batches=5, cached_at=at))
     assert seed.count() <= partial < len(once) and resumed == once
@@ -94,12 +95,12 @@ def test_catalog_table_merge_and_replay(spark, data_dir, scratch):
 
 
 def test_publish_validates_before_writing(spark, scratch):
-    rows = spark.createDataFrame([(1.0, "a", 5), (1.0, "b", 6)], "kaggle_row_id double, provider string, context_window bigint")
+    rows = spark.createDataFrame([(1.0, "a", 5, "r"), (1.0, "b", 6, "r")], "kaggle_row_id double, provider string, context_window bigint, hf_repo_id string")
     repos = spark.createDataFrame([("r",)], "hf_repo_id string")
     with pytest.raises(ValueError):
         publish(spark, rows, repos, f"{scratch}/pub")
     assert VersionedTables(spark, f"{scratch}/pub").current() is None
-    good = spark.createDataFrame([(1.0, "a", 5), (2.0, "b", 6)], "kaggle_row_id double, provider string, context_window bigint")
+    good = spark.createDataFrame([(1.0, "a", 5, "r"), (2.0, "b", 6, "r")], "kaggle_row_id double, provider string, context_window bigint, hf_repo_id string")
     counts = {r.table_name: r.n_rows for r in publish(spark, good, repos, f"{scratch}/pub").collect()}
     assert counts == {"llm_row": 2, "llm_repo": 1}
     published = VersionedTables(spark, f"{scratch}/pub")
@@ -135,7 +136,7 @@ def test_stream_link_map_survives_restart(spark, data_dir, scratch):
     for i, part in enumerate(parts):
         _copy_into(spark, part, source)
         stream.run(stream.start_link_map(spark, source, t.repo_candidates, t.rules, sink, ck, files_per_trigger=1))
-    got = spark.read.parquet(sink)
+    got = stream.read_link_map(spark, sink)
     assert got.count() == export.count()
     assert rows_of(got) == rows_of(link_observations(t.model_export, t.repo_candidates, t.rules))
 
@@ -231,3 +232,83 @@ def test_catalog_compaction_keeps_the_result_and_bounds_reads(spark, data_dir, s
     table.merge(parts[1], "b")  # a replay after compaction changes nothing either
     assert rows_of(table.read().select(*cols)) == rows_of(catalog_latest(hub).select(*cols))
     assert sorted(table._batches_by_generation()[1]) == ["g000001-b", "g000001-c", "g000001-compacted"]
+
+
+def test_keyed_json_with_many_writing_tasks(spark, scratch):
+    rows = [(f"org/m{i}", "ok", i, i, None) for i in range(5000)]
+    df = spark.createDataFrame(rows, schemas.CACHE_ENTRY)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        keyed_json_sink(df, "hf_repo_id", f"{scratch}/many", shards=40)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert rows_of(keyed_json_scan(spark, f"{scratch}/many", schemas.CACHE_ENTRY, "hf_repo_id")) == rows_of(df)
+
+
+def test_future_dated_line_does_not_hide_later_ones(spark, scratch):
+    """Made-up lines: the second file holds a line dated a year ahead."""
+    day = dt.datetime(2025, 3, 1, 12, tzinfo=UTC)
+    empty = (None,) * 13
+    for n in range(4):
+        arrived = day + dt.timedelta(days=n)
+        measured = arrived + dt.timedelta(days=365) if n == 1 else arrived
+        spark.createDataFrame([(n, "m", "p", *empty, measured, arrived)], schemas.MODEL_EXPORT).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream.run(stream.start_daily_counts(spark, f"{scratch}/in", f"{scratch}/daily", f"{scratch}/ck", files_per_trigger=1))
+    assert sum(r.n_lines for r in stream.read_daily_counts(spark, f"{scratch}/daily").collect()) == 4
+
+
+def test_failed_rename_raises(spark, scratch, monkeypatch):
+    from catalink.sources import store
+
+    class Failing:
+        def __init__(self, fs):
+            self.fs = fs
+
+        def rename(self, a, b):
+            return False
+
+        def __getattr__(self, name):
+            return getattr(self.fs, name)
+
+    plain = store._fs
+    monkeypatch.setattr(store, "_fs", lambda spark, path: (Failing(plain(spark, path)[0]), plain(spark, path)[1]))
+    with pytest.raises(OSError):
+        store.commit_folder(spark, spark.range(3), f"{scratch}/t/one")
+
+
+def test_second_publication_replaces_the_first(spark, data_dir, scratch):
+    from catalink.plans.persist import PublishedLookups, publish_integrated
+    from catalink.sources.tables import Tables
+
+    root = f"{data_dir}/sf0.001"
+    export = Tables(spark, root).model_export
+    publish_integrated(Tables(spark, root, model_export=export.where("line_no < 500")), f"{scratch}/pub")
+    few = PublishedLookups(spark, f"{scratch}/pub").llm_row.count()
+    publish_integrated(Tables(spark, root), f"{scratch}/pub")
+    now = PublishedLookups(spark, f"{scratch}/pub")
+    assert now.llm_row.count() > few
+    listed = now.list_models(provider="Meta AI", min_context_window=1000, max_context_window=200_000).collect()
+    assert listed and all(r.provider == "Meta AI" and 1000 <= r.context_window <= 200_000 for r in listed)
+    top = now.top_repos(limit=1).first()
+    assert now.repo_lookup(top.hf_repo_id).first() == top
+    assert now.repo_detail([top.hf_repo_id]).count() == now.repo_detail().where(F.col("hf_repo_id") == top.hf_repo_id).count() == top.n_kaggle_rows
+    assert sum(r.n_rows for r in now.provider_summary().collect()) == now.llm_row.count()
+
+
+def test_raw_file_gives_the_same_models_table(spark, data_dir, scratch):
+    from catalink.plans.stored import import_raw_export
+    from catalink.presets import DISPLAY_HEADERS
+
+    export = read_table(spark, f"{data_dir}/sf0.001", "model_export").where("instr(concat_ws('', model, provider), '\\n') = 0").orderBy("line_no")
+    named = export.select(*[F.col(name).alias(f" {h} ") for h, name in DISPLAY_HEADERS.items()]).coalesce(1)
+    csv_sink(named, f"{scratch}/raw.csv", bom=True)
+    whole = rows_of(import_raw_export(spark, f"{scratch}/raw.csv"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        parts = rows_of(import_raw_export(spark, f"{scratch}/raw.csv", multi_line=False))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert whole == parts and sorted(r[0] for r in whole) == list(range(export.count()))
+    with pytest.raises(ValueError, match="Price Rating"):
+        csv_sink(named.drop(" Price Rating "), f"{scratch}/short.csv")
+        import_raw_export(spark, f"{scratch}/short.csv")
