@@ -25,8 +25,10 @@ from catalink.llm.words import BASE, WordHasher, blocks, mix
 from catalink.session import work_dir
 
 BEGIN, END = np.uint64(1), np.uint64(2)
-#: Tokens that are counted or scored at once, and about how many training tokens a shard is made of.
+#: Tokens that are counted at once, and about how many training tokens a shard is made of.
 CHUNK = 1 << 21
+#: Tokens that are scored at once.
+SCORED = 1 << 18
 #: Shards among which the followers of one word are dealt, so that frequent words do not fill one.
 SPREAD = 16
 
@@ -36,7 +38,7 @@ def _tokens(text: bytes, hasher: WordHasher) -> np.ndarray:
     return np.concatenate([*(hasher(b)[0] for b in blocks(text)), [END]]).astype(np.uint64)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[tuple[list[tuple[int, int]], list[pa.RecordBatch], np.ndarray, np.ndarray]]:
+def _chunks(batches: Iterator[pa.RecordBatch], text: int, most: int) -> Iterator[tuple[list[tuple[int, int]], list[pa.RecordBatch], np.ndarray, np.ndarray]]:
     """Tokens of many texts together: (their places, the batches, tokens, text lengths in tokens)."""
     hasher, held, places, tokens, size = WordHasher(), [], [], [], 0
     for b in batches:
@@ -46,7 +48,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[tuple[list
             places.append((len(held) - 1, k))
             tokens.append(found)
             size += len(found)
-            if size >= CHUNK:
+            if size >= most:
                 yield places, held, np.concatenate(tokens), np.array([*map(len, tokens)])
                 held, places, tokens, size = [b], [], [], 0
     if places:
@@ -124,7 +126,10 @@ def _of_counts(x: np.ndarray) -> list[int]:
 
 
 class Model(NamedTuple):
-    """Files of the tables by shard, totals and discounts."""
+    """Files of the tables by shard, totals and discounts.
+
+    ``joined`` counts different pairs, ``joined_words`` the words that follow one, two and more others.
+    """
 
     pairs: dict[int, list[str]]
     words: dict[int, list[str]]
@@ -133,6 +138,7 @@ class Model(NamedTuple):
     joined: int
     discounts: tuple[float, ...]
     word_discounts: tuple[float, ...]
+    joined_words: tuple[int, int, int]
     shards: int
 
 
@@ -157,7 +163,7 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
     shards = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (6 * CHUNK) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, word, lengths in _chunks(batches, 0):
+        for _, _, word, lengths in _chunks(batches, 0, CHUNK):
             before = _before(word, lengths)
             shard = _shard(before, word, shards)
             order = np.lexsort((word, before, shard))
@@ -224,7 +230,8 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
     pairs, words = [r for r in found if r.part < 0], [r for r in found if r.part >= 0]
     total = np.sum([r.counts for r in words], axis=0) if words else np.zeros(7, int)
     return Model({r.shard: r.files for r in pairs}, {r.shard: r.files for r in words}, int(total[0]), int(total[1]), int(total[2]),
-                 _discounts(np.sum([r.counts for r in pairs], axis=0) if pairs else np.zeros(4)), _discounts(total[3:]), shards)
+                 _discounts(np.sum([r.counts for r in pairs], axis=0) if pairs else np.zeros(4)), _discounts(total[3:]),
+                 (int(total[3]), int(total[4]), int(total[1] - total[3] - total[4])), shards)
 
 
 class Reader:
@@ -275,7 +282,8 @@ class Reader:
         unseen = 1 / (m.distinct + 1)
         if not m.tokens:
             return np.full(len(word), math.log10(unseen)), seen
-        left = self._word_mass()
+        one, two, rest = m.joined_words
+        left = (e[1] * one + e[2] * two + e[3] * rest) / m.joined
         alone = (joined - e[np.minimum(joined, 3)]) / m.joined + left * unseen
         after = np.maximum(context[:, 0], 1)
         times = self.times(before, word)
@@ -283,14 +291,6 @@ class Reader:
         p = np.where(context[:, 0] > 0, (times - d[np.minimum(times, 3)]) / after + kept * alone, alone)
         return np.log10(p), seen
 
-    def _word_mass(self) -> float:
-        """The share that discounting takes from known words, left for all words alike."""
-        if not hasattr(self, "_mass"):
-            e = self.model.word_discounts
-            taken = sum(float(np.take(e, np.minimum(v[:, 5], 3)).sum()) for _, v in self.words.values())
-            self._mass = taken / self.model.joined
-        return self._mass
-
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Learn from the rows where ``training`` is true, then score every text.
@@ -306,7 +306,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, m = Reader(sent.value), sent.value
-        for places, held, word, lengths in _chunks(batches, 1):
+        for places, held, word, lengths in _chunks(batches, 1, SCORED):
             log, seen = reader.log_probability(word, _before(word, lengths))
             base = np.log10((seen + 1) / (m.tokens + m.distinct + 1))
             start = np.cumsum(lengths) - lengths
