@@ -79,6 +79,12 @@ def _quoted(columns: list[str]) -> list[str]:
     return [f"`{c}`" for c in columns]
 
 
+def _settled(column: str, name: str) -> str:
+    """SQL that returns a computed column as a generator does. Filters on it then stay above, where
+    the optimizer would otherwise repeat the whole computation inside them."""
+    return f"explode(array({column})) AS {name}"
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: the id and ``found``, an array of (kind, start, end, score).
 
@@ -110,7 +116,7 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
         part = f"concat(_g_{k.name}[i], CASE WHEN i >= size(_m_{k.name}) THEN '' WHEN exists(array(_m_{k.name}[i]), x -> {k.check}) THEN '[{k.name}]' ELSE _m_{k.name}[i] END)"
         joined = f"CASE WHEN size(_s_{k.name}) > 0 THEN array_join(transform(sequence(0, size(_g_{k.name}) - 1), i -> {part}), '') ELSE _t END AS _t"
         rows = rows.selectExpr(*rest, joined)
-    return rows.withColumnRenamed("_t", text_col).select(*docs.columns)
+    return rows.selectExpr(*rest, _settled("_t", f"`{text_col}`")).select(*docs.columns)
 
 
 def personal_data_digest(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
