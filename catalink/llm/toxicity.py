@@ -120,8 +120,9 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     toxic, clean = (by_label[k].texts if k in by_label else 0 for k in (1, 0))
     if not toxic or not clean:
         return Model({}, drift, 1.0, 1.0, toxic / max(1, toxic + clean))
-    prefixes = F.array(F.concat(F.substring("word", 1, _LONGEST), F.lit(WHOLE)), *[F.when(F.length("word") >= n, F.substring("word", 1, n)) for n in PREFIXES])
-    units = texts.select("label", "signature", "n_words", F.explode("words").alias("word")).select("label", "signature", "n_words", F.explode(F.array_compact(prefixes)).alias("unit")).distinct()
+    of_word = lambda w: F.array(F.concat(F.substring(w, 1, _LONGEST), F.lit(WHOLE)), *[F.when(F.length(w) >= n, F.substring(w, 1, n)) for n in PREFIXES])
+    of_text = F.array_compact(F.array_distinct(F.flatten(F.transform("words", of_word))))
+    units = texts.select("label", "signature", "n_words", F.explode(of_text).alias("unit"))
     counts = units.groupBy("unit").agg(F.count_if(F.col("label") == 1).alias("t"), F.count_if(F.col("label") == 0).alias("c")).where("t > 1")
     kept = counts.withColumn("odds", _odds(F.col("t"), F.col("c"), toxic, clean, F.log))
     kept = kept.withColumn("z", F.col("odds") / F.sqrt(1 / (F.col("t") + PRIOR) + 1 / (F.col("c") + PRIOR)))
