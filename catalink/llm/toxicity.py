@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from catalink.llm.words import mix
 
@@ -87,18 +88,12 @@ def _sampled(labels: DataFrame, docs: DataFrame, id_col: str, text_col: str, lab
 
 def _signature(words: list[str]) -> int:
     """The smallest hash of all runs of three words; near copies mostly share it."""
-    h = np.fromiter((hash_word(w) for w in words), np.uint64, len(words))
+    h = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
     if len(h) > 2:
         h = h[:-2] * np.uint64(3) + h[1:-1] * np.uint64(5) + h[2:] * np.uint64(7)
     return int(mix(h).min().view(np.int64)) if len(h) else 0
 
 
-def hash_word(word: str) -> int:
-    from xxhash import xxh64_intdigest
-
-    return xxh64_intdigest(word)
-
-
 def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
           max_texts: int = 40_000, max_units: int = 20_000, significance: float = 2.0, drift: float = 0.1) -> Model:
     """Learn unit scores from at most ``max_texts`` labelled texts.
