@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,35 +20,58 @@ from pyspark.sql import functions as F
 
 from catalink.session import ensure_checkpoint_dir
 
-#: Words whose ids each worker remembers.
-CACHED_WORDS = 1_000_000
+#: Words whose ids each worker remembers, from one task to the next.
+CACHED_WORDS = 1_500_000
+#: Marks at the end of a word that are encoded on their own.
+MARKS = b".,;:!?"
 #: Rows that are ranked together.
 RANKED_ROWS = 50_000
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str):
+    """The tokenizer and the ids of the words that it has met in this worker."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(tokenizer), {}
+
+
+def _ids(words: list[bytes], encoder, known: dict[bytes, bytes]) -> bytes:
+    """The ids of all words, four bytes each. Words met first, the frequent ones, are remembered.
+
+    A new word is looked up without the marks behind it and in lower case before it is encoded.
+    """
+    split = {}
+    for w in {w for w in words if w not in known}:
+        stem = w.rstrip(MARKS)
+        split[w] = (stem.lower(), w[len(stem) :]) if stem[-1:].isalnum() else (w, b"")
+    new = [*{part for parts in split.values() for part in parts if part and part not in known}]
+    found = encoder.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
+    fresh = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, found, strict=True)} | {b"": b""}
+    ids_of = lambda part: fresh[part] if part in fresh else known[part]
+    fresh |= {w: ids_of(stem) + ids_of(marks) for w, (stem, marks) in split.items()}
+    if len(known) < CACHED_WORDS:
+        known.update(fresh)
+        return b"".join([known[w] for w in words])
+    return b"".join([known[w] if w in known else fresh[w] for w in words])
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int, id_col: str = "doc_id", text_col: str = "text", keep_ids: bool = False) -> DataFrame:
     """Tokenize whole texts and cut them into pieces of ``size`` ids, the last one shorter.
 
-    ``tokenizer`` is the content of a tokenizer file whose pre-tokenizer never joins text across
-    white space; so every word is encoded once and its ids are reused.
+    ``tokenizer`` is the content of a tokenizer file that reads text in lower case and never joins
+    text across white space, nor letters or digits with marks; so the ids of words are reused.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        encoder, known, end = Tokenizer.from_str(tokenizer), {}, np.uint32(end_id).tobytes()
+        encoder, known = _encoder(tokenizer)
+        end = np.uint32(end_id).tobytes()
         for b in batches:
             row, start, length, crc, total, kept = [], [], [], [], [], []
             for k, value in enumerate(b.column(1)):
-                words = (value.as_py() or b"").split()
-                new = [*{w for w in words if w not in known}]
-                if len(known) + len(new) > CACHED_WORDS:
-                    known, new = {}, [*set(words)]
-                found = encoder.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-                known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
-                ids = b"".join([known[w] for w in words]) + end
+                ids = _ids((value.as_py() or b"").split(), encoder, known) + end
                 for at in range(0, len(ids), 4 * size):
                     piece = ids[at : at + 4 * size]
                     row.append(k)
