@@ -17,20 +17,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalink.session import ensure_checkpoint_dir
+
 
 def parent_links(catalog: DataFrame, key: str = "id", parent: str = "base_model") -> DataFrame:
-    """``id, parent``: the parent when ``base_model`` names an id of the catalog, else NULL."""
-    ids = catalog.select(F.col(key).alias("_pid")).distinct()
-    links = catalog.select(F.col(key).alias("id"), F.col(parent).alias("_base"))
-    return links.join(ids, links["_base"] == ids["_pid"], "left").select("id", F.col("_pid").alias("parent"))
+    """``id, parent``: the parent when ``base_model`` names an id of the catalog, else NULL.
+
+    Most repositories name no base model; they stay out of the join, where they would all share
+    one key. The links are checkpointed, as every later step reads them.
+    """
+    ensure_checkpoint_dir(catalog.sparkSession)
+    links = catalog.select(F.col(key).alias("id"), F.col(parent).alias("base")).checkpoint()
+    ids = links.select(F.col("id").alias("base"), F.col("id").alias("parent")).distinct()
+    named = links.where("base IS NOT NULL").join(ids, "base", "left").select("id", "parent")
+    return named.unionByName(links.where("base IS NULL").select("id", F.col("base").alias("parent"))).checkpoint()
 
 
 def _terminal_of(state: DataFrame, parents: DataFrame) -> DataFrame:
     """Mark whether each row's jump target has no parent."""
-    roots = parents.where(F.col("parent").isNull()).select(F.col("id").alias("_t"), F.lit(True).alias("_is_t"))
-    return state.join(roots, state["jump"] == roots["_t"], "left").withColumn(
-        "done", F.coalesce("_is_t", F.lit(False))
-    ).drop("_t", "_is_t")
+    roots = parents.where(F.col("parent").isNull()).select(F.col("id").alias("jump"), F.lit(True).alias("_is_t"))
+    return state.join(roots, "jump", "left").withColumn("done", F.coalesce("_is_t", F.lit(False))).drop("_is_t")
 
 
 def _double(state: DataFrame, carry: dict) -> DataFrame:
@@ -120,10 +126,12 @@ def descendant_counts(forest: DataFrame) -> DataFrame:
     while state.where(F.col("up").isNotNull()).count() > 0:
         gained = state.where(F.col("up").isNotNull()).groupBy(F.col("up").alias("id")).agg(F.sum("n").alias("_g"))
         ups = state.select(F.col("id").alias("_u"), F.col("up").alias("_up2"))
+        climbed = state.where(F.col("up").isNotNull()).join(ups, F.col("up") == F.col("_u"), "left")
         state = (
-            state.join(gained, "id", "left")
-            .join(ups, F.col("up") == F.col("_u"), "left")
-            .select("id", F.col("_up2").alias("up"), (F.col("n") + F.coalesce("_g", F.lit(0))).cast("long").alias("n"))
+            climbed.select("id", F.col("_up2").alias("up"), "n")
+            .unionByName(state.where(F.col("up").isNull()))
+            .join(gained, "id", "left")
+            .select("id", "up", (F.col("n") + F.coalesce("_g", F.lit(0))).cast("long").alias("n"))
             .checkpoint()
         )
     return state.select("id", F.col("n").alias("n_desc"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from catalink.functions.numeric import positive_log10
 from catalink.functions.text import utrim
 from catalink.presets import HIST_BINS, HIST_GROUPS, ZSCORE_COLUMNS
+from catalink.session import ensure_checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -94,9 +95,12 @@ def grouped_histogram(df: DataFrame, value: str, group: str, bins: int = HIST_BI
 
     Bins are ``[lo + b*w, lo + (b+1)*w)``, the last also holding ``hi``; a constant group is
     widened by 0.5 on each side. The bin computed by division is corrected against those edges,
-    so every value falls in the bin whose reported edges contain it.
+    so every value falls in the bin whose reported edges contain it. Equal values are counted
+    first and that table is checkpointed: ranges and bins both follow from it, so ``df`` is read once.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     vals = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
+    vals = vals.groupBy("g", "x").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     ranges = vals.groupBy("g").agg(F.min("x").alias("lo0"), F.max("x").alias("hi0")).select(
         "g",
         F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
@@ -114,9 +118,7 @@ def grouped_histogram(df: DataFrame, value: str, group: str, bins: int = HIST_BI
         .when((F.col("x") >= edge(b0 + 1)) & (b0 < bins - 1), b0 + 1)
         .otherwise(b0)
     )
-    counts = vals.join(ranges, "g").select("g", fixed.alias("bin")).groupBy("g", "bin").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    counts = vals.join(ranges, "g").select("g", fixed.alias("bin"), "n").groupBy("g", "bin").agg(F.sum("n").alias("n"))
     grid = ranges.select("g", "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     hist = grid.join(counts, ["g", "bin"], "left").select(
         F.col("g").alias(group),
