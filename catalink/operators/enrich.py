@@ -78,6 +78,26 @@ def refreshed_cache(linked_ids: DataFrame, cache: DataFrame, hub_repos: DataFram
     return cache.select(*CACHE_COLUMNS).unionByName(new.select(*CACHE_COLUMNS))
 
 
+def renewed_cache(cache: DataFrame, hub_repos: DataFrame) -> DataFrame:
+    """The cache with every entry that has a newer crawl brought up to date, whatever its status.
+
+    Unlike a refresh, this replaces entries: successes and earlier failures both take the values and
+    the time of the id's latest crawl with a status. Entries without a newer crawl stay unchanged, and
+    none is added or removed.
+    """
+    crawls = hub_repos.where(F.col("status_code").isNotNull()).withColumnRenamed("id", "hf_repo_id")
+    crawls = crawls.join(cache.select("hf_repo_id"), "hf_repo_id", "left_semi")
+    order = F.struct("crawled_at", "downloads", "likes", "downloadsAllTime", -F.col("status_code"))
+    row = F.struct("crawled_at", "status_code", "likes", "downloads", "downloadsAllTime")
+    newest = crawls.groupBy("hf_repo_id").agg(F.max_by(row, order).alias("new"))
+    newer, ok = F.col("new.crawled_at") > F.col("cached_at"), F.col("new.status_code") == 200
+    values = {"hf_status": status_of("new.status_code"), "cached_at": F.col("new.crawled_at")}
+    for name, source in (("hf_likes", "likes"), ("hf_downloads", "downloads"), ("hf_downloads_all_time", "downloadsAllTime")):
+        values[name] = F.when(ok, F.col(f"new.{source}"))
+    renewed = {name: F.when(newer, value).otherwise(F.col(name)) for name, value in values.items()}
+    return cache.join(newest, "hf_repo_id", "left").withColumns(renewed).select(*CACHE_COLUMNS)
+
+
 class MetricsCache:
     """The stored cache: a ``BatchStore`` of entries that only ever grows."""
 

@@ -11,7 +11,7 @@ import math
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalink.functions.numeric import positive_log10
@@ -155,6 +155,29 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     return moments.select(F.inline(F.array(*cells)))
 
 
+def rank_correlations(df: DataFrame, x: str, measures: list[str], group: str) -> DataFrame:
+    """Spearman's rank correlation of ``x`` with each measure per group: ``group, measure, n, rho``.
+
+    Only rows complete in both columns count; equal values share their mean rank. ``rho`` is rounded
+    to 9 decimals and NULL with fewer than two rows or a constant column. Equal pairs are counted
+    before the shuffle, so ranking handles the distinct pairs of a group and not its rows.
+    """
+    both = lambda m, value: F.when(F.col(x).isNotNull() & F.col(m).isNotNull(), F.col(value))
+    pairs = [F.struct(F.lit(m).alias("measure"), both(m, x).alias("x"), both(m, m).cast("double").alias("y")) for m in measures]
+    counts = df.select(group, F.inline(F.array(*pairs))).groupBy(group, "measure", "x", "y").agg(F.count("x").alias("n"))
+    within = Window.partitionBy(group, "measure")
+    # a value's mean rank, less the mean of all ranks
+    place = lambda c: (
+        F.sum("n").over(within.orderBy(c).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        - (F.sum("n").over(Window.partitionBy(group, "measure", c)) + F.sum("n").over(within)) / 2
+    )
+    placed = counts.select("*", place("x").alias("rx"), place("y").alias("ry"))
+    total = lambda a, b: F.sum(F.col("n") * F.col(a) * F.col(b))
+    sums = placed.groupBy(group, "measure").agg(F.sum("n").alias("n"), total("rx", "rx").alias("xx"), total("ry", "ry").alias("yy"), total("rx", "ry").alias("xy"))
+    rho = F.try_divide(F.col("xy"), F.sqrt("xx") * F.sqrt("yy"))
+    return sums.select(group, "measure", "n", F.when(rho.isNotNull(), F.round(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), rho)), 9)).alias("rho"))
+
+
 def ols(df: DataFrame, y: Column, terms: dict[str, Column]) -> DataFrame:
     """Ordinary least squares of ``y`` on an intercept and ``terms``: ``term, coef`` plus ``r2``.
 

@@ -11,9 +11,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalink.functions.numeric import parse_long
 from catalink.functions.text import utrim
 from catalink.operators import catalog as cat
 from catalink.operators import clean, enrich, link, lookups, quality, rollup, rules, search, stats
+from catalink.operators.timeline import popularity_at
 from catalink.plans.integration import Integrated, integrate, linked_ids
 from catalink.presets import HIST_GROUPS, ZSCORE_COLUMNS
 from catalink.session import work_dir
@@ -459,6 +461,24 @@ def popularity_regression(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def context_effect_by_provider(spark: SparkSession, root: str) -> DataFrame:
+    """Within each provider, how strongly a larger context window goes with latency, speed and
+    benchmark scores, as rank correlations over the integrated lines."""
+    rows = _integrated(spark, root).llm_row.withColumn("provider", utrim("provider"))
+    measures = ["latency_sec", "speed_tokens_per_sec", "benchmark_mmlu", "benchmark_chatbot_arena"]
+    return stats.rank_correlations(rows, "context_window", measures, "provider")
+
+
+def popularity_at_measurement(spark: SparkSession, root: str) -> DataFrame:
+    """Every linked line with its repository's popularity as known when the line was measured."""
+    t = Tables(spark, root)
+    lines = link.lines_with_candidates(t.model_export, t.repo_candidates, t.rules, ("measured_at", "context_window"))
+    linked = link.link_columns(lines, t.rules).where("best IS NOT NULL").select(
+        F.col("line_no").alias("kaggle_row_id"), F.col("best.id").alias("hf_repo_id"), "measured_at", parse_long("context_window").alias("context_window")
+    )
+    return popularity_at(linked, t.hub_repos)
+
+
 def link_rate_by_provider(spark: SparkSession, root: str) -> DataFrame:
     """Per trimmed provider: lines, linked lines, integrated lines and the link rate."""
     return (

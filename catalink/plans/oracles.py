@@ -480,6 +480,55 @@ SELECT count(*) AS n_rows, CAST(18 AS BIGINT) AS n_columns,
 FROM model_export
 """
 
+RENEW_METRICS_CACHE_SQL = """
+SELECT c.hf_repo_id,
+  CASE WHEN h.id IS NULL THEN c.hf_status WHEN h.status_code = 200 THEN 'ok' ELSE 'http_' || h.status_code END AS hf_status,
+  CASE WHEN h.id IS NULL THEN c.hf_likes WHEN h.status_code = 200 THEN h.likes END AS hf_likes,
+  CASE WHEN h.id IS NULL THEN c.hf_downloads WHEN h.status_code = 200 THEN h.downloads END AS hf_downloads,
+  CASE WHEN h.id IS NULL THEN c.hf_downloads_all_time WHEN h.status_code = 200 THEN h.downloadsAllTime END AS hf_downloads_all_time,
+  coalesce(h.crawled_at, c.cached_at) AS cached_at
+FROM metrics_cache c LEFT JOIN (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY crawled_at DESC, downloads DESC NULLS LAST, likes DESC NULLS LAST,
+         downloadsAllTime DESC NULLS LAST, status_code) AS rn
+  FROM hub_repos WHERE status_code IS NOT NULL) h ON h.id = c.hf_repo_id AND h.rn = 1 AND h.crawled_at > c.cached_at
+"""
+
+POPULARITY_AT_MEASUREMENT_SQL = f"""
+WITH {_LINES}, {_CANDS}, {_ELIGIBLE}, {_BEST}, {_LINK_MAP}, known AS (
+  SELECT m.kaggle_row_id, h.crawled_at, h.likes, h.downloads,
+    row_number() OVER (PARTITION BY m.kaggle_row_id ORDER BY h.crawled_at DESC, h.downloads DESC NULLS LAST, h.likes DESC NULLS LAST) AS rn
+  FROM link_map m JOIN model_export e ON e.line_no = m.kaggle_row_id
+  JOIN hub_repos h ON h.id = m.hf_repo_id AND h.status_code = 200 AND h.crawled_at <= e.measured_at
+)
+SELECT m.kaggle_row_id, m.hf_repo_id, e.measured_at, {_num('e.context_window', 'bigint')} AS context_window,
+       k.crawled_at, k.likes AS hf_likes, k.downloads AS hf_downloads
+FROM link_map m JOIN model_export e ON e.line_no = m.kaggle_row_id
+LEFT JOIN known k ON k.kaggle_row_id = m.kaggle_row_id AND k.rn = 1
+WHERE m.hf_repo_id IS NOT NULL
+"""
+
+CONTEXT_EFFECT_BY_PROVIDER_SQL = f"""
+WITH pairs AS (
+  SELECT {_trim('r.provider')} AS provider, m.measure, r.context_window AS x,
+    CASE m.measure WHEN 'latency_sec' THEN r.latency_sec WHEN 'speed_tokens_per_sec' THEN r.speed_tokens_per_sec
+         WHEN 'benchmark_mmlu' THEN r.benchmark_mmlu ELSE r.benchmark_chatbot_arena END AS y
+  FROM ({INTEGRATE_ROWS_SQL}) r,
+    (VALUES ('latency_sec'), ('speed_tokens_per_sec'), ('benchmark_mmlu'), ('benchmark_chatbot_arena')) m(measure)
+), ranked AS (
+  SELECT provider, measure,
+    rank() OVER (PARTITION BY provider, measure ORDER BY x) + (count(*) OVER (PARTITION BY provider, measure, x) - 1) / 2 AS rx,
+    rank() OVER (PARTITION BY provider, measure ORDER BY y) + (count(*) OVER (PARTITION BY provider, measure, y) - 1) / 2 AS ry
+  FROM pairs WHERE x IS NOT NULL AND y IS NOT NULL
+), found AS (
+  SELECT provider, measure, count(*) AS n,
+    CASE WHEN min(rx) < max(rx) AND min(ry) < max(ry) THEN round(corr(rx, ry), 9) END AS rho
+  FROM ranked GROUP BY ALL
+)
+SELECT g.provider, g.measure, coalesce(f.n, 0) AS n, f.rho
+FROM (SELECT DISTINCT provider, measure FROM pairs) g
+LEFT JOIN found f ON f.provider IS NOT DISTINCT FROM g.provider AND f.measure = g.measure
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "inspect_export": INSPECT_EXPORT_SQL,
     "preview_export": PREVIEW_EXPORT_SQL,
@@ -531,6 +580,10 @@ ORACLE_SQL: dict[str, str] = {
     "context_histogram_by_provider": CONTEXT_HISTOGRAM_BY_PROVIDER_SQL,
     "link_rate_by_provider": LINK_RATE_BY_PROVIDER_SQL,
     "unlinked_reasons": UNLINKED_REASONS_SQL,
+    "integrate_increment": INTEGRATE_REPOS_SQL,
+    "renew_metrics_cache": RENEW_METRICS_CACHE_SQL,
+    "popularity_at_measurement": POPULARITY_AT_MEASUREMENT_SQL,
+    "context_effect_by_provider": CONTEXT_EFFECT_BY_PROVIDER_SQL,
     "csv_round_trip": INTEGRATE_ROWS_SQL,
     "keyed_json_round_trip": KEYED_JSON_ROUND_TRIP_SQL,
     "stream_late_lines": STREAM_LATE_LINES_SQL,
