@@ -60,6 +60,11 @@ def tiles(at_doc: np.ndarray, at_item: np.ndarray, n: int) -> list[tuple[int, in
     return found
 
 
+def _bytes(text: str | None) -> bytes:
+    """A text as bytes in lower case, accented letters included."""
+    return (text or "").lower().encode("utf-8", "replace")
+
+
 class Items:
     """Test items with an index from seeds to their places."""
 
@@ -98,9 +103,9 @@ class Items:
             own = item == one
             yield int(one), tiles(at_doc[own], self.at[place[own]], n)
 
-    def held_by(self, text: bytes | None, n: int, least: float, hasher: WordHasher) -> Iterator[tuple[int, float, int, int]]:
+    def held_by(self, text: str | None, n: int, least: float, hasher: WordHasher) -> Iterator[tuple[int, float, int, int]]:
         """Items of which a text holds at least the share ``least``: (item, share, words, tiles)."""
-        for item, cover in self.found_in(text or b"", n, hasher):
+        for item, cover in self.found_in(_bytes(text), n, hasher):
             matched, size = sum(x[2] for x in cover), int(self.n_words[item])
             if matched >= least * size:
                 yield item, matched / size, matched, len(cover)
@@ -108,24 +113,24 @@ class Items:
 
 def _item_blocks(items: DataFrame, item_id: str, item_text: str, min_words: int) -> Iterator[Broadcast]:
     """The test items in blocks of about ``BLOCK_BYTES``: broadcast pairs (ids, index)."""
-    tests = items.select(F.col(item_id).alias("item"), F.col(item_text).cast("binary").alias("text")).where("text is not null")
+    tests = items.select(F.col(item_id).alias("item"), F.col(item_text).alias("text")).where("text is not null")
     total = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = total // BLOCK_BYTES + 1
     for block in range(n):
         held = tests.where(F.pmod(F.xxhash64("text"), F.lit(n)) == block).collect()
-        yield items.sparkSession.sparkContext.broadcast(([r.item for r in held], Items([bytes(r.text) for r in held], min_words)))
+        yield items.sparkSession.sparkContext.broadcast(([r.item for r in held], Items([_bytes(r.text) for r in held], min_words)))
 
 
 def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id: str = "item_id", item_text: str = "text", min_words: int = 5, min_coverage: float = 0.8) -> DataFrame:
     """Pairs of a document and a test item of which it holds at least ``min_coverage``.
 
     Returns the two ids, ``coverage`` (share of the item's words under tiles), ``matched_words`` and
-    ``n_tiles``. White space and the case of A-Z don't count. Items of fewer than ``min_words`` words
+    ``n_tiles``. White space and the case of letters don't count. Items of fewer than ``min_words`` words
     and NULL or empty texts match nothing. Repeated rows of either table give repeated pairs. Other
     columns are not read.
     """
     item_type = items.schema[item_id].dataType
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"doc {docs.schema[id_col].dataType.simpleString()}, item {item_type.simpleString()}, coverage double, matched_words bigint, n_tiles bigint"
     types = [to_arrow_type(item_type), pa.float64(), pa.int64(), pa.int64()]
 
@@ -153,7 +158,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text",
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hasher = WordHasher()
             for b in batches:
-                clean = [next(sent.value[1].held_by((t.as_py() or "").encode(), min_words, min_coverage, hasher), None) is None for t in b.column(at)]
+                clean = [next(sent.value[1].held_by(t.as_py(), min_words, min_coverage, hasher), None) is None for t in b.column(at)]
                 yield b.filter(pa.array(clean, pa.bool_()))
 
         return rows.mapInArrow(run, rows.schema)

@@ -136,6 +136,14 @@ def test_benchmark_items_are_found_reordered(spark, monkeypatch):
         assert {r.doc_id for r in decontaminate.drop_contaminated(docs, bench).collect()} == {3, 4, 6, 7}
 
 
+def test_leaks_in_accented_capitals_are_found(spark):
+    item = "où était la forêt près de l'île où naît l'été"
+    docs = spark.createDataFrame([(1, f"TITRE!! {item.upper()} FIN"), (2, "où était la forêt, dit-il")], "doc_id long, text string")
+    bench = spark.createDataFrame([(0, item)], "item_id long, text string")
+    assert [(r.doc_id, r.coverage) for r in decontaminate.contaminated(docs, bench).collect()] == [(1, 1.0)]
+    assert [r.doc_id for r in decontaminate.drop_contaminated(docs, bench).collect()] == [2]
+
+
 def test_url_rules_and_reputation(spark):
     rules = [Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "bad.com", "/x/"), Rule("allow", "good.com", "/x/")]
     urls = [None, "", "no-scheme/x", "http://A.Example.ORG/es/1?q#f", "http://example.org", "http://notexample.org/es/", "ftp://h.net?x://y/", "http://k.net/a#b"]
