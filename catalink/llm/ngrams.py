@@ -1,6 +1,6 @@
-"""An interpolated modified Kneser-Ney bigram model over word hashes.
+"""An interpolated modified Kneser-Ney trigram model over word hashes.
 
-Word pairs are counted per task, sent to shards as sorted arrays and merged there. Each shard is
+Word triples are counted per task, sent to shards as sorted arrays and merged there. Each shard is
 written as files of sorted 64-bit hashes with their counts to the folder that all executors share;
 workers map these files into memory and look texts up in them. So neither the driver nor a worker's
 heap ever holds the model, and tables grow with the corpus.
@@ -25,13 +25,12 @@ from catalink.llm.words import BASE, WordHasher, blocks, mix
 from catalink.session import work_dir
 
 BEGIN, END = np.uint64(1), np.uint64(2)
+#: Bits of a word's number among the words that are counted at once.
+BITS = 21
 #: Tokens that are counted at once, and about how many training tokens a shard is made of.
-CHUNK = 1 << 21
+CHUNK = (1 << BITS) - 4
 #: Tokens that are scored at once.
 SCORED = 1 << 18
-#: Shards among which the followers of one word are dealt, so that frequent words do not fill one.
-SPREAD = 16
-
 
 def _tokens(text: bytes, hasher: WordHasher) -> np.ndarray:
     """Word hashes of a text, A-Z in lower case, with the mark of its end."""
@@ -55,15 +54,16 @@ def _chunks(batches: Iterator[pa.RecordBatch], text: int, most: int) -> Iterator
         yield places, held, np.concatenate(tokens), np.array([*map(len, tokens)])
 
 
-def _before(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The token before each token."""
-    out = np.concatenate([[BEGIN], tokens[:-1]]).astype(np.uint64)
-    out[np.cumsum(lengths)[:-1]] = BEGIN
+def _previous(lengths: np.ndarray) -> np.ndarray:
+    """The place of the token before each token; the place after all tokens stands for a text's begin."""
+    out = np.arange(-1, lengths.sum())
+    out[np.cumsum(lengths) - lengths] = out[-1] = len(out) - 1
     return out
 
 
-def _shard(before: np.ndarray, word: np.ndarray, shards: int) -> np.ndarray:
-    return ((mix(before) >> np.uint64(20)) + mix(word) % np.uint64(SPREAD)) % np.uint64(shards)
+def _shard(key: np.ndarray, shards: int) -> np.ndarray:
+    """Each shard has a range of the keys."""
+    return ((key >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
 
 
 def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -77,10 +77,20 @@ def _runs(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _packed(*arrays: np.ndarray) -> bytes:
-    """Arrays as one compressed Arrow message."""
+def _cuts(x: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """The runs of a sorted array as (value, start, end)."""
+    at = np.append(_runs(x), len(x))
+    return ((int(x[a]), a, b) for a, b in zip(at, at[1:], strict=False))
+
+
+def _packed(keys: np.ndarray, *arrays: np.ndarray) -> bytes:
+    """Ascending keys and other arrays as one compressed Arrow message.
+
+    Keys are sent as differences, and bytes of the same weight stand together: both compress better.
+    """
     sink = pa.BufferOutputStream()
-    batch = pa.RecordBatch.from_arrays([pa.array([a.tobytes()], pa.large_binary()) for a in arrays], [str(k) for k in range(len(arrays))])
+    raw = [np.ascontiguousarray(a).view(np.uint8).reshape(len(a), a.itemsize).T.tobytes() for a in (np.diff(keys, prepend=np.uint64(0)), *arrays)]
+    batch = pa.RecordBatch.from_arrays([pa.array([a], pa.large_binary()) for a in raw], [str(k) for k in range(len(raw))])
     with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
         out.write_batch(batch)
     return sink.getvalue().to_pybytes()
@@ -88,55 +98,70 @@ def _packed(*arrays: np.ndarray) -> bytes:
 
 def _unpacked(blob: bytes, *types: str) -> list[np.ndarray]:
     row = pa.ipc.open_stream(blob).read_next_batch()
-    return [np.frombuffer(row.column(k)[0].as_py(), t) for k, t in enumerate(types)]
+    raw = [np.frombuffer(row.column(k)[0].as_py(), np.uint8).reshape(np.dtype(t).itemsize, -1) for k, t in enumerate(types)]
+    keys, *arrays = [np.ascontiguousarray(x.T).view(t)[:, 0] for x, t in zip(raw, types, strict=True)]
+    return [np.cumsum(keys, dtype=np.uint64), *arrays]
+
 
+def _sums(order: np.ndarray, at: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    return [np.add.reduceat(v[order].astype(np.int64), at) for v in values]
 
-def _gather(table: pa.Table, *types: str) -> list[np.ndarray]:
-    parts = [_unpacked(x.as_py(), *types) for x in table.column("data")]
-    return [np.concatenate(x) for x in zip(*parts, strict=True)]
 
+def _kinds(times: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What a context keeps of its followers: how often they occur, and which do once, twice and more."""
+    return times, times == 1, times == 2, times > 2
 
-def _write(folder: str, array: np.ndarray) -> str:
-    """Write an array to a new file of the shared folder and return its address."""
+
+def _write(folder: str, *arrays: np.ndarray) -> str:
+    """Write arrays of 8-byte numbers, after their lengths, to a new file of the shared folder and return its address."""
     store, path = fs.FileSystem.from_uri(folder)
     name = f"{uuid.uuid4().hex}.bin"
     store.create_dir(path, recursive=True)
     with store.open_output_stream(f"{path}/{name}") as out:
-        out.write(memoryview(np.ascontiguousarray(array)).cast("B") if len(array) else b"")
+        for a in (np.array([x.size for x in arrays]), *arrays):
+            out.write(np.ascontiguousarray(a).tobytes())
     return f"{folder}/{name}"
 
 
-def _mapped(address: str, kind: str) -> np.ndarray:
+def _mapped(address: str, *kinds: str) -> list[np.ndarray]:
     """Map a file of the shared folder into memory; files of remote stores are first copied to a
     local file, which has no name and so vanishes with the worker."""
     store, path = fs.FileSystem.from_uri(address)
-    if not store.get_file_info(path).size:
-        return np.zeros(0, kind)
     if isinstance(store, fs.LocalFileSystem):
-        return np.memmap(path, kind, "r")
-    with tempfile.TemporaryFile() as own, store.open_input_stream(path) as source:
-        while part := source.read(1 << 24):
-            own.write(part)
-        own.flush()
-        return np.memmap(os.fdopen(os.dup(own.fileno()), "rb"), kind, "r")
+        whole = np.memmap(path, "i8", "r")
+    else:
+        with tempfile.TemporaryFile() as own, store.open_input_stream(path) as source:
+            while part := source.read(1 << 24):
+                own.write(part)
+            own.flush()
+            whole = np.memmap(os.fdopen(os.dup(own.fileno()), "rb"), "i8", "r")
+    whole = whole.view(np.ndarray)
+    ends = len(kinds) + np.cumsum(whole[: len(kinds)])
+    return [whole[end - n : end].view(t) for end, n, t in zip(ends, whole, kinds, strict=False)]
 
 
 def _of_counts(x: np.ndarray) -> list[int]:
     return [int((x == k).sum()) for k in (1, 2, 3, 4)]
 
 
+#: The context of a text's first word.
+NOTHING = _pair(np.array([BEGIN]), np.array([BEGIN]))[0]
+
+
 class Model(NamedTuple):
     """Files of the tables by shard, totals and discounts.
 
     ``joined`` counts different pairs, ``joined_words`` the words that follow one, two and more others.
     """
 
-    pairs: dict[int, list[str]]
-    words: dict[int, list[str]]
+    counts: dict[int, str]
+    contexts: dict[int, str]
+    words: dict[int, str]
     tokens: int
     distinct: int
     joined: int
     discounts: tuple[float, ...]
+    pair_discounts: tuple[float, ...]
     word_discounts: tuple[float, ...]
     joined_words: tuple[int, int, int]
     shards: int
@@ -163,133 +188,163 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
     shards = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (6 * CHUNK) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, word, lengths in _chunks(batches, 0, CHUNK):
-            before = _before(word, lengths)
-            shard = _shard(before, word, shards)
-            order = np.lexsort((word, before, shard))
-            shard, before, word = shard[order], before[order], word[order]
-            at = _runs(before, word)
-            times = np.diff(np.append(at, len(word))).astype(np.uint32)
-            shard, before, word = shard[at], before[at], word[at]
-            cuts = np.append(_runs(shard), len(shard))
-            names, data = [], []
-            for a, b in zip(cuts, cuts[1:], strict=False):
-                heads = _runs(before[a:b])
-                names.append(int(shard[a]))
-                data.append(_packed(before[a:b][heads], np.diff(np.append(heads, b - a)).astype(np.uint32), word[a:b], times[a:b]))
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(data, pa.binary())], ["shard", "data"])
-
-    def merge_pairs(table: pa.Table) -> pa.Table:
-        head, run, word, times = _gather(table, "u8", "u4", "u8", "u4")
-        before = np.repeat(head, run)
-        order = np.lexsort((word, before))
-        before, word, times = before[order], word[order], times[order].astype(np.int64)
-        at = _runs(before, word)
-        before, word, times = before[at], word[at], np.add.reduceat(times, at)
-        key = _pair(before, word)
+        bits, mask = np.uint64(BITS), np.uint64((1 << BITS) - 1)
+        for _, _, tokens, lengths in _chunks(batches, 0, CHUNK * 15 // 16):
+            tokens, previous = np.append(tokens, BEGIN), _previous(lengths)
+            for start in range(0, len(tokens) - 1, CHUNK):
+                low, end = max(0, start - 2), min(start + CHUNK, len(tokens) - 1)
+                names, number = np.unique(np.append(tokens[low:end], BEGIN), return_inverse=True)
+                place = np.arange(start, end)
+                before = previous[place]
+                word, before, first = (number[np.minimum(x - low, end - low)].astype(np.uint64) for x in (place, before, previous[before]))
+                key = np.sort(before << (bits + bits) | word << bits | first)
+                at = _runs(key)
+                times, key = np.diff(np.append(at, len(key))).astype(np.uint32), key[at]
+                before, word, first = key >> (bits + bits), key >> bits & mask, key & mask
+                shard = _shard(_pair(names[before], names[word]), shards)
+                order = np.argsort(shard, kind="stable")
+                found, data = [], []
+                for k, a, b in _cuts(shard[order]):
+                    held = order[a:b]
+                    own, number = np.unique(np.concatenate([before[held], word[held], first[held]]), return_inverse=True)
+                    found.append(k)
+                    data.append(_packed(names[own], *number.astype(np.uint32).reshape(3, -1), times[held]))
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(data, pa.binary())], ["shard", "data"])
+
+    def merge_counts(table: pa.Table) -> pa.Table:
+        parts = [_unpacked(x.as_py(), "u8", "u4", "u4", "u4", "u4") for x in table.column("data")]
+        before, word, first = (np.concatenate([p[0][p[k]] for p in parts]) for k in (1, 2, 3))
+        times = np.concatenate([p[4] for p in parts])
+        pair = _pair(before, word)
+        key = _pair(pair, first)
         order = np.argsort(key)
-        key, sorted_times = key[order], times[order]
-        once = sorted_times == 1
-        files = [_write(folder, x) for x in (key[once], key[~once], sorted_times[~once].astype(np.int64))]
-        out = [(-1, table.column("shard")[0].as_py(), files, _of_counts(times), b"")]
+        at = _runs(key[order])
+        (times,), order = _sums(order, at, times), order[at]
+        key, pair, before, word, first = (x[order] for x in (key, pair, before, word, first))
+        # A pair counts by the different words before it.
+        order = np.argsort(pair)
+        at = _runs(pair[order])
+        joined, (seen,) = np.diff(np.append(at, len(pair))), _sums(order, at, times)
+        file = _write(folder, *(x for k, n in ((key, times), (pair[order][at], joined)) for x in (k[n == 1], k[n > 1], n[n > 1])))
+        out = [(-1, table.column("shard")[0].as_py(), file, _of_counts(times) + _of_counts(joined), b"")]
+
+        def send(first_part: int, names: np.ndarray, *values: np.ndarray) -> None:
+            for k, a, b in _cuts(_shard(names, shards)):
+                out.append((first_part + k, 0, "", [], _packed(names[a:b], *(v[a:b] for v in values))))
+
+        context = _pair(first, before)
+        before, word = before[order][at], word[order][at]
+        order = np.argsort(context)
+        at = _runs(context[order])
+        send(shards, context[order][at], *_sums(order, at, *_kinds(times)))
         # Both roles of a word: what follows it, and what it follows.
-        at = _runs(before)
-        follow = [np.add.reduceat(x.astype(np.int64), at) for x in (times, times == 1, times == 2, times > 2)]
-        order = np.argsort(word, kind="stable")
-        own = _runs(word[order])
-        led = [np.add.reduceat(times[order], own), np.diff(np.append(own, len(word)))]
-        names = np.concatenate([before[at], word[order][own]])
-        zeros = [np.zeros(len(at), np.int64), np.zeros(len(own), np.int64)]
-        values = [np.concatenate([x, zeros[1]]) for x in follow] + [np.concatenate([zeros[0], x]) for x in led]
-        part = mix(names) % np.uint64(shards)
-        order = np.argsort(part, kind="stable")
-        cuts = np.append(_runs(part[order]), len(part))
-        for a, b in zip(cuts, cuts[1:], strict=False):
-            held = order[a:b]
-            out.append((int(part[held[0]]), 0, [], [], _packed(names[held], *(v[held] for v in values))))
+        names, number = np.unique(np.concatenate([before, word]), return_inverse=True)
+        order = np.argsort(number, kind="stable")
+        none = np.zeros(len(word), np.int64)
+        roles = [np.concatenate([x, none]) for x in _kinds(joined)] + [np.concatenate([none, x]) for x in (seen, none + 1)]
+        send(0, names, *_sums(order, _runs(number[order]), *roles))
         return pa.table(list(map(list, zip(*out, strict=True))), schema=part_schema)
 
-    def merge_words(table: pa.Table) -> pa.Table:
-        if table.column("part")[0].as_py() < 0:
-            return table.select(["part", "shard", "files", "counts"])
-        word, *values = _gather(table, "u8", *["i8"] * 6)
-        order = np.argsort(word, kind="stable")
-        at = _runs(word[order])
-        values = np.stack([np.add.reduceat(v[order], at) for v in values], axis=1)
-        files = [_write(folder, word[order][at]), _write(folder, values)]
-        seen, joined = values[:, 4], values[:, 5]
-        counts = [int(seen.sum()), int((seen > 0).sum()), int(joined.sum()), *_of_counts(joined)]
-        return pa.table([[0], [table.column("part")[0].as_py()], [files], [counts]], schema=file_schema)
-
-    file_schema = pa.schema([("part", pa.int64()), ("shard", pa.int64()), ("files", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))])
+    def merge_facts(table: pa.Table) -> pa.Table:
+        part = table.column("part")[0].as_py()
+        if part < 0:
+            return table.select(["part", "shard", "file", "counts"])
+        parts = [_unpacked(x.as_py(), "u8", *["i8"] * (4 if part >= shards else 6)) for x in table.column("data")]
+        names, *values = (np.concatenate(x) for x in zip(*parts, strict=True))
+        order = np.argsort(names, kind="stable")
+        at = _runs(names[order])
+        names, values = names[order][at], np.stack(_sums(order, at, *values), axis=1)
+        counts = []
+        if part >= shards:
+            # Pairs with a single follower are known from the table of pairs, except for a text's begin.
+            kept = (values[:, 0] > 1) | (names == NOTHING)
+            names, values = names[kept], values[kept]
+        else:
+            seen, joined = values[:, 4], values[:, 5]
+            counts = [int(seen.sum()), int((seen > 0).sum()), int(joined.sum()), *_of_counts(joined)]
+        return pa.table([[part], [part % shards], [_write(folder, names, values)], [counts]], schema=file_schema)
+
+    file_schema = pa.schema([("part", pa.int64()), ("shard", pa.int64()), ("file", pa.string()), ("counts", pa.list_(pa.int64()))])
     part_schema = file_schema.append(pa.field("data", pa.binary()))
-    ddl = "part bigint, shard bigint, files array<string>, counts array<bigint>"
+    ddl = "part bigint, shard bigint, file string, counts array<bigint>"
     counted = rows.mapInArrow(count, "shard bigint, data binary")
-    merged = counted.groupBy("shard").applyInArrow(merge_pairs, f"{ddl}, data binary")
-    found = merged.groupBy("part").applyInArrow(merge_words, ddl).collect()
-    pairs, words = [r for r in found if r.part < 0], [r for r in found if r.part >= 0]
+    merged = counted.groupBy("shard").applyInArrow(merge_counts, f"{ddl}, data binary")
+    found = merged.groupBy("part").applyInArrow(merge_facts, ddl).collect()
+    counts, words, contexts = ([r for r in found if a <= r.part < b] for a, b in ((-1, 0), (0, shards), (shards, 2 * shards)))
     total = np.sum([r.counts for r in words], axis=0) if words else np.zeros(7, int)
-    return Model({r.shard: r.files for r in pairs}, {r.shard: r.files for r in words}, int(total[0]), int(total[1]), int(total[2]),
-                 _discounts(np.sum([r.counts for r in pairs], axis=0) if pairs else np.zeros(4)), _discounts(total[3:]),
+    kinds = np.sum([r.counts for r in counts], axis=0) if counts else np.zeros(8, int)
+    return Model(*({r.shard: r.file for r in x} for x in (counts, contexts, words)), int(total[0]), int(total[1]), int(total[2]),
+                 _discounts(kinds[:4]), _discounts(kinds[4:]), _discounts(total[3:]),
                  (int(total[3]), int(total[4]), int(total[1] - total[3] - total[4])), shards)
 
 
 class Reader:
-    """Looks words and pairs up in the mapped tables."""
+    """Looks words, pairs and triples up in the mapped tables."""
 
     def __init__(self, model: Model):
         self.model, self.shards = model, model.shards
-        self.pairs = {k: [_mapped(f, t) for f, t in zip(v, ("u8", "u8", "i8"), strict=True)] for k, v in model.pairs.items()}
-        self.words = {k: [_mapped(v[0], "u8"), _mapped(v[1], "i8").reshape(-1, 6)] for k, v in model.words.items()}
+        self.counts = {k: _mapped(f, *["u8", "u8", "i8"] * 2) for k, f in model.counts.items()}
+        self.contexts, self.words = ({k: _mapped(f, "u8", "i8") for k, f in x.items()} for x in (model.contexts, model.words))
 
     @staticmethod
     def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.minimum(np.searchsorted(table, keys), max(0, len(table) - 1))
         return at, table[at] == keys if len(table) else np.zeros(len(keys), bool)
 
-    def facts(self, words: np.ndarray) -> np.ndarray:
-        """Per word: tokens after it, kinds of followers seen once, twice and more, its count, and
-        the number of different words before it."""
-        own, back = np.unique(words, return_inverse=True)
-        out, part = np.zeros((len(own), 6), np.int64), mix(own) % np.uint64(self.shards)
-        for k, (names, values) in self.words.items():
-            asked = np.flatnonzero(part == k)
-            at, found = self._find(names, own[asked])
-            out[asked[found]] = values[at[found]]
+    def facts(self, tables: dict[int, list[np.ndarray]], keys: np.ndarray, width: int) -> np.ndarray:
+        """Per word or pair: tokens after it, and kinds of followers seen once, twice and more; per
+        word also its count and the number of different words before it."""
+        own, back = np.unique(keys, return_inverse=True)
+        out = np.zeros((len(own), width), np.int64)
+        for k, a, b in _cuts(_shard(own, self.shards)):
+            if k in tables:
+                names, values = tables[k]
+                at, found = self._find(names, own[a:b])
+                out[a:b][found] = values.reshape(-1, width)[at[found]]
         return out[back]
 
-    def times(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-        key, shard = _pair(before, word), _shard(before, word, self.shards)
-        order = np.lexsort((key, shard))
-        out = np.zeros(len(key), np.int64)
-        cuts = np.append(_runs(shard[order]), len(key))
-        for a, b in zip(cuts, cuts[1:], strict=False):
-            asked = order[a:b]
-            if (table := self.pairs.get(int(shard[asked[0]]))) is None:
-                continue
-            _, once = self._find(table[0], key[asked])
-            out[asked[once]] = 1
-            at, more = self._find(table[1], key[asked])
-            out[asked[more]] = table[2][at[more]]
-        return out
-
-    def log_probability(self, word: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """log10 of each word's probability after the one before it, and each word's count."""
+    def times(self, pair: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often each pair follows the word before it, and how many different words it follows."""
+        shard, out = _shard(pair, self.shards), np.zeros((2, len(pair)), np.int64)
+        for row, key in enumerate((_pair(pair, first), pair)):
+            order = np.lexsort((key, shard)) if row == 0 else np.argsort(key)
+            for k, a, b in _cuts(shard[order]):
+                if k not in self.counts:
+                    continue
+                asked = order[a:b]
+                one, many, times = self.counts[k][3 * row : 3 * row + 3]
+                _, once = self._find(one, key[asked])
+                out[row, asked[once]] = 1
+                at, more = self._find(many, key[asked])
+                out[row, asked[more]] = times[at[more]]
+        return out[0], out[1]
+
+    def log_probability(self, word: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """log10 of each word's probability after the two before it, and each word's count."""
         m = self.model
-        d, e = np.array(m.discounts), np.array(m.word_discounts)
-        facts, context = self.facts(word), self.facts(before)
-        seen, joined = facts[:, 4], facts[:, 5]
+        tokens, previous = np.append(word, BEGIN), _previous(lengths)
+        facts = self.facts(self.words, tokens, 6)
+        seen, joined = facts[:-1, 4], facts[:-1, 5]
         unseen = 1 / (m.distinct + 1)
         if not m.tokens:
             return np.full(len(word), math.log10(unseen)), seen
+        e = np.array(m.word_discounts)
         one, two, rest = m.joined_words
         left = (e[1] * one + e[2] * two + e[3] * rest) / m.joined
         alone = (joined - e[np.minimum(joined, 3)]) / m.joined + left * unseen
-        after = np.maximum(context[:, 0], 1)
-        times = self.times(before, word)
-        kept = (context[:, 1:4] @ d[1:]) / after
-        p = np.where(context[:, 0] > 0, (times - d[np.minimum(times, 3)]) / after + kept * alone, alone)
-        return np.log10(p), seen
+        at = previous[:-1]
+        before, first = tokens[at], tokens[previous[at]]
+        times, pairs = self.times(_pair(before, word), first)
+        context = self.facts(self.contexts, _pair(first, before), 4)
+        context[(context[:, 0] == 0) & (np.append(pairs, 0)[at] > 0)] = 1, 1, 0, 0
+        after_one = _interpolated(pairs, facts[at, :4], m.pair_discounts, alone)
+        return np.log10(_interpolated(times, context, m.discounts, after_one)), seen
+
+
+def _interpolated(times: np.ndarray, context: np.ndarray, discounts: tuple[float, ...], lower: np.ndarray) -> np.ndarray:
+    """Discounted shares of the context's tokens, and what the discounts leave by the lower order."""
+    d, after = np.array(discounts), np.maximum(context[:, 0], 1)
+    return np.where(context[:, 0] > 0, (times - d[np.minimum(times, 3)] + (context[:, 1:] @ d[1:]) * lower) / after, lower)
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -307,7 +362,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, m = Reader(sent.value), sent.value
         for places, held, word, lengths in _chunks(batches, 1, SCORED):
-            log, seen = reader.log_probability(word, _before(word, lengths))
+            log, seen = reader.log_probability(word, lengths)
             base = np.log10((seen + 1) / (m.tokens + m.distinct + 1))
             start = np.cumsum(lengths) - lengths
             sums = [np.add.reduceat(x, start) for x in ((seen > 0).astype(np.int64), base, log)]
