@@ -4,8 +4,10 @@ Text on a page is grouped by its path of block elements from the root. Articles
 text nodes are long and hold punctuation; menus, lists of links and notices don't. Per path the
 mean length of text outside links and the mean number of punctuation marks are computed, smoothed
 over the page and multiplied; paths above a share of the page's mean are content. The element that
-holds most of the content is the article, and its text is returned without the parts whose element
-or class name marks them as something else.
+holds most of the content is the article, and its content is returned without the parts whose element
+or class name marks them as something else; a single telling word within an id counts only where the
+paths agree. Short text beside content, such as lists and captions,
+belongs to an article element too; links to other pages and what stands only among them does not.
 """
 
 from __future__ import annotations
@@ -30,21 +32,33 @@ SCOPES = set("html body div section article main td th ul ol dl table nav aside
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^'">])*+)>|</?[a-zA-Z][^>]*(?:>|\Z)""", re.S
 )
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|comment-?list|consent|cookies?|disqus|footer|header|masthead|menu|nav|navbar|navigation"
-    r"|newsletter|notices?|popup|promo\w*|recommended|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget|alert|complementary|contentinfo)(?:$|[\s_-])", re.I
+_NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_OTHER_PARTS = (
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|consent|cookies?|disqus|footer|header|masthead|menu|nav|navbar|navigation"
+    r"|newsletter|notices?|popup|promo\w*|recommended|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget|alert|complementary|contentinfo"
 )
+_BOILERPLATE = re.compile(rf"(?:^|[\s_-])(?:{_OTHER_PARTS})(?:$|[\s_-])", re.I)
+#: Names made only of such words and of words for places and shapes on a page. Names made from a title have others too.
+_WHOLLY_BOILERPLATE = re.compile(
+    rf"(?:^|\s)(?=\S*?(?<![^\s_-])(?:{_OTHER_PARTS})(?![^\s_-]))(?:(?:{_OTHER_PARTS}|site|page|post|posts|article|articles|stories|links?|list|items?|area|section|wrap|wrapper|container|content|inner|outer"
+    r"|box|block|bar|buttons?|icons?|form|signup|slot|unit|left|right|top|bottom|main|primary|secondary|[0-9]+)(?:[_-]+|(?=\s|$)))+(?=\s|$)", re.I
+)
+_WITHIN_PAGE = re.compile(r"""\bhref\s*=\s*["']?#""", re.I)
+_HEADING = re.compile("h[1-6]")
 _PUNCTUATION = re.compile(r"[.,;:!?、。，？！]")
 
 
 class Element:
-    __slots__ = ("name", "parent", "label", "dropped", "holds", "score")
+    __slots__ = ("name", "parent", "label", "dropped", "holds", "score", "link", "marked", "doubtful", "size")
 
-    def __init__(self, name: str, parent: Element | None, label: str = ""):
+    def __init__(self, name: str, parent: Element | None, label: str = "", own_id: str = ""):
         self.name, self.parent, self.label = name, parent, label
-        self.holds, self.score = False, 0.0
-        marked = bool(_BOILERPLATE.search(label)) and name not in ("html", "body", "main")
+        self.holds, self.score, self.link = False, 0.0, name == "a"
+        # Ids are often made from titles, and so are all names of headings and sections: one word in them tells little.
+        titled = name in ("article", "section") or bool(_HEADING.fullmatch(name))
+        self.marked = bool(_WHOLLY_BOILERPLATE.search(f"{label} {own_id}") or not titled and _BOILERPLATE.search(label))
+        self.doubtful, self.size = not (self.marked or titled) and name not in ("html", "body", "main") and bool(_BOILERPLATE.search(own_id)), 0.0
+        marked = self.marked and name not in ("html", "body", "main")
         self.dropped = "always" if name in NEVER else "unless it holds the article" if marked or name in ("form", "header") else ""
 
     def up(self) -> Iterator[Element]:
@@ -71,7 +85,7 @@ def blocks_of(html: str) -> list[tuple[Element, str, int]]:
         if raw and stack[-1].name not in RAW:
             text = unescape(raw) if "&" in raw else raw
             parts.append(text)
-            if any(x.name == "a" for x in stack[-8:]):
+            if any(x.link for x in stack[-8:]):
                 linked += len(text.strip())
 
     at = 0
@@ -100,9 +114,11 @@ def blocks_of(html: str) -> list[tuple[Element, str, int]]:
                     break
         if name in VOID or m["rest"].endswith("/") and name in RAW:
             continue
-        label = " ".join("".join(x) for x in _NAMED.findall(m["rest"])) if m["rest"] else ""
-        stack.append(Element(name, stack[-1], label))
-        if name in ("article", "main", "h1") and not _BOILERPLATE.search(label):
+        named = [(x[0].lower() == "id", "".join(x[1:])) for x in _NAMED.findall(m["rest"])] if m["rest"] else []
+        stack.append(Element(name, stack[-1], *(" ".join(x for is_id, x in named if is_id == k) for k in (False, True))))
+        if name == "a" and _WITHIN_PAGE.search(m["rest"]) and any(_HEADING.fullmatch(x.name) for x in stack[-4:]):
+            stack[-1].link = False  # a heading's link to itself
+        if name in ("article", "main", "h1") and not stack[-1].marked:
             for x in stack[:-1]:
                 x.holds = True
         if name in RAW:
@@ -123,6 +139,27 @@ def _dropped(element: Element, below: Element | None = None) -> bool:
     return False
 
 
+def _belongs(path: np.ndarray, content: np.ndarray, links: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """Which blocks of an article element belong to the article.
+
+    Blocks of links cut it into stretches. A path belongs to it if it is content or stands mostly in
+    stretches that hold content; a heading, of a level above 0, if something below it does.
+    """
+    cut = links & ~content
+    stretch = np.cumsum(cut)
+    beside = (np.bincount(stretch, content & (level == 0)) > 0)[stretch] & ~cut
+    kept = content | ~cut & (np.bincount(path, beside) > 0.5 * np.bincount(path))[path]
+    any_text, any_kept = np.zeros(7, bool), np.zeros(7, bool)
+    for k in range(len(kept) - 1, -1, -1):
+        if own := level[k]:
+            kept[k] = own == 1 or any_kept[own] or not any_text[own]
+            any_text[own:] = any_kept[own:] = False
+        else:
+            any_text[:] = True
+            any_kept |= kept[k]
+    return kept
+
+
 def main_text(html: str, share: float = 0.25) -> str:
     """The article's text, one line per block, or an empty text."""
     found = [b for b in blocks_of(html) if not _dropped(b[0])]
@@ -138,8 +175,9 @@ def main_text(html: str, share: float = 0.25) -> str:
     fused = mean(np.sqrt(smooth(mean(free)[at]) * (1 + smooth(mean(marks)[at]))) * (mean(free)[at] > 0))
     content = fused[at] >= share * np.average(fused[at], weights=free + 1)
     for (element, _, _), good, size in zip(found, content, free, strict=True):
-        for x in element.up() if good else ():
-            x.score += size
+        for x in element.up():
+            x.size += size
+            x.score += size * good
     total = max((x.score for b in found for x in b[0].up()), default=0)
     if not total:
         return ""
@@ -152,9 +190,13 @@ def main_text(html: str, share: float = 0.25) -> str:
         titles = [b[0] for b in found if b[0].name == "h1"]
         while titles and article.parent and not any(article in t.up() for t in titles):
             article = article.parent
-    heading = lambda e: bool(re.fullmatch("h[1-6]", e.name))
-    kept = [text for (e, text, _), good in zip(found, content, strict=True) if any(x is article for x in e.up()) and (whole or good or heading(e))]
-    return "\n".join(kept)
+    level = np.array([int(b[0].name[1]) if _HEADING.fullmatch(b[0].name) else 0 for b in found])
+    inside = np.array([any(x is article for x in b[0].up()) for b in found])
+    links = np.bincount(at, [linked for _, _, linked in found]) > np.bincount(at, free)
+    other = np.array([any(x.doubtful and not x.holds and x.score <= 0.5 * x.size for x in b[0].up()) for b in found])
+    kept = np.flatnonzero(inside & ~other)
+    kept = kept[_belongs(at[kept], content[kept], links[at[kept]], level[kept]) if whole else content[kept] | (level[kept] > 0)]
+    return "\n".join(found[k][1] for k in kept)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -25,6 +25,31 @@ def test_main_text():
         assert html.main_text(empty) == ""
 
 
+def test_links_and_teasers_inside_the_article():
+    """Made-up pages."""
+    long = "<p>A long paragraph, which goes on, and on, with many words in it, and more of them; then it ends.</p>" * 3
+    text = "\n".join(["A long paragraph, which goes on, and on, with many words in it, and more of them; then it ends."] * 3)
+    links = "<ul class='x'>" + "<li><a href='/a'>Another story of the day</a></li>" * 4 + "</ul>"
+    cards = "<h2>More</h2>" + "<div class='c'><h3><a href='/b'>Another story</a></h3><p>Read it</p></div>" * 4
+    short = "<h2><a href='#s'>Things</a></h2><ul>" + "<li>salt</li>" * 9 + "</ul><p>Short.</p>"
+    for name in ("article", "main"):
+        page = f"<body><{name}><h1>Title</h1>{long}{links}{long}{short}{cards}</{name}></body>"
+        assert html.main_text(page) == "\n".join(["Title", text, text, "Things", *["salt"] * 9, "Short."])
+
+
+def test_ids_made_from_titles():
+    """Made-up pages."""
+    long = "A long paragraph, which goes on, and on, with many words in it, and more of them; then it ends."
+    part = lambda tag, name, title: f"<{tag} {name}><h2 id='social-impact'>{title}</h2><p>{long}</p><p>Short.</p></{tag}>"
+    for tag in ("section", "div"):
+        body = part(tag, "id='related-work'", "Related work") + part(tag, "id=market-share", "Market share")
+        for name in ("comments", "sidebar-left", "related-posts"):
+            body += part(tag, f"id='{name}'", "Other") + part(tag, f"class='x {name}'", "Other")
+        body += "<div id='newsletter-of-today'><a href='/n'>Sign up</a></div>"
+        want = "\n".join(["Title", "Related work", long, "Short.", "Market share", long, "Short."])
+        assert html.main_text(f"<body><article><h1 id='the-share-of-all'>Title</h1>{body}</article></body>") == want
+
+
 def test_pages_with_odd_rows(spark):
     pages = spark.createDataFrame([(1, "u", None, "x"), (1, "u", f"<article>{ARTICLE}", "x"), (None, None, "<p>é</p>", "x")], "page_id long, url string, html string, text string")
     got = html.extract_main_text(pages).collect()
