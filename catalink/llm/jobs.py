@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from catalink.llm import decontaminate, html, ngrams, packing, privacy, quality, reputation, simhash, toxicity
+from catalink.llm import decontaminate, html, metric_tree, ngrams, packing, privacy, quality, reputation, simhash, toxicity
 from catalink.llm.reputation import Rule
 from catalink.sources.tables import read_table
 
@@ -77,3 +78,11 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a benchmark item, with the share of the item they hold."""
     return decontaminate.contaminated(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors most similar to each fiftieth embedding, by inner product of components in
+    steps of 1/256. Embeddings with missing or infinite components take no part."""
+    known = read_table(spark, root, "embeddings").where("forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))")
+    steps = known.withColumn("embedding", F.expr("transform(embedding, x -> floor(256 * CAST(x AS DOUBLE)))"))
+    return metric_tree.nearest_vectors(steps, F.col("vec_id") % 50 == 0, 5)
