@@ -27,6 +27,7 @@ from catalink.operators.rollup import repo_rollup_with_cache
 from catalink.operators.stats import ZScoreModel
 from catalink.presets import ZSCORE_COLUMNS
 from catalink.schemas import LLM_ROW
+from catalink.session import ensure_checkpoint_dir
 from catalink.sources.tables import Tables
 
 
@@ -80,6 +81,7 @@ def integrate(
     export = tables.model_export
     linked = linked_models(export, tables.repo_candidates, tables.rules)
     if persist_links:
+        ensure_checkpoint_dir(tables.spark)
         linked = linked.checkpoint()
     elif reuse:
         linked = linked.persist(StorageLevel.MEMORY_AND_DISK)

@@ -7,7 +7,6 @@ merges) write into a fresh folder below the session's checkpoint folder and retu
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from catalink.operators import clean, enrich, link, lookups, quality, rollup, ru
 from catalink.operators.timeline import popularity_at
 from catalink.plans.integration import Integrated, integrate, linked_ids
 from catalink.presets import HIST_GROUPS, ZSCORE_COLUMNS
-from catalink.session import work_dir
+from catalink.session import ensure_checkpoint_dir, work_dir
 from catalink.sources.tables import Tables
 
 # ---------------------------------------------------------------- profiling and cleaning
@@ -248,7 +247,7 @@ def refresh_metrics_cache(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _integrated(spark: SparkSession, root: str) -> Integrated:
-    return integrate(Tables(spark, root))
+    return integrate(Tables(spark, root), persist_links=True, reuse=False)
 
 
 def integrate_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -506,7 +505,8 @@ def _reasons(t: Tables) -> DataFrame:
         F.col("best.id").alias("hf_repo_id"),
     )
     # the linked lines feed both the cache refresh and the reasons
-    joined = joined.persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(t.spark)
+    joined = joined.checkpoint()
     cache = enrich.refreshed_cache(linked_ids(joined), t.metrics_cache, t.hub_repos)
     linked = joined.where("hf_repo_id IS NOT NULL").join(cache.select("hf_repo_id", "hf_status", "hf_downloads"), "hf_repo_id", "left")
     with_cache = linked.unionByName(joined.where("hf_repo_id IS NULL"), allowMissingColumns=True)

@@ -29,7 +29,7 @@ from catalink.sources.tables import Tables
 def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """The row-level table written as headed CSV with a byte-order mark and read back typed."""
     path = f"{work_dir(spark, 'csv')}/llm_row"
-    csv_sink(integrate(Tables(spark, root)).llm_row, path, bom=True)
+    csv_sink(integrate(Tables(spark, root), persist_links=True, reuse=False).llm_row, path, bom=True)
     return csv_scan(spark, path, schemas.LLM_ROW)
 
 
