@@ -18,10 +18,11 @@ def latest_order() -> Column:
     return F.struct(*[F.col(c) for c in LATEST_ORDER])
 
 
-def catalog_latest(hub_repos: DataFrame, columns: list[str] | None = None, key: str = "id") -> DataFrame:
-    """One row per ``key``: its latest crawl row, keeping ``columns`` (all by default)."""
+def catalog_latest(hub_repos: DataFrame, columns: list[str] | None = None, key: str = "id", then: str | None = None) -> DataFrame:
+    """One row per ``key``: its latest crawl row, keeping ``columns`` (all by default). ``then`` names the
+    column that decides between rows that tie, the greatest value first."""
     keep = [c for c in (columns or hub_repos.columns) if c != key]
-    latest = hub_repos.groupBy(key).agg(F.max_by(F.struct(*keep), latest_order()).alias("_r"))
+    latest = hub_repos.groupBy(key).agg(F.max_by(F.struct(*keep), F.struct(*LATEST_ORDER, *[then] * bool(then))).alias("_r"))
     return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in keep])
 
 

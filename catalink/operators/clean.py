@@ -50,7 +50,7 @@ def assign_row_id(df: DataFrame, order_by: str, name: str = "row_id", n_buckets:
         n_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     probs = [i / n_buckets for i in range(1, n_buckets)]
     cuts = sorted({int(x) for x in df.approxQuantile(order_by, probs, 1.0 / (4 * n_buckets))}) if probs else []
-    bucketed = df.withColumn("_range", _bucket_of(F.col(order_by), cuts))
+    bucketed = df.withColumn("_range", bucket_of(F.col(order_by), cuts))
     sizes = bucketed.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_range",
@@ -65,7 +65,7 @@ def assign_row_id(df: DataFrame, order_by: str, name: str = "row_id", n_buckets:
     return numbered.select(name, *df.columns)
 
 
-def _bucket_of(key: Column, cuts: list[int]) -> Column:
+def bucket_of(key: Column, cuts: list[float]) -> Column:
     """Index of the range holding ``key``: a balanced binary search over sorted cut points."""
 
     def search(lo: int, hi: int) -> Column:

@@ -1,8 +1,8 @@
 """Integrated tables that take in newly arrived export lines without integrating earlier ones again.
 
-The row table grows by the new lines and the cache by the newly linked repositories. Medians and
-most frequent providers can't be derived from their old values, so repositories with lines in the
-batch are rolled up anew from their stored rows; all others keep their row.
+The row table grows by the new lines and the cache by the newly linked repositories. Beside the rows,
+each batch stores how often its values occur per repository. Repositories with lines in the batch are
+rolled up anew from these counts, without reading stored rows; all others keep their row.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from catalink.operators.enrich import MetricsCache, attach_metrics, drop_unlinked, valid_metrics
 from catalink.operators.link import linked_models
-from catalink.operators.rollup import repo_rollup
 from catalink.operators.search import salted_join
+from catalink.operators.value_counts import rollup_from_counts, value_counts_by_repo
 from catalink.plans.integration import linked_ids
-from catalink.schemas import LLM_REPO, LLM_ROW
+from catalink.schemas import LLM_ROW, VALUE_COUNTS
 from catalink.session import ensure_checkpoint_dir
 from catalink.sources.store import BatchStore, VersionedTables
 from catalink.sources.tables import Tables
@@ -34,6 +34,7 @@ class IntegratedStore:
         ensure_checkpoint_dir(spark)
         self.cache = MetricsCache(spark, f"{path}/metrics_cache")
         self.rows = BatchStore(spark, f"{path}/llm_row", LLM_ROW)
+        self.counts = BatchStore(spark, f"{path}/value_counts", VALUE_COUNTS)
         self.repos = VersionedTables(spark, f"{path}/llm_repo")
 
     def read_repos(self) -> DataFrame:
@@ -43,8 +44,8 @@ class IntegratedStore:
     def add(self, tables: Tables) -> None:
         """Take in the lines of ``tables.model_export``, linked from their recorded candidates.
 
-        The first call seeds the cache with ``tables.metrics_cache``. Candidates and stored rows are
-        read only between the smallest and largest line number of the batch.
+        The first call seeds the cache with ``tables.metrics_cache``. Candidates and the numbers of stored
+        rows are read only between the smallest and largest line number of the batch.
         """
         self.cache.seed(tables.metrics_cache)
         ends = tables.model_export.agg(F.min("line_no").alias("first"), F.max("line_no").alias("last")).first()
@@ -56,11 +57,14 @@ class IntegratedStore:
         stored = near(self.rows.read(), "kaggle_row_id").select("kaggle_row_id")
         new = batch.join(stored, "kaggle_row_id", "left_anti").checkpoint()
         if not new.isEmpty():
-            self.rows.commit(new, uuid.uuid4().hex)
+            # counts without rows of the same name come from a run that stopped in between, and don't count
+            name = uuid.uuid4().hex
+            self.counts.commit(value_counts_by_repo(new), name)
+            self.rows.commit(new, name)
 
         changed = batch.select("hf_repo_id").distinct()
-        rolled = repo_rollup(salted_join(self.rows.read(), changed, ["hf_repo_id"], "left_semi", "kaggle_row_id"))
-        rolled = rolled.select(*LLM_REPO.fieldNames())
+        counts = self.counts.read(self.rows.batches())
+        rolled = rollup_from_counts(salted_join(counts, changed, ["hf_repo_id"], "left_semi", "value").checkpoint(), cache)
         if self.repos.current() is not None:
             rolled = self.read_repos().join(changed, "hf_repo_id", "left_anti").unionByName(rolled)
         self.repos.publish({"llm_repo": rolled})

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from catalink.functions.numeric import parse_long
 from catalink.functions.text import utrim
 from catalink.operators import catalog as cat
-from catalink.operators import clean, enrich, link, lookups, quality, rollup, rules, search, stats
+from catalink.operators import clean, enrich, link, lookups, quality, rollup, rules, search, similar, stats
 from catalink.operators.timeline import popularity_at
 from catalink.plans.integration import Integrated, integrate, linked_ids
 from catalink.presets import HIST_GROUPS, ZSCORE_COLUMNS
@@ -189,6 +189,14 @@ def catalog_search(spark: SparkSession, root: str) -> DataFrame:
     return search.catalog_search(queries, catalog)
 
 
+def loose_catalog_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 repositories most similar to each distinct search text, so that misspelt and partial
+    names find their repository."""
+    t = Tables(spark, root)
+    catalog = cat.catalog_latest(t.hub_repos, ["id", "likes", "downloads"])
+    return similar.loose_search(search.search_query(t.model_export, t.rules), catalog)
+
+
 def search_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Search the catalog for every export line and record its ordered candidates."""
     t = Tables(spark, root)

@@ -466,6 +466,12 @@ winners AS (
 SELECT q.line_no AS kaggle_row_id, w.id AS hf_repo_id FROM queries q LEFT JOIN winners w ON w.line_no = q.line_no
 """
 
+RELINK_AFTER_CRAWL_SQL = f"""
+SELECT kaggle_row_id, a.hf_repo_id AS previous_repo_id, b.hf_repo_id
+FROM ({LINK_CANDIDATES_AT_SCALE_SQL.replace("FROM hub_repos)", "FROM hub_repos WHERE crawled_at < TIMESTAMPTZ '2026-01-01 00:00:00+00')")}) a
+JOIN ({LINK_CANDIDATES_AT_SCALE_SQL}) b USING (kaggle_row_id)
+"""
+
 LINK_STABILITY_SQL = f"""
 SELECT a.kaggle_row_id, a.hf_repo_id AS recorded_repo_id, b.hf_repo_id AS searched_repo_id
 FROM ({LINK_OBSERVATIONS_SQL}) a JOIN ({LINK_CANDIDATES_AT_SCALE_SQL}) b ON b.kaggle_row_id = a.kaggle_row_id
@@ -529,6 +535,54 @@ FROM (SELECT DISTINCT provider, measure FROM pairs) g
 LEFT JOIN found f ON f.provider IS NOT DISTINCT FROM g.provider AND f.measure = g.measure
 """
 
+def _grams(text: str) -> str:
+    """The distinct three-character pieces of a text's words."""
+    words = f"regexp_extract_all(lower({text}), '[\\p{{L}}\\p{{Nd}}]+')"
+    return f"list_distinct(flatten(list_transform({words}, lambda w: list_transform(range(1, length(w) + 2), lambda i: substring('  ' || w || ' ', i, 3)))))"
+
+
+_SIMILAR = f"""
+{_LATEST},
+id_grams AS (SELECT id, unnest({_grams('id')}) AS g FROM latest),
+asked_grams AS (SELECT text, unnest({_grams('text')}) AS g FROM (SELECT DISTINCT lower(query) AS text FROM queries WHERE query IS NOT NULL)),
+weights AS (
+  SELECT g, ln(((SELECT count(*) FROM latest) + 1) / (count(id) + 1)) AS w
+  FROM (SELECT DISTINCT g FROM asked_grams) LEFT JOIN id_grams USING (g) GROUP BY g
+),
+resembling AS (
+  SELECT a.text, i.id, round(sum(w) / any_value(total), 6) AS score
+  FROM asked_grams a JOIN weights USING (g) JOIN id_grams i USING (g)
+  JOIN (SELECT text, sum(w) AS total FROM asked_grams JOIN weights USING (g) GROUP BY text HAVING sum(w) > 0) USING (text)
+  GROUP BY a.text, i.id HAVING round(sum(w) / any_value(total), 6) > 0
+)"""
+
+LOOSE_CATALOG_SEARCH_SQL = f"""
+WITH {_LINES}, {_QUERY}, {_SIMILAR}
+SELECT query, CAST(rank AS INTEGER) AS rank, id, score, likes, downloads FROM (
+  SELECT q.query, s.id, s.score, l.likes, l.downloads,
+         row_number() OVER (PARTITION BY q.query ORDER BY s.score DESC, l.downloads DESC NULLS LAST, s.id) AS rank
+  FROM (SELECT DISTINCT query FROM queries WHERE query IS NOT NULL) q JOIN resembling s ON s.text = lower(q.query) JOIN latest l ON l.id = s.id)
+WHERE rank <= 50
+"""
+
+LINK_MISSED_LINES_SQL = f"""
+WITH {_LINES}, {_CANDS}, {_ELIGIBLE}, {_BEST}, {_LINK_MAP}, {_QUERY}, {_SIMILAR},
+missed AS (
+  SELECT m.*, q.prefixes, q.token, lower(q.query) AS text
+  FROM link_map m JOIN queries q ON q.line_no = m.kaggle_row_id WHERE m.hf_repo_id IS NULL AND q.query IS NOT NULL
+),
+proposals AS (
+  SELECT * FROM (
+    SELECT c.*, s.id, s.score, row_number() OVER (PARTITION BY c.text, c.prefixes, c.token ORDER BY s.score DESC, l.downloads DESC NULLS LAST, s.id) AS n
+    FROM (SELECT DISTINCT text, prefixes, token FROM missed) c JOIN resembling s USING (text) JOIN latest l ON l.id = s.id
+    WHERE (len(c.prefixes) = 0 OR len(list_filter(c.prefixes, lambda p: starts_with(s.id, p))) > 0)
+      AND (c.token IS NULL OR contains(lower(s.id), c.token)))
+  WHERE n = 1
+)
+SELECT m.kaggle_row_id, m.model_name, m.provider, p.id AS hf_repo_id, p.score
+FROM missed m LEFT JOIN proposals p ON p.text = m.text AND p.prefixes = m.prefixes AND p.token IS NOT DISTINCT FROM m.token
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "inspect_export": INSPECT_EXPORT_SQL,
     "preview_export": PREVIEW_EXPORT_SQL,
@@ -558,6 +612,9 @@ ORACLE_SQL: dict[str, str] = {
     "catalog_search": CATALOG_SEARCH_SQL,
     "link_candidates_at_scale": LINK_CANDIDATES_AT_SCALE_SQL,
     "link_stability": LINK_STABILITY_SQL,
+    "relink_after_crawl": RELINK_AFTER_CRAWL_SQL,
+    "loose_catalog_search": LOOSE_CATALOG_SEARCH_SQL,
+    "link_missed_lines": LINK_MISSED_LINES_SQL,
     "cache_misses": CACHE_MISSES_SQL,
     "lookup_metrics": LOOKUP_METRICS_SQL,
     "cache_staleness": CACHE_STALENESS_SQL,

@@ -95,6 +95,8 @@ LLM_REPO = _struct(
     + [(f.name, f.dataType) for f in CACHE_ENTRY.fields[1:]]
 )
 
+VALUE_COUNTS = _struct([("hf_repo_id", T.StringType()), ("field", T.StringType()), ("value", T.StringType()), ("n", T.LongType())])
+
 TABLES = {
     "model_export": MODEL_EXPORT,
     "repo_candidates": REPO_CANDIDATES,
