@@ -49,9 +49,8 @@ def status_of(code: str = "status_code") -> F.Column:
 
 def lookup_metrics(repo_ids: DataFrame, hub_repos: DataFrame) -> DataFrame:
     """One entry per id from its latest crawl row: ``ok`` with three metrics, or ``http_<code>``."""
-    # only the crawl rows of the requested ids are resolved to their latest row
-    wanted = hub_repos.join(repo_ids.select(F.col("hf_repo_id").alias("id")), "id", "left_semi")
-    latest = catalog_latest(wanted, ["id", "status_code", "likes", "downloads", "downloadsAllTime", "crawled_at"])
+    # crawl rows combine map-side before they meet the ids, so an id crawled very often fills no task
+    latest = catalog_latest(hub_repos, ["id", "status_code", "likes", "downloads", "downloadsAllTime", "crawled_at"])
     found = repo_ids.select("hf_repo_id").join(
         latest.withColumnRenamed("id", "hf_repo_id").withColumn("_found", F.lit(True)), "hf_repo_id", "left"
     )
@@ -86,7 +85,6 @@ def renewed_cache(cache: DataFrame, hub_repos: DataFrame) -> DataFrame:
     none is added or removed.
     """
     crawls = hub_repos.where(F.col("status_code").isNotNull()).withColumnRenamed("id", "hf_repo_id")
-    crawls = crawls.join(cache.select("hf_repo_id"), "hf_repo_id", "left_semi")
     order = F.struct("crawled_at", "downloads", "likes", "downloadsAllTime", -F.col("status_code"))
     row = F.struct("crawled_at", "status_code", "likes", "downloads", "downloadsAllTime")
     newest = crawls.groupBy("hf_repo_id").agg(F.max_by(row, order).alias("new"))
@@ -147,8 +145,7 @@ def valid_metrics(df: DataFrame) -> DataFrame:
 def cache_staleness(cache: DataFrame, hub_repos: DataFrame) -> DataFrame:
     """Cached downloads of ``ok`` entries against the latest crawl: difference and age in days."""
     ok = cache.where(F.col("hf_status") == "ok")
-    wanted = hub_repos.join(ok.select(F.col("hf_repo_id").alias("id")), "id", "left_semi")
-    latest = catalog_latest(wanted, ["id", "downloads", "likes", "crawled_at"])
+    latest = catalog_latest(hub_repos, ["id", "downloads", "likes", "crawled_at"])
     joined = ok.join(
         latest.withColumnRenamed("id", "hf_repo_id"), "hf_repo_id"
     )

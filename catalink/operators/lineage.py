@@ -109,32 +109,53 @@ def derivative_lineage(catalog: DataFrame) -> DataFrame:
     return roots_and_depths(cut_cycles(parent_links(catalog)))
 
 
-def descendant_counts(forest: DataFrame) -> DataFrame:
-    """``id, n_desc``: descendants of every node of a forest, by doubling ancestor jumps.
+def descendant_sums(forest: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per node of a forest the sums of ``weights`` (``id`` and numbers) over all its descendants.
 
-    With ``up`` the ancestor 2^k steps above and ``n`` the descendants within 2^k steps, one round
-    adds, to each node, the ``n`` of every node exactly 2^k below it, then doubles ``up``.
+    With ``up`` the ancestor 2^k steps above and the sums taken over descendants within 2^k steps, one
+    round adds, to each node, the sums of every node exactly 2^k below it, then doubles ``up``.
     """
-    children = forest.where(F.col("parent").isNotNull()).groupBy(F.col("parent").alias("id")).agg(
-        F.count(F.lit(1)).alias("_c")
-    )
-    state = (
-        forest.join(children, "id", "left")
-        .select("id", F.col("parent").alias("up"), F.coalesce("_c", F.lit(0)).cast("long").alias("n"))
-        .checkpoint()
-    )
+    names = [c for c in weights.columns if c != "id"]
+    total = lambda prefix="": [F.sum(c).alias(f"{prefix}{c}") for c in names]
+    children = forest.where(F.col("parent").isNotNull()).join(weights, "id").groupBy(F.col("parent").alias("id")).agg(*total())
+    state = forest.join(children, "id", "left").withColumnRenamed("parent", "up").fillna(0, names).checkpoint()
     while state.where(F.col("up").isNotNull()).count() > 0:
-        gained = state.where(F.col("up").isNotNull()).groupBy(F.col("up").alias("id")).agg(F.sum("n").alias("_g"))
+        climbing = state.where(F.col("up").isNotNull())
+        gained = climbing.groupBy(F.col("up").alias("id")).agg(*total("_"))
         ups = state.select(F.col("id").alias("_u"), F.col("up").alias("_up2"))
-        climbed = state.where(F.col("up").isNotNull()).join(ups, F.col("up") == F.col("_u"), "left")
+        climbed = climbing.join(ups, F.col("up") == F.col("_u"), "left").select("id", F.col("_up2").alias("up"), *names)
         state = (
-            climbed.select("id", F.col("_up2").alias("up"), "n")
-            .unionByName(state.where(F.col("up").isNull()))
+            climbed.unionByName(state.where(F.col("up").isNull()))
             .join(gained, "id", "left")
-            .select("id", "up", (F.col("n") + F.coalesce("_g", F.lit(0))).cast("long").alias("n"))
+            .select("id", "up", *[(F.col(c) + F.coalesce(f"_{c}", F.lit(0))).cast("long").alias(c) for c in names])
             .checkpoint()
         )
-    return state.select("id", F.col("n").alias("n_desc"))
+    return state.drop("up")
+
+
+def descendant_counts(forest: DataFrame) -> DataFrame:
+    """``id, n_desc``: the number of descendants of every node of a forest."""
+    return descendant_sums(forest, forest.select("id", F.lit(1).cast("long").alias("n_desc")))
+
+
+def derivative_downloads(repo_ids: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``id, n_derivatives, derivative_downloads``: how many catalog ids derive from each of ``repo_ids``
+    over any number of steps, and their downloads; an id on a cycle derives from all others on it.
+
+    Ids that the catalog lacks can have derivatives too. ``catalog`` has one row per id."""
+    absent = repo_ids.select("id").distinct().join(catalog.select("id"), "id", "left_anti")
+    known = catalog.select("id", "base_model", F.coalesce("downloads", F.lit(0)).alias("d")).unionByName(
+        absent.select("id", F.lit(None).cast("string").alias("base_model"), F.lit(0).cast("long").alias("d"))
+    ).checkpoint()
+    parents = parent_links(known)
+    on_cycle, cuts = cycle_members(parents)
+    forest = cut_cycles(parents, cuts).checkpoint()
+    below = descendant_sums(forest, known.select("id", F.lit(1).cast("long").alias("n"), "d")).join(known.select("id", F.col("d").alias("own")), "id")
+    # everything that reaches a cycle reaches all of it: the tree of the id where the cycle was cut
+    roots = roots_and_depths(forest).join(on_cycle, "id", "left_semi").select("id", "root")
+    cycle = below.join(cuts, "id", "left_semi").select(F.col("id").alias("root"), F.col("n").alias("all_n"), (F.col("d") + F.col("own")).alias("all_d"))
+    found = repo_ids.select("id").join(below, "id").join(roots.join(cycle, "root").drop("root"), "id", "left")
+    return found.select("id", F.coalesce("all_n", "n").alias("n_derivatives"), F.coalesce(F.col("all_d") - F.col("own"), "d").alias("derivative_downloads"))
 
 
 def derivative_counts(catalog: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from catalink.functions.numeric import parse_long
 from catalink.functions.text import utrim
 from catalink.operators import catalog as cat
 from catalink.operators import clean, enrich, link, lookups, quality, rollup, rules, search, similar, stats
+from catalink.operators.lineage import derivative_downloads
 from catalink.operators.timeline import popularity_at
 from catalink.plans.integration import Integrated, integrate, linked_ids
 from catalink.presets import HIST_GROUPS, ZSCORE_COLUMNS
@@ -486,6 +487,15 @@ def popularity_at_measurement(spark: SparkSession, root: str) -> DataFrame:
     return popularity_at(linked, t.hub_repos)
 
 
+def popularity_with_derivatives(spark: SparkSession, root: str) -> DataFrame:
+    """Every integrated repository with the copies and fine-tunes derived from it and their downloads,
+    which its own download count misses."""
+    repos = _integrated(spark, root).llm_repo.select("hf_repo_id", "context_window", "hf_downloads").checkpoint()
+    catalog = cat.catalog_latest(Tables(spark, root).hub_repos, ["id", "base_model", "downloads"], then="base_model")
+    derived = derivative_downloads(repos.select(F.col("hf_repo_id").alias("id")), catalog)
+    return repos.join(derived.withColumnRenamed("id", "hf_repo_id"), "hf_repo_id")
+
+
 def link_rate_by_provider(spark: SparkSession, root: str) -> DataFrame:
     """Per trimmed provider: lines, linked lines, integrated lines and the link rate."""
     return (

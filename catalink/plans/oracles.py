@@ -583,6 +583,22 @@ SELECT m.kaggle_row_id, m.model_name, m.provider, p.id AS hf_repo_id, p.score
 FROM missed m LEFT JOIN proposals p ON p.text = m.text AND p.prefixes = m.prefixes AND p.token IS NOT DISTINCT FROM m.token
 """
 
+POPULARITY_WITH_DERIVATIVES_SQL = f"""{_INTEGRATED.replace("WITH ", "WITH RECURSIVE ", 1)},
+bases AS (
+  SELECT id, base_model, coalesce(downloads, 0) AS d FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY crawled_at DESC, downloads DESC NULLS LAST, likes DESC NULLS LAST, base_model DESC NULLS LAST) AS rn FROM hub_repos)
+  WHERE rn = 1
+),
+derived AS (
+  SELECT r.hf_repo_id, b.id, b.d FROM llm_repo r JOIN bases b ON b.base_model = r.hf_repo_id
+  UNION
+  SELECT x.hf_repo_id, b.id, b.d FROM derived x JOIN bases b ON b.base_model = x.id
+)
+SELECT r.hf_repo_id, r.context_window, r.hf_downloads, count(x.id) AS n_derivatives, CAST(coalesce(sum(x.d), 0) AS BIGINT) AS derivative_downloads
+FROM llm_repo r LEFT JOIN derived x ON x.hf_repo_id = r.hf_repo_id AND x.id <> r.hf_repo_id
+GROUP BY ALL
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "inspect_export": INSPECT_EXPORT_SQL,
     "preview_export": PREVIEW_EXPORT_SQL,
@@ -612,6 +628,9 @@ ORACLE_SQL: dict[str, str] = {
     "catalog_search": CATALOG_SEARCH_SQL,
     "link_candidates_at_scale": LINK_CANDIDATES_AT_SCALE_SQL,
     "link_stability": LINK_STABILITY_SQL,
+    "integrate_saved_run": INTEGRATE_ROWS_SQL,
+    "import_raw_export": CLEAN_OBSERVATIONS_SQL,
+    "popularity_with_derivatives": POPULARITY_WITH_DERIVATIVES_SQL,
     "relink_after_crawl": RELINK_AFTER_CRAWL_SQL,
     "loose_catalog_search": LOOSE_CATALOG_SEARCH_SQL,
     "link_missed_lines": LINK_MISSED_LINES_SQL,

@@ -12,7 +12,10 @@ is read as one document; the scan parses each document as a map and explodes it
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+import io
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,6 +77,56 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return df.withColumns(restored) if restored else df
 
 
+def _csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """``number, record`` of all records of CSV files, headers left out, numbered from 0 in the order of
+    the files and the records in them. The header of the first file has the number -1.
+
+    Files are read as lines in blocks. A line begins a record if an even number of quotes comes before
+    it; each block counts its quotes and records for both cases, and adding these up over the blocks
+    tells which case holds.
+    """
+    meta = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block")]
+    lines = spark.read.option("lineSep", "\n").text(path).select("value", *meta, F.monotonically_increasing_id().alias("place"))
+    block = Window.partitionBy("file", "block").orderBy("place")
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    lines = lines.withColumn("quotes", quotes).withColumn("odd", (F.sum("quotes").over(block) - F.col("quotes")) % 2 == 1)
+    filled = ~F.col("value").isin("", "\r")
+
+    counted = lines.groupBy("file", "block").agg(
+        (F.sum("quotes") % 2).alias("parity"), F.count_if(filled & ~F.col("odd")).alias("even_starts"), F.count_if(filled & F.col("odd")).alias("odd_starts")
+    )
+    # one row per block from here on
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    counted = counted.withColumn("inside", F.coalesce(F.sum("parity").over(earlier), F.lit(0)) % 2 == 1)
+    counted = counted.withColumn("starts", F.when(F.col("inside"), F.col("odd_starts")).otherwise(F.col("even_starts")))
+    order = Window.orderBy("file", "block")
+    blocks = counted.select(
+        "file", "block", "inside", (F.sum("starts").over(order) - F.col("starts")).alias("before"), F.dense_rank().over(Window.orderBy("file")).alias("headers"),
+        (F.row_number().over(Window.partitionBy("file").orderBy("block")) == 1).alias("first_block"),
+    )
+    placed = lines.join(blocks, ["file", "block"]).withColumn("begins", filled & (F.col("odd") == F.col("inside")))
+    placed = placed.withColumn("nth", F.count_if("begins").over(block)).where(F.col("begins") | (F.col("odd") != F.col("inside")))
+    header = F.col("first_block") & (F.col("nth") == 1) & (F.col("headers") > 1)
+    numbered = placed.where(~header).select((F.col("before") + F.col("nth") - 1 - F.col("headers")).alias("number"), F.struct("block", "place", "value").alias("line"))
+    joined = F.array_join(F.transform(F.array_sort(F.collect_list("line")), lambda x: x["value"]), "\n")
+    return numbered.groupBy("number").agg(F.regexp_replace(joined, r"\r\z", "").alias("record"))
+
+
+def csv_scan_numbered(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read headed CSV as text columns, with each record's position from 0 as column ``name``.
+
+    Large files are read by many tasks, also where cells hold line breaks. Quotes must be balanced, as
+    every CSV writer leaves them. Empty cells are NULL; a byte-order mark is ignored; all files have the
+    header of the first."""
+    records = _csv_records(spark, path)
+    header = records.where(F.col("number") == -1).first()
+    names = next(csv.reader(io.StringIO(header["record"].lstrip(BOM), newline=""))) if header else []
+    schema = T.StructType([T.StructField(f"c{k}", T.StringType()) for k in range(len(names))])
+    options = {k: v for k, v in _CSV_OPTIONS.items() if k not in ("header", "encoding")} | {"emptyValue": "", "maxCharsPerColumn": "-1"}
+    rows = records.where(F.col("number") >= 0).select("number", F.from_csv("record", schema.simpleString()[7:-1].replace(":", " "), options).alias("r"))
+    return rows.select(F.col("number").alias(name), *[F.col(f"r.c{k}").alias(n) for k, n in enumerate(names)])
+
+
 def keyed_json_sink(df: DataFrame, key: str, path: str, shards: int | None = None) -> None:
     """Write ``{key: record}`` documents, one per file, keeping NULLs and non-ASCII text.
 

@@ -299,13 +299,13 @@ def test_raw_file_gives_the_same_models_table(spark, data_dir, scratch):
     from catalink.plans.stored import import_raw_export
     from catalink.presets import DISPLAY_HEADERS
 
-    export = read_table(spark, f"{data_dir}/sf0.001", "model_export").where("instr(concat_ws('', model, provider), '\\n') = 0").orderBy("line_no")
+    export = read_table(spark, f"{data_dir}/sf0.001", "model_export").orderBy("line_no")
     named = export.select(*[F.col(name).alias(f" {h} ") for h, name in DISPLAY_HEADERS.items()]).coalesce(1)
     csv_sink(named, f"{scratch}/raw.csv", bom=True)
     whole = rows_of(import_raw_export(spark, f"{scratch}/raw.csv"))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
     try:
-        parts = rows_of(import_raw_export(spark, f"{scratch}/raw.csv", multi_line=False))
+        parts = rows_of(import_raw_export(spark, f"{scratch}/raw.csv"))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert whole == parts and sorted(r[0] for r in whole) == list(range(export.count()))
