@@ -5,8 +5,8 @@ text nodes are long and hold punctuation; menus, lists of links and notices don'
 mean length of text outside links and the mean number of punctuation marks are computed, smoothed
 over the page and multiplied; paths above a share of the page's mean are content. The element that
 holds most of the content is the article, and its content is returned without the parts whose element
-or class name marks them as something else; a single telling word within an id counts only where the
-paths agree. Short text beside content, such as lists and captions,
+or class name marks them as something else; a single telling word within an id, or one that topics have
+too, counts only where the paths agree. Short text beside content, such as lists and captions,
 belongs to an article element too; links to other pages and what stands only among them does not.
 """
 
@@ -22,8 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
-RAW = set("script style noscript template title textarea iframe svg math object select noframes".split())
+INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr"
+             " math mrow mi mn mo mtext msup msub msubsup mfrac msqrt mroot mover munder munderover mstyle mpadded semantics".split())
+RAW = set("script style noscript template title textarea iframe svg annotation object select noframes".split())
+#: Of these, elements whose missing end tag doesn't turn the rest of the page into their text.
+UNCLOSED = set("noscript template svg annotation object select noframes".split())
 NEVER = RAW | set("head nav aside footer menu dialog button video audio canvas map".split())
 CONTAINERS = set("html body div section article main td center form table tbody tr blockquote".split())
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -38,6 +41,9 @@ _OTHER_PARTS = (
     r"|newsletter|notices?|popup|promo\w*|recommended|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget|alert|complementary|contentinfo"
 )
 _BOILERPLATE = re.compile(rf"(?:^|[\s_-])(?:{_OTHER_PARTS})(?:$|[\s_-])", re.I)
+#: Words that also begin names made from a topic, such as share-prices; the paths must confirm them.
+_TOPICS = r"ads?|alert|banner|footer|header|menu|nav|notices?|recommended|related|replies|respond|share|sharing|social|subscribe|toolbar|widget"
+_CERTAIN = re.compile(rf"(?:^|[\s_-])(?!(?:{_TOPICS})(?:$|[\s_-]))(?:{_OTHER_PARTS})(?:$|[\s_-])", re.I)
 #: Names made only of such words and of words for places and shapes on a page. Names made from a title have others too.
 _WHOLLY_BOILERPLATE = re.compile(
     rf"(?:^|\s)(?=\S*?(?<![^\s_-])(?:{_OTHER_PARTS})(?![^\s_-]))(?:(?:{_OTHER_PARTS}|site|page|post|posts|article|articles|stories|links?|list|items?|area|section|wrap|wrapper|container|content|inner|outer"
@@ -49,15 +55,17 @@ _PUNCTUATION = re.compile(r"[.,;:!?、。，？！]")
 
 
 class Element:
-    __slots__ = ("name", "parent", "label", "dropped", "holds", "score", "link", "marked", "doubtful", "size")
+    __slots__ = ("name", "parent", "label", "dropped", "holds", "score", "link", "heading", "marked", "doubtful", "size")
 
     def __init__(self, name: str, parent: Element | None, label: str = "", own_id: str = ""):
         self.name, self.parent, self.label = name, parent, label
-        self.holds, self.score, self.link = False, 0.0, name == "a"
+        self.holds, self.score = False, 0.0
+        self.link = name == "a" or parent is not None and parent.link
+        self.heading = bool(_HEADING.fullmatch(name)) or parent is not None and parent.heading
         # Ids are often made from titles, and so are all names of headings and sections: one word in them tells little.
         titled = name in ("article", "section") or bool(_HEADING.fullmatch(name))
-        self.marked = bool(_WHOLLY_BOILERPLATE.search(f"{label} {own_id}") or not titled and _BOILERPLATE.search(label))
-        self.doubtful, self.size = not (self.marked or titled) and name not in ("html", "body", "main") and bool(_BOILERPLATE.search(own_id)), 0.0
+        self.marked = bool(_WHOLLY_BOILERPLATE.search(f"{label} {own_id}") or not titled and _CERTAIN.search(label))
+        self.doubtful, self.size = not (self.marked or titled) and name not in ("html", "body", "main") and bool(_BOILERPLATE.search(f"{label} {own_id}")), 0.0
         marked = self.marked and name not in ("html", "body", "main")
         self.dropped = "always" if name in NEVER else "unless it holds the article" if marked or name in ("form", "header") else ""
 
@@ -85,7 +93,7 @@ def blocks_of(html: str) -> list[tuple[Element, str, int]]:
         if raw and stack[-1].name not in RAW:
             text = unescape(raw) if "&" in raw else raw
             parts.append(text)
-            if any(x.link for x in stack[-8:]):
+            if stack[-1].link:
                 linked += len(text.strip())
 
     at = 0
@@ -116,14 +124,14 @@ def blocks_of(html: str) -> list[tuple[Element, str, int]]:
             continue
         named = [(x[0].lower() == "id", "".join(x[1:])) for x in _NAMED.findall(m["rest"])] if m["rest"] else []
         stack.append(Element(name, stack[-1], *(" ".join(x for is_id, x in named if is_id == k) for k in (False, True))))
-        if name == "a" and _WITHIN_PAGE.search(m["rest"]) and any(_HEADING.fullmatch(x.name) for x in stack[-4:]):
+        if name == "a" and _WITHIN_PAGE.search(m["rest"]) and stack[-1].heading:
             stack[-1].link = False  # a heading's link to itself
         if name in ("article", "main", "h1") and not stack[-1].marked:
             for x in stack[:-1]:
                 x.holds = True
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
+            at = end.end() if end else at if name in UNCLOSED else len(html)
             stack.pop()
     add(html[at:])
     close_block()

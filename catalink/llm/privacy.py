@@ -43,9 +43,9 @@ BASE_KINDS = [
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+", f"length({_DIGITS}) BETWEEN 9 AND 15", 0.7, "phone|tel|call|fax|mobile|telefon|appel|llamar"),
 ]
 MORE_KINDS = [
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3})?+(?![A-Za-z0-9])", "",
+    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3}(?![A-Za-z0-9]))?+(?![A-Za-z0-9])", "",
          _MOD_97.format(f"concat(substr({_ACCOUNT}, 5), left({_ACCOUNT}, 4))"), 0.7, "iban|account|konto|compte|cuenta"),
-    Kind("local_phone", r"(?<![0-9+.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9.-])", "", "true", 0.3, "phone|tel|call|fax|mobile|telefon|appel|llamar"),
+    Kind("local_phone", r"(?<![0-9+.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-]|\.[0-9])", "", "true", 0.3, "phone|tel|call|fax|mobile|telefon|appel|llamar"),
 ]
 KINDS = BASE_KINDS + MORE_KINDS
 _SPAN = "array<struct<kind:string,start:bigint,end:bigint,score:double>>"
@@ -75,10 +75,6 @@ def _between(k: Kind, text: str) -> str:
     return f"CASE WHEN exists(_m_{k.name}, x -> {k.check}) THEN split({text}, r'{k.pattern}', -1) ELSE array() END AS _g_{k.name}"
 
 
-def _quoted(columns: list[str]) -> list[str]:
-    return [f"`{c}`" for c in columns]
-
-
 def _settled(column: str, name: str) -> str:
     """SQL that returns a computed column as a generator does. Filters on it then stay above, where
     the optimizer would otherwise repeat the whole computation inside them."""
@@ -108,15 +104,18 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Kinds are masked one after the other, so that data next to each other are both found. A NULL
     text stays NULL.
     """
-    rest = _quoted([c for c in docs.columns if c != text_col])
-    rows = docs.withColumnRenamed(text_col, "_t")
+    # names of their own keep the other columns apart from those computed here
+    names = [f"_c{n}" for n in range(len(docs.columns))]
+    rest = [n for n, c in zip(names, docs.columns, strict=True) if c != text_col]
+    rows = docs.toDF(*["_t" if c == text_col else n for n, c in zip(names, docs.columns, strict=True)])
     for k in KINDS:
         rows = rows.selectExpr(*rest, "_t", _matches(k, "_t")).selectExpr(*rest, "_t", f"_m_{k.name}", _between(k, "_t"))
         rows = rows.selectExpr(*rest, "_t", f"_m_{k.name}", f"_g_{k.name}", _spans(k))
         part = f"concat(_g_{k.name}[i], CASE WHEN i >= size(_m_{k.name}) THEN '' WHEN exists(array(_m_{k.name}[i]), x -> {k.check}) THEN '[{k.name}]' ELSE _m_{k.name}[i] END)"
         joined = f"CASE WHEN size(_s_{k.name}) > 0 THEN array_join(transform(sequence(0, size(_g_{k.name}) - 1), i -> {part}), '') ELSE _t END AS _t"
         rows = rows.selectExpr(*rest, joined)
-    return rows.selectExpr(*rest, _settled("_t", f"`{text_col}`")).select(*docs.columns)
+    rows = rows.selectExpr(*rest, _settled("_t", "_masked"))
+    return rows.select(*["_masked" if c == text_col else n for n, c in zip(names, docs.columns, strict=True)]).toDF(*docs.columns)
 
 
 def personal_data_digest(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

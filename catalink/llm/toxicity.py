@@ -13,6 +13,7 @@ import heapq
 import math
 import re
 from collections.abc import Iterable, Iterator
+from hashlib import md5
 from typing import NamedTuple
 
 import numpy as np
@@ -37,8 +38,9 @@ def words_of(text: str) -> list[str]:
 
 
 def units_of(word: str) -> list[str]:
-    """The word itself and its prefixes, the most specific first."""
-    return [word[:_LONGEST] + WHOLE, *(word[:n] for n in reversed(PREFIXES) if n <= len(word))]
+    """The word itself and its prefixes, the most specific first. A hash stands for the rest of long words."""
+    own = word if len(word) <= _LONGEST else word[:_LONGEST] + md5(word.encode()).hexdigest()
+    return [own + WHOLE, *(word[:n] for n in reversed(PREFIXES) if n <= len(word))]
 
 
 class Model(NamedTuple):
@@ -55,10 +57,11 @@ def segments(scores: Iterable[tuple[int, float]], drift: float) -> list[tuple[in
     """All maximal-scoring segments (first, last, score) of a sequence in which the positions given
     have these scores and all others ``-drift``.
 
-    Candidates are kept with the running sum before and after them; a new one is merged leftwards
-    while that gives a higher sum, which takes linear time in all.
+    Candidates are kept with the running sum before and after them, and the place of the last earlier
+    one with a lower sum before it. A new one is merged leftwards along these places while that gives a
+    higher sum, which takes linear time in all.
     """
-    kept: list[tuple[int, int, float, float]] = []
+    kept: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for at, score in scores:
         total -= drift * (at - last - 1)
@@ -66,16 +69,17 @@ def segments(scores: Iterable[tuple[int, float]], drift: float) -> list[tuple[in
         first, before, total = at, total, total + score
         if score <= 0:
             continue
+        k = len(kept) - 1
         while True:
-            k = len(kept) - 1
             while k >= 0 and kept[k][2] >= before:
-                k -= 1
+                k = kept[k][4]
             if k < 0 or kept[k][3] >= total:
-                kept.append((first, at, before, total))
+                kept.append((first, at, before, total, k))
                 break
-            first, before = kept[k][0], kept[k][2]
+            first, _, before, _, lower = kept[k]
             del kept[k:]
-    return [(a, b, after - before) for a, b, before, after in kept]
+            k = lower
+    return [(a, b, after - before) for a, b, before, after, _ in kept]
 
 
 def _sampled(labels: DataFrame, docs: DataFrame, id_col: str, text_col: str, label_col: str, most: int) -> DataFrame:
@@ -110,12 +114,13 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
             yield pa.RecordBatch.from_arrays([b.column(1), pa.array([_signature(w) for w in words], pa.int64()), pa.array([len(w) for w in words], pa.int64()), pa.array([sorted(set(w)) for w in words], pa.list_(pa.string()))], ["label", "signature", "n_words", "words"])
 
     texts = sample.mapInArrow(sign, "label int, signature bigint, n_words bigint, words array<string>")
-    texts = texts.groupBy("label", "signature").agg(F.first("n_words").alias("n_words"), F.first("words").alias("words")).checkpoint()
+    texts = texts.groupBy("label", "signature").agg(F.min(F.struct("n_words", "words")).alias("one")).select("label", "signature", "one.*").checkpoint()
     by_label = {r.label: r for r in texts.groupBy("label").agg(F.count(F.lit(1)).alias("texts"), F.sum("n_words").alias("words")).collect()}
     toxic, clean = (by_label[k].texts if k in by_label else 0 for k in (1, 0))
     if not toxic or not clean:
         return Model({}, drift, 1.0, 1.0, toxic / max(1, toxic + clean))
-    of_word = lambda w: F.array(F.concat(F.substring(w, 1, _LONGEST), F.lit(WHOLE)), *[F.when(F.length(w) >= n, F.substring(w, 1, n)) for n in PREFIXES])
+    own = lambda w: F.when(F.length(w) <= _LONGEST, w).otherwise(F.concat(F.substring(w, 1, _LONGEST), F.md5(w.cast("binary"))))
+    of_word = lambda w: F.array(F.concat(own(w), F.lit(WHOLE)), *[F.when(F.length(w) >= n, F.substring(w, 1, n)) for n in PREFIXES])
     of_text = F.array_compact(F.array_distinct(F.flatten(F.transform("words", of_word))))
     units = texts.select("label", "signature", "n_words", F.explode(of_text).alias("unit"))
     counts = units.groupBy("unit").agg(F.count_if(F.col("label") == 1).alias("t"), F.count_if(F.col("label") == 0).alias("c")).where("t > 1")

@@ -81,6 +81,21 @@ def test_checksums_context_and_masking(spark):
     assert masked[2].text is None and masked[2].kind == 6
 
 
+def test_spans_before_other_text_and_clashing_names(spark):
+    """Made-up numbers; the account number has a valid checksum."""
+    texts = ["ES91 2100 0418 4502 0005 1332 Gracias", "call 555-123-4567.", "call 555-123-4567.8"]
+    docs = spark.createDataFrame([(t, "a", "b", n) for n, t in enumerate(texts)], "text string, _t string, _m_email string, `x.y` int")
+    masked = privacy.mask_personal_data(docs)
+    assert masked.columns == docs.columns
+    assert sorted(map(tuple, masked.collect()), key=lambda r: r[3]) == [("[iban] Gracias", "a", "b", 0), ("call [local_phone].", "a", "b", 1), (texts[2], "a", "b", 2)]
+
+
+def test_segments_take_linear_time():
+    falling = [(20 * k, 1.0) for k in range(200_000)]
+    assert len(toxicity.segments(falling, 0.1)) == len(falling)
+    assert len(toxicity.segments([(2 * k, 1.0) for k in range(200_000)], 0.1)) == 1
+
+
 def test_segments_are_maximal():
     def sums(x, a, b):
         return sum(x[a : b + 1])
