@@ -16,6 +16,7 @@ from catalink.operators import catalog as cat
 from catalink.operators import clean, enrich, link, lookups, quality, rollup, rules, search, similar, stats
 from catalink.operators.lineage import derivative_downloads
 from catalink.operators.timeline import popularity_at
+from catalink.operators.tradeoffs import unbeaten
 from catalink.plans.integration import Integrated, integrate, linked_ids
 from catalink.presets import HIST_GROUPS, ZSCORE_COLUMNS
 from catalink.session import ensure_checkpoint_dir, work_dir
@@ -62,6 +63,14 @@ def clean_observations(spark: SparkSession, root: str) -> DataFrame:
     return clean.clean_observations(Tables(spark, root).model_export)
 
 
+def best_tradeoffs(spark: SparkSession, root: str) -> DataFrame:
+    """Export lines that no other line beats on context window, speed, latency, benchmark and price
+    together, to choose a model from."""
+    more, less = ["context_window", "speed_tokens_per_sec", "benchmark_mmlu"], ["latency_sec", "price_per_million_tokens"]
+    columns = ["kaggle_row_id", "model_name", "provider", "context_window", "speed_tokens_per_sec", "latency_sec", "benchmark_mmlu", "price_per_million_tokens"]
+    return unbeaten(clean_observations(spark, root).select(*columns), more, less).select(*columns)
+
+
 def normalize_text(spark: SparkSession, root: str) -> DataFrame:
     """Each raw model and provider spelling with its trimmed and matching forms."""
     return clean.normalize_text(Tables(spark, root).model_export)

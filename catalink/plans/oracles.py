@@ -599,6 +599,20 @@ FROM llm_repo r LEFT JOIN derived x ON x.hf_repo_id = r.hf_repo_id AND x.id <> r
 GROUP BY ALL
 """
 
+BEST_TRADEOFFS_SQL = f"""
+WITH models AS (
+  SELECT kaggle_row_id, model_name, provider, context_window, speed_tokens_per_sec, latency_sec, benchmark_mmlu, price_per_million_tokens
+  FROM ({CLEAN_OBSERVATIONS_SQL})
+  WHERE context_window + speed_tokens_per_sec + latency_sec + benchmark_mmlu + price_per_million_tokens IS NOT NULL
+)
+SELECT * FROM models m WHERE NOT EXISTS (
+  SELECT 1 FROM models b
+  WHERE b.context_window >= m.context_window AND b.speed_tokens_per_sec >= m.speed_tokens_per_sec AND b.benchmark_mmlu >= m.benchmark_mmlu
+    AND b.latency_sec <= m.latency_sec AND b.price_per_million_tokens <= m.price_per_million_tokens
+    AND (b.context_window > m.context_window OR b.speed_tokens_per_sec > m.speed_tokens_per_sec OR b.benchmark_mmlu > m.benchmark_mmlu
+      OR b.latency_sec < m.latency_sec OR b.price_per_million_tokens < m.price_per_million_tokens))
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "inspect_export": INSPECT_EXPORT_SQL,
     "preview_export": PREVIEW_EXPORT_SQL,
@@ -631,6 +645,7 @@ ORACLE_SQL: dict[str, str] = {
     "integrate_saved_run": INTEGRATE_ROWS_SQL,
     "import_raw_export": CLEAN_OBSERVATIONS_SQL,
     "popularity_with_derivatives": POPULARITY_WITH_DERIVATIVES_SQL,
+    "best_tradeoffs": BEST_TRADEOFFS_SQL,
     "relink_after_crawl": RELINK_AFTER_CRAWL_SQL,
     "loose_catalog_search": LOOSE_CATALOG_SEARCH_SQL,
     "link_missed_lines": LINK_MISSED_LINES_SQL,
