@@ -22,6 +22,8 @@ from catalink.session import ensure_checkpoint_dir
 
 #: Words whose ids each worker remembers, from one task to the next.
 CACHED_WORDS = 1_500_000
+#: Bytes of text whose new words are encoded together.
+GROUP_BYTES = 1 << 21
 #: Marks at the end of a word that are encoded on their own.
 MARKS = b".,;:!?"
 #: Rows that are ranked together.
@@ -36,13 +38,13 @@ def _encoder(tokenizer: str):
     return Tokenizer.from_str(tokenizer), {}
 
 
-def _ids(words: list[bytes], encoder, known: dict[bytes, bytes]) -> bytes:
-    """The ids of all words, four bytes each. Words met first, the frequent ones, are remembered.
+def _learn(words: set[bytes], encoder, known: dict[bytes, bytes]) -> dict[bytes, bytes]:
+    """The ids of new words, four bytes each. Those met first, the frequent ones, are also remembered.
 
     A new word is looked up without the marks behind it and in lower case before it is encoded.
     """
     split = {}
-    for w in {w for w in words if w not in known}:
+    for w in words:
         stem = w.rstrip(MARKS)
         split[w] = (stem.lower(), w[len(stem) :]) if stem[-1:].isalnum() else (w, b"")
     new = [*{part for parts in split.values() for part in parts if part and part not in known}]
@@ -52,8 +54,21 @@ def _ids(words: list[bytes], encoder, known: dict[bytes, bytes]) -> bytes:
     fresh |= {w: ids_of(stem) + ids_of(marks) for w, (stem, marks) in split.items()}
     if len(known) < CACHED_WORDS:
         known.update(fresh)
-        return b"".join([known[w] for w in words])
-    return b"".join([known[w] if w in known else fresh[w] for w in words])
+    return fresh
+
+
+def _texts_ids(texts: pa.Array, encoder, known: dict[bytes, bytes]) -> Iterator[bytes]:
+    """The ids of each text. New words of many texts are encoded in one call."""
+    group, size = [], 0
+    for k, value in enumerate(texts):
+        text = value.as_py() or b""
+        group.append(text.split())
+        size += len(text)
+        if size >= GROUP_BYTES or k == len(texts) - 1:
+            fresh = _learn({w for words in group for w in words if w not in known}, encoder, known)
+            for words in group:
+                yield b"".join([known[w] if w in known else fresh[w] for w in words])
+            group, size = [], 0
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int, id_col: str = "doc_id", text_col: str = "text", keep_ids: bool = False) -> DataFrame:
@@ -70,8 +85,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int, id
         end = np.uint32(end_id).tobytes()
         for b in batches:
             row, start, length, crc, total, kept = [], [], [], [], [], []
-            for k, value in enumerate(b.column(1)):
-                ids = _ids((value.as_py() or b"").split(), encoder, known) + end
+            for k, found in enumerate(_texts_ids(b.column(1), encoder, known)):
+                ids = found + end
                 for at in range(0, len(ids), 4 * size):
                     piece = ids[at : at + 4 * size]
                     row.append(k)
@@ -100,7 +115,15 @@ def plan_packs(histogram: dict[int, int], size: int) -> list[tuple[tuple[int, ..
             if packs and packs[0][0] + length <= size:
                 filled, _, pattern, count = heapq.heappop(packs)
             else:
-                filled, pattern, count = 0, (), left
+                # no pack has room: fill new ones with as many pieces of this length as they hold
+                each = min(size // length, left)
+                made += 1
+                grown.append((each * length, made, (length,) * each, left // each))
+                left %= each
+                if left:
+                    made += 1
+                    grown.append((left * length, made, (length,) * left, 1))
+                break
             used = min(left, count)
             made += 1
             grown.append((filled + length, made, (*pattern, length), used))

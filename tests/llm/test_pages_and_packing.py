@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -37,6 +38,26 @@ def test_links_and_teasers_inside_the_article():
         assert html.main_text(page) == "\n".join(["Title", text, text, "Things", *["salt"] * 9, "Short."])
 
 
+def test_topics_formulas_and_unclosed_elements():
+    """Made-up pages."""
+    long = "<p>A long paragraph, which goes on, and on, with many words in it, and more of them; then it ends.</p>" * 2
+    line = "A long paragraph, which goes on, and on, with many words in it, and more of them; then it ends."
+    for name in ("share-prices", "related-work", "social-history", "alert-systems"):
+        page = f"<article>{long}<div class='{name}'>{long}</div><div class='comments'>{long}</div></article>"
+        assert html.main_text(page) == "\n".join([line] * 4)
+    assert html.main_text(f"<article>{long}<p>So <math><mi>x</mi><mo>=</mo><mn>1</mn></math> holds.</p></article>").endswith("\nSo x=1 holds.")
+    assert html.main_text(f"<article>{long}<object data='x'>{long}</article>") == "\n".join([line] * 4)
+
+
+def test_packs_are_nearly_full():
+    rng = random.Random(9)
+    for lengths in ([300] * 1000, [rng.randint(290, 310) for _ in range(2100)], [1] * 5000, [], [4096, 4095, 1], [rng.randint(1, 4096) for _ in range(3000)]):
+        plan = packing.plan_packs(dict(Counter(lengths)), 4096)
+        assert Counter(n for pattern, count in plan for n in pattern * count) == Counter(lengths)
+        assert all(sum(pattern) <= 4096 for pattern, _ in plan)
+        assert sum(count for _, count in plan) <= 1.1 * sum(lengths) / 4096 + 1
+
+
 def test_ids_made_from_titles():
     """Made-up pages."""
     long = "A long paragraph, which goes on, and on, with many words in it, and more of them; then it ends."
