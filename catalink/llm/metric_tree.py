@@ -121,7 +121,8 @@ def build_tree(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "em
         raise ValueError("vectors are too long for exact inner products")
     space = Space(size or 0, longest or 0.0, "<i2" if (longest or 0) < 1 << 30 else "<i4")
     rows = rows.withColumn("vector", F.col("vector").cast("array<int>"))
-    taken = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toArrow()
+    taken = rows.where(F.pmod(F.xxhash64("id"), F.lit(total // SAMPLE + 1)) == 0).limit(2 * SAMPLE).toArrow()
+    taken = taken if len(taken) else rows.limit(1).toArrow()
     sample = taken.column("id").to_numpy(), space.matrix(taken.column("vector")).astype(float)
     root = _spread(space, sample[1], min(CELLS, total // SPLIT_ROWS * 4 + 1)) if total else sample[1]
 

@@ -28,7 +28,7 @@ from catalink.session import ensure_checkpoint_dir
 #: Letters of a word, after A-Z were read as lower case.
 LETTERS = "a-zÀ-ÿ"
 #: Distinct words that a task counts before it passes them on.
-COUNTED = 500_000
+COUNTED = 250_000
 #: About as many words are searched in one task, and the number of sampled words that decide so.
 CELL, SAMPLE = 20_000, 50_000
 #: Words in a leaf of a tree, and letters that are compared at a time.
@@ -158,7 +158,7 @@ def _cells(words: DataFrame) -> dict[int, Box]:
     """Per word length the upper levels of its tree; leaves are numbered and know how many parts to
     deal their words into, for words that differ only in the order of letters."""
     total = words.count()
-    sample = [r["word"] for r in words.orderBy(F.xxhash64("word")).limit(SAMPLE).select("word").collect()]
+    sample = [r["word"] for r in words.where(F.pmod(F.xxhash64("word"), F.lit(total // SAMPLE + 1)) == 0).select("word").collect()]
     capacity = max(1, CELL * len(sample) // max(total, 1))
     by_length: dict[int, list[str]] = {}
     for word in sample:
