@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalink.functions.numeric import parse_long
-from catalink.functions.text import utrim
+from catalink.functions.text import is_blank, matching_form, utrim
 from catalink.operators import catalog as cat
 from catalink.operators import clean, enrich, link, lookups, quality, rollup, rules, search, similar, stats
 from catalink.operators.lineage import derivative_downloads
+from catalink.operators.nearest import k_nearest
 from catalink.operators.timeline import popularity_at
 from catalink.operators.tradeoffs import unbeaten
 from catalink.plans.integration import Integrated, integrate, linked_ids
@@ -505,6 +506,22 @@ def popularity_with_derivatives(spark: SparkSession, root: str) -> DataFrame:
     return repos.join(derived.withColumnRenamed("id", "hf_repo_id"), "hf_repo_id")
 
 
+def open_alternatives(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """For each closed provider's model, the ``k`` integrated open repositories that perform most like it.
+
+    Differences in context window, latency, speed and benchmark score are measured in deviations
+    over all repositories, so that each counts alike."""
+    measures = ["context_window", "latency_sec", "speed_tokens_per_sec", "benchmark_mmlu"]
+    t = Tables(spark, root)
+    closed = t.model_export.where(t.rules.is_closed("provider") & ~is_blank("model"))
+    lines = clean.clean_observations(closed).select(matching_form("provider").alias("provider"), matching_form("model_name").alias("model"), *measures)
+    models = lines.groupBy("provider", "model").agg(F.max("context_window").alias("context_window"), *[F.median(m).alias(m) for m in measures[1:]])
+    repos = _integrated(spark, root).llm_repo.select("hf_repo_id", "hf_downloads", *measures).checkpoint()
+    scales = {c: deviation for c, _, deviation in stats.ZScoreModel.fit(repos, measures).stats}
+    found = k_nearest(models, repos, ["provider", "model"], scales, k, [F.desc("hf_downloads"), F.col("hf_repo_id")])
+    return found.select("provider", "model", "rank", "hf_repo_id", "distance")
+
+
 def link_rate_by_provider(spark: SparkSession, root: str) -> DataFrame:
     """Per trimmed provider: lines, linked lines, integrated lines and the link rate."""
     return (

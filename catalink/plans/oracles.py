@@ -613,6 +613,25 @@ SELECT * FROM models m WHERE NOT EXISTS (
       OR b.latency_sec < m.latency_sec OR b.price_per_million_tokens < m.price_per_million_tokens))
 """
 
+_ALIKE = ("context_window", "latency_sec", "speed_tokens_per_sec", "benchmark_mmlu")
+_APART = " + ".join(f"coalesce(pow((m.{c} - r.{c}) / nullif((SELECT stddev_pop({c}) FROM llm_repo), 0), 2), 0)" for c in _ALIKE)
+OPEN_ALTERNATIVES_SQL = f"""{_INTEGRATED},
+closed_models AS (
+  SELECT {_match('provider')} AS provider, {_match('model_name')} AS model, max(context_window) AS context_window,
+    median(latency_sec) AS latency_sec, median(speed_tokens_per_sec) AS speed_tokens_per_sec, median(benchmark_mmlu) AS benchmark_mmlu
+  FROM ({CLEAN_OBSERVATIONS_SQL})
+  WHERE {_match('provider')} IN (SELECT keyword FROM provider_rules WHERE match_kind = 'equals') AND {_trim('model_name')} <> ''
+  GROUP BY 1, 2
+),
+pairs AS (
+  SELECT m.provider, m.model, r.hf_repo_id, r.hf_downloads, round(sqrt({_APART}), 6) AS distance
+  FROM closed_models m, llm_repo r
+  WHERE {" AND ".join(f"m.{c} IS NOT NULL AND r.{c} IS NOT NULL" for c in _ALIKE)}
+)
+SELECT provider, model, CAST(row_number() OVER (PARTITION BY provider, model ORDER BY distance, hf_downloads DESC, hf_repo_id) AS INT) AS rank, hf_repo_id, distance
+FROM pairs QUALIFY rank <= 5
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "inspect_export": INSPECT_EXPORT_SQL,
     "preview_export": PREVIEW_EXPORT_SQL,
@@ -646,6 +665,7 @@ ORACLE_SQL: dict[str, str] = {
     "import_raw_export": CLEAN_OBSERVATIONS_SQL,
     "popularity_with_derivatives": POPULARITY_WITH_DERIVATIVES_SQL,
     "best_tradeoffs": BEST_TRADEOFFS_SQL,
+    "open_alternatives": OPEN_ALTERNATIVES_SQL,
     "relink_after_crawl": RELINK_AFTER_CRAWL_SQL,
     "loose_catalog_search": LOOSE_CATALOG_SEARCH_SQL,
     "link_missed_lines": LINK_MISSED_LINES_SQL,
