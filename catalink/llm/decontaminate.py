@@ -11,9 +11,8 @@ The test items travel to the documents, in blocks of bounded size; documents are
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +21,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from catalink.llm.words import BASE, WordHasher, blocks, mix
+from catalink.llm.words import BASE, WordHasher, blocks, mix, powers
 
 #: Bytes of test items that are sent to the workers at once.
 BLOCK_BYTES = 32 << 20
 _FILTER_BITS = 22
 
 
+def _up(n: int) -> np.ndarray:
+    """The first ``n`` powers of the hash's base."""
+    return _powers_of(BASE, 1 << n.bit_length())[:n]
+
+
+def _down(n: int) -> np.ndarray:
+    return _powers_of(pow(BASE, -1, 1 << 64), 1 << n.bit_length())[:n]
+
+
+@lru_cache(maxsize=64)
+def _powers_of(base: int, n: int) -> np.ndarray:
+    return powers(base, n)
+
+
 def running_hashes(words: np.ndarray, n: int) -> np.ndarray:
     """The Karp-Rabin hash of every run of ``n`` words."""
     out = np.zeros(max(0, len(words) - n + 1), np.uint64)
@@ -37,76 +50,123 @@ def running_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
-def tiles(at_doc: np.ndarray, at_item: np.ndarray, n: int) -> list[tuple[int, int, int]]:
-    """Greedy tiling from seeds (positions of equal runs of ``n`` words): (doc, item, length) each."""
-    order = np.lexsort((at_doc, at_doc - at_item))
-    d, i = at_doc[order], at_item[order]
-    cut = np.flatnonzero(np.concatenate(([True], (np.diff(d) != 1) | (np.diff(d - i) != 0), [True])))
-    waiting = [(-int(b - a + n - 1), int(d[a]), int(i[a])) for a, b in zip(cut, cut[1:], strict=False)]
-    heapq.heapify(waiting)
-    used_doc, used_item, found = set(), set(), []
-    while waiting:
-        length, doc, item = heapq.heappop(waiting)
-        free = [doc + k not in used_doc and item + k not in used_item for k in range(-length)]
-        if all(free):
-            found.append((doc, item, -length))
-            used_doc.update(range(doc, doc - length))
-            used_item.update(range(item, item - length))
-            continue
-        edge = np.flatnonzero(np.diff(np.array([False, *free, False]).astype(np.int8)))
-        for a, b in zip(edge[::2].tolist(), edge[1::2].tolist(), strict=True):
-            if b - a >= n:
-                heapq.heappush(waiting, (a - b, doc + a, item + a))
+def _windows(at: np.ndarray, seed: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of all runs of ``length`` neighbouring seeds; ``at`` rises."""
+    n = max(0, len(at) - length + 1)
+    whole = at[length - 1 :] - at[:n] == length - 1
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(seed * _up(len(seed)))])
+    return at[:n][whole], mix(((sums[length:] - sums[:n]) * _down(n))[whole])
+
+
+def tiles(at_doc: np.ndarray, seed_doc: np.ndarray, at_item: np.ndarray, seed_item: np.ndarray, n: int) -> list[tuple[int, int, int]]:
+    """Greedy tiling from the places and hashes of the runs of ``n`` words of two texts: (doc, item, length) each.
+
+    The longest common run is found by halving: where one of some length exists, so does a shorter one.
+    Its words are then taken out of both texts. Time and memory grow with the number of places, not of pairs.
+    """
+    found, most = [], min(len(at_doc), len(at_item))
+    while len(at_doc) and len(at_item):
+        low, high = 0, min(most, len(at_doc), len(at_item))
+        while low < high:
+            middle = (low + high + 1) // 2
+            common = np.isin(_windows(at_item, seed_item, middle)[1], _windows(at_doc, seed_doc, middle)[1]).any()
+            low, high = (middle, high) if common else (low, middle - 1)
+        if not low:
+            break
+        most, length = low, low + n - 1
+        doc, doc_hash = _windows(at_doc, seed_doc, low)
+        item, item_hash = _windows(at_item, seed_item, low)
+        places: dict[int, list[int]] = {}
+        for i, h in zip(item[::-1].tolist(), item_hash[::-1].tolist(), strict=True):
+            places.setdefault(h, []).append(i)
+        hit = np.isin(doc_hash, item_hash)
+        taken, free, new = set(), 0, []
+        for d, h in zip(doc[hit].tolist(), doc_hash[hit].tolist(), strict=True):
+            if d < free or h not in places:
+                continue
+            left = places[h]
+            while left and (left[-1] in taken or left[-1] + length - 1 in taken):
+                left.pop()
+            if not left:
+                del places[h]
+                if not places:
+                    break
+                continue
+            i = left.pop()
+            new.append((d, i, length))
+            taken.update(range(i, i + length))
+            free = d + length
+        found += new
+        at_doc, seed_doc = _without(at_doc, seed_doc, [d for d, _, _ in new], length, n)
+        at_item, seed_item = _without(at_item, seed_item, sorted(i for _, i, _ in new), length, n)
     return found
 
 
+def _without(at: np.ndarray, seed: np.ndarray, starts: list[int], length: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``n`` words that share no word with the tiles at ``starts``."""
+    low, high = np.searchsorted(at, np.array(starts) - n + 1), np.searchsorted(at, np.array(starts) + length)
+    change = np.zeros(len(at) + 1, np.int64)
+    np.add.at(change, low, 1)
+    np.add.at(change, high, -1)
+    free = np.cumsum(change[:-1]) == 0
+    return at[free], seed[free]
+
+
 def _bytes(text: str | None) -> bytes:
     """A text as bytes in lower case, accented letters included."""
     return (text or "").lower().encode("utf-8", "replace")
 
 
 class Items:
-    """Test items with an index from seeds to their places."""
+    """Test items with an index from seeds to their places. Items of fewer than ``n`` words are one seed each."""
 
     def __init__(self, texts: list[bytes], n: int):
         hasher = WordHasher()
         words = [np.concatenate([hasher(x)[0] for x in blocks(t)]) for t in texts]
         self.n_words = np.array([len(w) for w in words])
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for k, w in enumerate(words):
+            if 0 < len(w) < n:
+                self.short.setdefault(len(w), {}).setdefault(int(running_hashes(w, len(w))[0]), []).append(k)
         seeds = [running_hashes(w, n) for w in words]
-        seed = np.concatenate([*seeds, np.zeros(0, np.uint64)])
-        order = np.argsort(seed, kind="stable")
-        self.seed = seed[order]
-        self.item = np.repeat(np.arange(len(texts)), [len(s) for s in seeds])[order]
-        self.at = np.concatenate([*(np.arange(len(s)) for s in seeds), np.zeros(0, np.int64)])[order]
+        self.begin = np.cumsum([0, *map(len, seeds)])
+        self.seeds = np.concatenate([*seeds, np.zeros(0, np.uint64)])
+        pairs = np.unique(np.rec.fromarrays([self.seeds, np.repeat(np.arange(len(texts)), [len(s) for s in seeds])]))
+        self.seed, self.item = np.ascontiguousarray(pairs.f0), np.ascontiguousarray(pairs.f1)
         self.maybe = np.zeros(1 << _FILTER_BITS, bool)
         self.maybe[self.seed >> np.uint64(64 - _FILTER_BITS)] = True
 
-    def found_in(self, text: bytes, n: int, hasher: WordHasher) -> Iterator[tuple[int, list[tuple[int, int, int]]]]:
-        """Every item that shares a seed with a text, with its tiles."""
-        positions, seeds, before, base = [], [], np.zeros(0, np.uint64), 0
-        for part in blocks(text):
+    def held_by(self, text: str | None, n: int, least: float, hasher: WordHasher, short: bool = False) -> Iterator[tuple[int, float, int, int]]:
+        """Items of which a text holds at least the share ``least``: (item, share, words, tiles)."""
+        positions, seeds, before, base, whole = [], [], np.zeros(0, np.uint64), 0, set()
+        for part in blocks(_bytes(text)):
             words = np.concatenate([before, hasher(part)[0]])
             hashes = running_hashes(words, n)
             hit = np.flatnonzero(self.maybe[hashes >> np.uint64(64 - _FILTER_BITS)])
             positions.append(hit + base)
             seeds.append(hashes[hit])
+            for size, known in self.short.items() if short else ():
+                whole.update(known.keys() & np.unique(running_hashes(words, size)).tolist())
             before = words[len(hashes) :]
             base += len(hashes)
+        for size, known in self.short.items() if whole else ():
+            yield from ((item, 1.0, size, 1) for h in known.keys() & whole for item in known[h])
         seed, position = np.concatenate(seeds), np.concatenate(positions)
-        if not len(seed):
+        real = np.isin(seed, self.seed) if len(seed) else np.zeros(0, bool)
+        if not real.any():
             return
-        low, high = np.searchsorted(self.seed, seed, "left"), np.searchsorted(self.seed, seed, "right")
-        count = high - low
-        place = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        at_doc, item = np.repeat(position, count), self.item[place]
-        for one in np.unique(item):
-            own = item == one
-            yield int(one), tiles(at_doc[own], self.at[place[own]], n)
-
-    def held_by(self, text: str | None, n: int, least: float, hasher: WordHasher) -> Iterator[tuple[int, float, int, int]]:
-        """Items of which a text holds at least the share ``least``: (item, share, words, tiles)."""
-        for item, cover in self.found_in(_bytes(text), n, hasher):
-            matched, size = sum(x[2] for x in cover), int(self.n_words[item])
+        seed, position = seed[real], position[real]
+        distinct = np.unique(seed)
+        low, high = np.searchsorted(self.seed, distinct, "left"), np.searchsorted(self.seed, distinct, "right")
+        for item in np.unique(np.concatenate([self.item[a:b] for a, b in zip(low.tolist(), high.tolist(), strict=True)])).tolist():
+            own = self.seeds[self.begin[item] : self.begin[item + 1]]
+            at_item, size = np.flatnonzero(np.isin(own, distinct)), int(self.n_words[item])
+            # tiles can't cover more than the words of all shared seeds
+            if n + np.minimum(np.diff(at_item), n).sum() < least * size:
+                continue
+            there = np.isin(seed, own)
+            cover = tiles(position[there], seed[there], at_item, own[at_item], n)
+            matched = sum(x[2] for x in cover)
             if matched >= least * size:
                 yield item, matched / size, matched, len(cover)
 
@@ -126,7 +186,7 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
 
     Returns the two ids, ``coverage`` (share of the item's words under tiles), ``matched_words`` and
     ``n_tiles``. White space and the case of letters don't count. Items of fewer than ``min_words`` words
-    and NULL or empty texts match nothing. Repeated rows of either table give repeated pairs. Other
+    are held by texts in which all their words follow each other. NULL and empty texts match nothing. Repeated rows of either table give repeated pairs. Other
     columns are not read.
     """
     item_type = items.schema[item_id].dataType
@@ -139,7 +199,7 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
             ids, index = sent.value
             hasher = WordHasher()
             for b in batches:
-                found = [(k, ids[i], *cover) for k, t in enumerate(b.column(1)) for i, *cover in index.held_by(t.as_py(), min_words, min_coverage, hasher)]
+                found = [(k, ids[i], *cover) for k, t in enumerate(b.column(1)) for i, *cover in index.held_by(t.as_py(), min_words, min_coverage, hasher, short=True)]
                 row, *rest = zip(*found, strict=True) if found else [[]] * 5
                 columns = [b.column(0).take(pa.array(row, pa.int64())), *(pa.array(x, t) for x, t in zip(rest, types, strict=True))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc", "item", "coverage", "matched_words", "n_tiles"])
@@ -151,7 +211,11 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text", item_id: str = "item_id", item_text: str = "text", min_words: int = 5, min_coverage: float = 0.8) -> DataFrame:
-    """The documents that hold ``min_coverage`` of no test item, with all their columns."""
+    """The documents that hold ``min_coverage`` of no test item, with all their columns.
+
+    Items of fewer than ``min_words`` words don't count here: ordinary texts hold a few common words too.
+    Documents with a NULL or empty text stay, and repeated rows stay or go alike.
+    """
     at = docs.columns.index(text_col)
 
     def without(rows: DataFrame, sent: Broadcast) -> DataFrame:

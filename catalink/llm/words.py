@@ -35,7 +35,8 @@ def blocks(data: bytes, size: int = BLOCK) -> Iterator[bytes]:
     yield data[at:] if at else data
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base`` modulo 2**64."""
     factors = np.full(n, base, np.uint64)
     factors[0] = 1
     return np.cumprod(factors, dtype=np.uint64)
@@ -54,7 +55,7 @@ class WordHasher:
     def _reserve(self, n: int) -> None:
         if len(self.up) < n:
             n = max(n, 2 * len(self.up))
-            self.up, self.down = _powers(BASE, n), _powers(pow(BASE, -1, 1 << 64), n)
+            self.up, self.down = powers(BASE, n), powers(pow(BASE, -1, 1 << 64), n)
 
     def __call__(self, block: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The hash and the start offset of every word of a block."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -147,10 +148,55 @@ def test_benchmark_items_are_found_reordered(spark, monkeypatch):
     for size in (decontaminate.BLOCK_BYTES, 2000):
         monkeypatch.setattr(decontaminate, "BLOCK_BYTES", size)
         got = {(r.doc_id, r.item_id): (r.coverage, r.n_tiles) for r in decontaminate.contaminated(docs, bench).collect()}
-        assert got == {(1, 0): (1.0, 1), (2, 3): (1.0, 2), (5, 7): (1.0, 1)}
+        assert got == {(1, 0): (1.0, 1), (2, 3): (1.0, 2), (5, 7): (1.0, 1), (7, 30): (1.0, 1)}
         assert {r.doc_id for r in decontaminate.drop_contaminated(docs, bench).collect()} == {3, 4, 6, 7}
 
 
+def greedy_tiles(doc: list[str], item: list[str], n: int) -> list[tuple[int, int, int]]:
+    """The longest common run of free words, the earliest first, until none of ``n`` words is left."""
+    doc, item, found = list(doc), list(item), []
+    while True:
+        best = (0, 0, 0)
+        for d in range(len(doc)):
+            for i in range(len(item)):
+                k = 0
+                while d + k < len(doc) and i + k < len(item) and doc[d + k] == item[i + k] is not None:
+                    k += 1
+                best = max(best, (k, -d, -i))
+        length, d, i = best[0], -best[1], -best[2]
+        if length < n:
+            return found
+        found.append((d, i, length))
+        doc[d : d + length] = [None] * length
+        item[i : i + length] = [None] * length
+
+
+def test_tiles_equal_brute_force():
+    rng = random.Random(9)
+    for case in range(150):
+        doc, item = ([rng.choice("ab" if case % 2 else "abcdef") for _ in range(rng.randint(5, most))] for most in (50, 30))
+        text, index = " ".join(doc), decontaminate.Items([" ".join(item).encode()], 3)
+        want = greedy_tiles(doc, item, 3)
+        covered = sum(t[2] for t in want)
+        got = [*index.held_by(text, 3, 0.0, decontaminate.WordHasher())]
+        assert got == ([(0, covered / len(item), covered, len(want))] if want else [])
+        assert [*index.held_by(text, 3, 0.8, decontaminate.WordHasher())] == [g for g in got if g[2] >= 0.8 * len(item)]
+
+
+def test_a_million_repeated_words_are_tiled_quickly():
+    index = decontaminate.Items([b"word " * 200, b"word " * 150 + b"other " + b"word " * 40], 5)
+    began = time.monotonic()
+    found = {i: (matched, n) for i, _, matched, n in index.held_by("word " * 1_000_000, 5, 0.8, decontaminate.WordHasher())}
+    assert found == {0: (200, 1), 1: (190, 2)} and time.monotonic() - began < 30
+
+
+def test_decontamination_of_empty_tables(spark):
+    docs = spark.createDataFrame([(1, "one two three four five six")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "one two three four five six")], "item_id long, text string")
+    assert decontaminate.contaminated(docs.limit(0), bench).count() == decontaminate.contaminated(docs, bench.limit(0)).count() == 0
+    assert decontaminate.drop_contaminated(docs, bench.limit(0)).count() == 1
+
+
 def test_leaks_in_accented_capitals_are_found(spark):
     item = "où était la forêt près de l'île où naît l'été"
     docs = spark.createDataFrame([(1, f"TITRE!! {item.upper()} FIN"), (2, "où était la forêt, dit-il")], "doc_id long, text string")
