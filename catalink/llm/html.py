@@ -13,7 +13,9 @@ belongs to an article element too; links to other pages and what stands only amo
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from html import unescape
 
 import numpy as np
@@ -55,11 +57,14 @@ _PUNCTUATION = re.compile(r"[.,;:!?、。，？！]")
 
 
 class Element:
-    __slots__ = ("name", "parent", "label", "dropped", "holds", "score", "link", "heading", "marked", "doubtful", "size")
+    __slots__ = ("name", "parent", "block", "label", "path", "depth", "dropped", "holds", "score", "link", "heading", "marked", "doubtful", "size", "titled", "flag")
 
     def __init__(self, name: str, parent: Element | None, label: str = "", own_id: str = ""):
         self.name, self.parent, self.label = name, parent, label
-        self.holds, self.score = False, 0.0
+        self.holds, self.score, self.path = False, 0.0, 0
+        self.depth = parent.depth + 1 if parent else 0
+        self.block = parent.block if parent and name in INLINE else self
+        self.titled = self.flag = False
         self.link = name == "a" or parent is not None and parent.link
         self.heading = bool(_HEADING.fullmatch(name)) or parent is not None and parent.heading
         # Ids are often made from titles, and so are all names of headings and sections: one word in them tells little.
@@ -69,23 +74,33 @@ class Element:
         marked = self.marked and name not in ("html", "body", "main")
         self.dropped = "always" if name in NEVER else "unless it holds the article" if marked or name in ("form", "header") else ""
 
-    def up(self) -> Iterator[Element]:
-        x = self
-        while x:
-            yield x
-            x = x.parent
 
+def spread(elements: list[Element], starts: Callable[[Element], bool]) -> None:
+    """Set ``flag`` where an element or one around it fulfils a condition; parents come first."""
+    for x in elements:
+        x.flag = x.parent is not None and x.parent.flag or starts(x)
 
-def blocks_of(html: str) -> list[tuple[Element, str, int]]:
-    """The page's text blocks in order: (element, text, characters inside links)."""
+
+def blocks_of(html: str) -> tuple[list[tuple[Element, str, int]], list[Element]]:
+    """The page's text blocks in order, as (element, text, characters inside links), and its elements.
+
+    Open elements are also listed by name, so that an end tag or a new block finds what it closes without
+    looking through all of them; deeply nested pages take linear time.
+    """
     root = Element("#", None)
     stack, found, parts, linked = [root], [], [], 0
+    elements, paths, unending = [root], {}, set()
+    places: dict[str, list[int]] = defaultdict(list)
+
+    def close_down_to(size: int) -> None:
+        while len(stack) > size:
+            places[stack.pop().name].pop()
 
     def close_block() -> None:
         nonlocal parts, linked
         text = " ".join("".join(parts).split())
         if text:
-            found.append((next(x for x in stack[-1].up() if x.name not in INLINE), text, linked))
+            found.append((stack[-1].block, text, linked))
         parts, linked = [], 0
 
     def add(raw: str) -> None:
@@ -109,42 +124,38 @@ def blocks_of(html: str) -> list[tuple[Element, str, int]]:
         if name not in INLINE:
             close_block()
         if m["end"]:
-            if any(x.name == name for x in stack):
-                while stack.pop().name != name:
-                    pass
+            if places[name]:
+                close_down_to(places[name][-1])
             continue
         if name not in INLINE:
             closes = CLOSED_BY.get(name, set()) | {"p"}
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k].name in closes:
-                    del stack[k:]
-                elif stack[k].name in SCOPES:
-                    break
+            if any(places[x] for x in closes):
+                scope = max((places[x][-1] for x in SCOPES - closes if places[x]), default=0)
+                inner = [places[x][bisect_right(places[x], scope)] for x in closes if places[x] and places[x][-1] > scope]
+                close_down_to(min(inner, default=len(stack)))
         if name in VOID or m["rest"].endswith("/") and name in RAW:
             continue
         named = [(x[0].lower() == "id", "".join(x[1:])) for x in _NAMED.findall(m["rest"])] if m["rest"] else []
-        stack.append(Element(name, stack[-1], *(" ".join(x for is_id, x in named if is_id == k) for k in (False, True))))
+        own = Element(name, stack[-1], *(" ".join(x for is_id, x in named if is_id == k) for k in (False, True)))
+        own.path = stack[-1].path if name in INLINE else paths.setdefault((stack[-1].path, name, own.label), len(paths) + 1)
+        places[name].append(len(stack))
+        stack.append(own)
+        elements.append(own)
         if name == "a" and _WITHIN_PAGE.search(m["rest"]) and stack[-1].heading:
             stack[-1].link = False  # a heading's link to itself
         if name in ("article", "main", "h1") and not stack[-1].marked:
-            for x in stack[:-1]:
-                x.holds = True
+            x = own.parent
+            while x and not x.holds:
+                x.holds, x = True, x.parent
         if name in RAW:
-            end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(html, at)
+            end = None if name in unending else re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(html, at)
+            if not end:
+                unending.add(name)
             at = end.end() if end else at if name in UNCLOSED else len(html)
-            stack.pop()
+            close_down_to(len(stack) - 1)
     add(html[at:])
     close_block()
-    return found
-
-
-def _dropped(element: Element, below: Element | None = None) -> bool:
-    for x in element.up():
-        if x is below:
-            return False
-        if x.dropped == "always" or x.dropped and not x.holds:
-            return True
-    return False
+    return found, elements
 
 
 def _belongs(path: np.ndarray, content: np.ndarray, links: np.ndarray, level: np.ndarray) -> np.ndarray:
@@ -170,11 +181,12 @@ def _belongs(path: np.ndarray, content: np.ndarray, links: np.ndarray, level: np
 
 def main_text(html: str, share: float = 0.25) -> str:
     """The article's text, one line per block, or an empty text."""
-    found = [b for b in blocks_of(html) if not _dropped(b[0])]
+    found, elements = blocks_of(html)
+    spread(elements, lambda x: x.dropped == "always" or x.dropped != "" and not x.holds)
+    found = [b for b in found if not b[0].flag]
     if not found:
         return ""
-    path = ["/".join(f"{x.name}.{x.label}" for x in b[0].up() if x.name not in INLINE) for b in found]
-    names, at = np.unique(path, return_inverse=True)
+    at = np.unique([b[0].path for b in found], return_inverse=True)[1]
     mean = lambda x: np.bincount(at, x) / np.bincount(at)
     free = np.array([max(0, len(text) - linked) for _, text, linked in found], float)
     marks = np.array([len(_PUNCTUATION.findall(text)) for _, text, _ in found], float)
@@ -182,26 +194,30 @@ def main_text(html: str, share: float = 0.25) -> str:
     smooth = lambda x: np.convolve(np.pad(x, 2, "edge"), kernel / kernel.sum(), "valid")
     fused = mean(np.sqrt(smooth(mean(free)[at]) * (1 + smooth(mean(marks)[at]))) * (mean(free)[at] > 0))
     content = fused[at] >= share * np.average(fused[at], weights=free + 1)
-    for (element, _, _), good, size in zip(found, content, free, strict=True):
-        for x in element.up():
-            x.size += size
-            x.score += size * good
-    total = max((x.score for b in found for x in b[0].up()), default=0)
+    for (element, _, _), good, size in zip(found, content, free.tolist(), strict=True):
+        element.size += size
+        element.score += size * bool(good)
+        element.titled |= element.name == "h1"
+    for x in reversed(elements[1:]):
+        x.parent.size += x.size
+        x.parent.score += x.score
+        x.parent.titled |= x.titled
+    total = elements[0].score
     if not total:
         return ""
-    inner = [x for b in found for x in b[0].up() if x.name in CONTAINERS and x.score >= 0.6 * total]
+    inner = [x for x in elements if x.name in CONTAINERS and x.score >= 0.6 * total]
     semantic = [x for x in inner if x.name in ("article", "main")]
-    depth = lambda x: sum(1 for _ in x.up())
-    article = max([x for x in semantic if x.name == "article"] or semantic or inner or [next(iter(found[0][0].up()))], key=depth)
+    article = max([x for x in semantic if x.name == "article"] or semantic or inner or [found[0][0]], key=lambda x: x.depth)
     whole = article.name in ("article", "main")
-    if not whole:
-        titles = [b[0] for b in found if b[0].name == "h1"]
-        while titles and article.parent and not any(article in t.up() for t in titles):
+    if not whole and elements[0].titled:
+        while not article.titled:
             article = article.parent
     level = np.array([int(b[0].name[1]) if _HEADING.fullmatch(b[0].name) else 0 for b in found])
-    inside = np.array([any(x is article for x in b[0].up()) for b in found])
+    spread(elements, lambda x: x is article)
+    inside = np.array([b[0].flag for b in found])
     links = np.bincount(at, [linked for _, _, linked in found]) > np.bincount(at, free)
-    other = np.array([any(x.doubtful and not x.holds and x.score <= 0.5 * x.size for x in b[0].up()) for b in found])
+    spread(elements, lambda x: x.doubtful and not x.holds and x.score <= 0.5 * x.size)
+    other = np.array([b[0].flag for b in found])
     kept = np.flatnonzero(inside & ~other)
     kept = kept[_belongs(at[kept], content[kept], links[at[kept]], level[kept]) if whole else content[kept] | (level[kept] > 0)]
     return "\n".join(found[k][1] for k in kept)

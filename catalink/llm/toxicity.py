@@ -99,12 +99,13 @@ def _signature(words: list[str]) -> int:
 
 
 def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-          max_texts: int = 40_000, max_units: int = 20_000, significance: float = 2.0, drift: float = 0.1) -> Model:
+          max_texts: int = 40_000, significance: float = 2.0, drift: float = 0.1) -> Model:
     """Learn unit scores from at most ``max_texts`` labelled texts.
 
     Groups of near copies count once, so that a text copied a thousand times does not make all its
-    words suspicious. Units count once a text. At most ``max_units`` of the most certain are looked
-    at closer, and bounds on their odds lie ``significance`` standard errors below them.
+    words suspicious. Units count once a text. Those whose odds, less ``significance`` standard errors,
+    still make a text more likely toxic than not are looked at closer. Repeated rows count once; labels that
+    are NULL or belong to no document are left out, and NULL texts count as empty.
     """
     sample = _sampled(labels, docs, id_col, text_col, label_col, max_texts)
 
@@ -124,10 +125,9 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     of_text = F.array_compact(F.array_distinct(F.flatten(F.transform("words", of_word))))
     units = texts.select("label", "signature", "n_words", F.explode(of_text).alias("unit"))
     counts = units.groupBy("unit").agg(F.count_if(F.col("label") == 1).alias("t"), F.count_if(F.col("label") == 0).alias("c")).where("t > 1")
-    kept = counts.withColumn("odds", _odds(F.col("t"), F.col("c"), toxic, clean, F.log))
-    kept = kept.withColumn("z", F.col("odds") / F.sqrt(1 / (F.col("t") + PRIOR) + 1 / (F.col("c") + PRIOR)))
-    kept = kept.where(F.col("odds") >= math.log(max(1.0, clean / toxic))).orderBy(F.desc("z"), "unit").limit(max_units)
-    holders = units.where("label = 1").join(F.broadcast(kept), "unit").groupBy("unit", "c").agg(F.collect_list(F.struct("signature", "n_words")).alias("texts")).collect()
+    error = F.sqrt(1 / (F.col("t") + PRIOR) + 1 / (F.col("c") + PRIOR))
+    kept = counts.where(_odds(F.col("t"), F.col("c"), toxic, clean, F.log) - significance * error >= math.log(clean / toxic) - 1e-9)
+    holders = units.where("label = 1").join(kept, "unit").groupBy("unit", "c").agg(F.collect_list(F.struct("signature", "n_words")).alias("texts")).collect()
     chosen = _telling_units({r.unit: ({t.signature: t.n_words for t in r.texts}, r.c) for r in holders}, toxic, clean, significance)
     return _calibrated(chosen, drift, by_label[0].words or 1, toxic / (toxic + clean))
 
@@ -233,7 +233,10 @@ def score_toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_c
 
 
 def drop_toxic(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
-    """The rows whose text scores below one half, with all their columns."""
+    """The rows whose text scores below one half, with all their columns.
+
+    NULL and empty texts hold no toxic word and stay; repeated rows stay or go alike.
+    """
     sent, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -120,3 +121,16 @@ def test_pipeline_on_odd_tables(spark, data_dir):
     assert 0 < packed.select("doc_id").distinct().count() < docs.select("doc_id").distinct().count()
     kept = corpus_pipeline.mask_personal_data(spark, docs, f"{data_dir}/odd")
     assert kept.columns == docs.columns and kept.where(F.col("n_chars") != F.length("text")).isEmpty()
+
+
+def test_deeply_nested_pages_take_linear_time():
+    """Unclosed elements of many kinds, 20,000 levels deep."""
+    began = time.monotonic()
+    assert html.main_text("<div>" * 20_000 + "Text, here." + "</div>" * 20_000) == "Text, here."
+    for page in ("<div>word, " * 20_000, "<span>" * 20_000 + "<h2>a, b</h2>" * 20_000, "<object>a, b " * 20_000, "<ul><li>a, b." * 10_000):
+        html.main_text(page)
+    assert time.monotonic() - began < 30
+
+
+def test_pages_of_an_empty_table(spark):
+    assert html.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
