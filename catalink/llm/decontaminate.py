@@ -152,7 +152,10 @@ class Items:
         for size, known in self.short.items() if whole else ():
             yield from ((item, 1.0, size, 1) for h in known.keys() & whole for item in known[h])
         seed, position = np.concatenate(seeds), np.concatenate(positions)
-        real = np.isin(seed, self.seed) if len(seed) else np.zeros(0, bool)
+        if not len(seed):
+            return
+        low = np.searchsorted(self.seed, seed)
+        real = self.seed[np.minimum(low, len(self.seed) - 1)] == seed
         if not real.any():
             return
         seed, position = seed[real], position[real]
