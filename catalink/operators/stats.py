@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from catalink.functions.numeric import positive_log10
 from catalink.functions.text import utrim
+from catalink.operators.value_counts import sliced
 from catalink.presets import HIST_BINS, HIST_GROUPS, ZSCORE_COLUMNS
 from catalink.session import ensure_checkpoint_dir
 
@@ -155,23 +157,37 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     return moments.select(F.inline(F.array(*cells)))
 
 
+def _with_ranks(counts: DataFrame, group: str, c: str) -> DataFrame:
+    """Add ``r<c>``: the mean rank of a value within its group and measure, less the mean of all ranks.
+
+    Every slice of values is ranked by itself, after as many rows as the slices before it hold."""
+    values = sliced(counts.groupBy(group, F.col("measure").alias("field"), F.col(c).alias("number")).agg(F.sum("n").alias("own")))
+    of_group, of_slice = Window.partitionBy(group, "field"), Window.partitionBy(group, "field", "slice")
+    earlier = of_group.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = values.groupBy(group, "field", "slice").agg(F.sum("own").alias("size"))
+    sizes = sizes.select("*", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"), F.sum("size").over(of_group).alias("total"))
+    # rows without a group or value count too, so NULLs are joined like values
+    same = lambda names: reduce(lambda a, b: a & b, [F.col(m).eqNullSafe(F.col(n)) for m, n in names.items()])
+    ended = values.withColumn("end", F.sum("own").over(of_slice.orderBy("number")))
+    sizes = sizes.withColumnsRenamed({group: "_group", "field": "_field", "slice": "_slice"})
+    ranks = ended.join(sizes, same({group: "_group", "field": "_field", "slice": "_slice"}))
+    ranks = ranks.select(F.col(group).alias("_group"), F.col("field").alias("_field"), F.col("number").alias("_number"),
+                         (F.col("before") + F.col("end") - (F.col("own") + F.col("total")) / 2).alias(f"r{c}"))
+    return counts.join(ranks, same({group: "_group", "measure": "_field", c: "_number"})).drop("_group", "_field", "_number")
+
+
 def rank_correlations(df: DataFrame, x: str, measures: list[str], group: str) -> DataFrame:
     """Spearman's rank correlation of ``x`` with each measure per group: ``group, measure, n, rho``.
 
     Only rows complete in both columns count; equal values share their mean rank. ``rho`` is rounded
     to 9 decimals and NULL with fewer than two rows or a constant column. Equal pairs are counted
-    before the shuffle, so ranking handles the distinct pairs of a group and not its rows.
+    before the shuffle, and a group's values are ranked in slices, so no task sorts a whole large group.
     """
     both = lambda m, value: F.when(F.col(x).isNotNull() & F.col(m).isNotNull(), F.col(value))
     pairs = [F.struct(F.lit(m).alias("measure"), both(m, x).alias("x"), both(m, m).cast("double").alias("y")) for m in measures]
-    counts = df.select(group, F.inline(F.array(*pairs))).groupBy(group, "measure", "x", "y").agg(F.count("x").alias("n"))
-    within = Window.partitionBy(group, "measure")
-    # a value's mean rank, less the mean of all ranks
-    place = lambda c: (
-        F.sum("n").over(within.orderBy(c).rangeBetween(Window.unboundedPreceding, Window.currentRow))
-        - (F.sum("n").over(Window.partitionBy(group, "measure", c)) + F.sum("n").over(within)) / 2
-    )
-    placed = counts.select("*", place("x").alias("rx"), place("y").alias("ry"))
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = df.select(group, F.inline(F.array(*pairs))).groupBy(group, "measure", "x", "y").agg(F.count("x").alias("n")).checkpoint()
+    placed = _with_ranks(_with_ranks(counts, group, "x"), group, "y")
     total = lambda a, b: F.sum(F.col("n") * F.col(a) * F.col(b))
     sums = placed.groupBy(group, "measure").agg(F.sum("n").alias("n"), total("rx", "rx").alias("xx"), total("ry", "ry").alias("yy"), total("rx", "ry").alias("xy"))
     rho = F.try_divide(F.col("xy"), F.sqrt("xx") * F.sqrt("yy"))

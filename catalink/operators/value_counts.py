@@ -31,7 +31,7 @@ def value_counts_by_repo(rows: DataFrame) -> DataFrame:
     return stacked.groupBy("hf_repo_id", "field", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _sliced(counts: DataFrame) -> DataFrame:
+def sliced(counts: DataFrame) -> DataFrame:
     """Add ``slice``: the range of values that a number lies in, of equally many values per field."""
     sizes = {r["field"]: r["count"] for r in counts.groupBy("field").count().collect()}
     place = F.lit(0)
@@ -45,7 +45,7 @@ def _sliced(counts: DataFrame) -> DataFrame:
 
 def exact_medians(counts: DataFrame) -> DataFrame:
     """``hf_repo_id, field, median`` from ``hf_repo_id, field, number, n`` with one row per number."""
-    counts, group = _sliced(counts), ["hf_repo_id", "field"]
+    counts, group = sliced(counts), ["hf_repo_id", "field"]
     earlier = Window.partitionBy(*group).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     sizes = counts.groupBy(*group, "slice").agg(F.sum("n").alias("size")).withColumns(
         {"before": F.coalesce(F.sum("size").over(earlier), F.lit(0)), "total": F.sum("size").over(Window.partitionBy(*group))}

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from catalink import schemas
-from catalink.operators import enrich, stats
+from catalink.operators import enrich, stats, value_counts
 from catalink.operators.timeline import popularity_at
 from catalink.plans.increment import IntegratedStore
 from catalink.plans.oracles import ORACLE_SQL
@@ -78,3 +80,15 @@ def test_rank_correlations_of_ties_constants_and_gaps(spark):
         ("up", "a"): (3, 1.0), ("up", "b"): (3, None), ("tie", "a"): (3, 0.5), ("tie", "b"): (0, None),
         (None, "a"): (1, None), (None, "b"): (1, None), ("gap", "a"): (0, None), ("gap", "b"): (0, None),
     }
+
+
+def test_rank_correlations_in_slices(spark, monkeypatch):
+    """Ranks of a large group and of one without a name, put together from slices of a few values."""
+    monkeypatch.setattr(value_counts, "SLICE_VALUES", 20)
+    rng = random.Random(4)
+    rows = [(rng.choice(["hot", "hot", "hot", None]), rng.choice([None, *range(90)]), rng.choice([None, *(k / 7 for k in range(150))])) for _ in range(900)]
+    rows = [(g, x, y if x is None or y is None else y + x / 9) for g, x, y in rows]
+    found = {r.g: (r.n, r.rho) for r in stats.rank_correlations(spark.createDataFrame(rows, "g string, x long, a double"), "x", ["a"], "g").collect()}
+    for group in ("hot", None):
+        own = pd.DataFrame([r[1:] for r in rows if r[0] == group and None not in r[1:]], dtype=float)
+        assert found[group] == (len(own), pytest.approx(own[0].rank().corr(own[1].rank()), abs=1e-8))
