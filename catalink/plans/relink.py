@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from catalink.operators.catalog import catalog_latest
 from catalink.operators.rules import ProviderRules
-from catalink.operators.search import catalog_search, link_from_hits, matching_ids, salted_join, search_lines
+from catalink.operators.search import catalog_search, link_from_hits, matches, place, salted_join, search_lines, search_texts, with_rarest_gram
 from catalink.presets import SEARCH_TOP_K
 from catalink.session import ensure_checkpoint_dir
 from catalink.sources.store import VersionedTables
@@ -48,7 +48,7 @@ class LinkedCatalog:
         before = stored.select("id", F.struct(*COUNTS).alias("old"))
         changed = catalog.join(before, "id", "left").where(~F.col("old").eqNullSafe(F.struct(*COUNTS))).select("id", *COUNTS).checkpoint()
 
-        again = self._touched(matching_ids(lines, changed).join(changed, "id"), hits).checkpoint()
+        again = self._touched(lines, changed, hits).checkpoint()
         found = catalog_search(again, catalog, self.k).checkpoint()
         affected = salted_join(lines, again, ["query"], "left_semi", "line_no").checkpoint()
         relinked = link_from_hits(affected, found)
@@ -61,10 +61,12 @@ class LinkedCatalog:
     def _latest(self, hub_repos: DataFrame) -> DataFrame:
         return catalog_latest(hub_repos, ["id", *COUNTS, "crawled_at"], then="downloadsAllTime")
 
-    def _touched(self, matches: DataFrame, hits: DataFrame) -> DataFrame:
-        """The queries of changed ids that are among the stored hits or now rank before the last one."""
-        place = lambda downloads, repo: F.struct(-F.coalesce(downloads, F.lit(-1)), repo)
-        last = hits.groupBy("query").agg(F.max(place(F.col("downloads"), F.col("id"))).alias("last"), F.count(F.lit(1)).alias("n"))
-        enters = F.col("n").isNull() | (F.col("n") < self.k) | (place(F.col("downloads"), F.col("id")) < F.col("last"))
-        ahead = matches.join(last, "query", "left").where(enters).select("query")
-        return ahead.unionByName(matches.join(hits.select("query", "id"), ["query", "id"], "left_semi").select("query")).distinct()
+    def _touched(self, lines: DataFrame, changed: DataFrame, hits: DataFrame) -> DataFrame:
+        """The queries with a changed id among their stored hits, or one that now ranks before the last of them."""
+        texts = search_texts(lines).checkpoint()
+        last = hits.groupBy("query").agg(F.max(place()).alias("last"), F.count(F.lit(1)).alias("n"))
+        # queries of the same words have the same hits
+        asked = texts.join(last, "query", "left").groupBy("text").agg(F.max("last").alias("last"), F.max("n").alias("n"))
+        enters = F.col("n").isNull() | (F.col("n") < self.k) | (place() < F.col("last"))
+        entered = matches(with_rarest_gram(asked, changed), changed, enters).select("text").distinct()
+        return texts.join(entered, "text").select("query").unionByName(hits.join(changed, "id", "left_semi").select("query")).distinct()
