@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from catalink.operators import similar
 from catalink.operators.search import catalog_search
 
 REPO = "id string, likes bigint, downloads bigint, downloadsAllTime bigint"
@@ -27,3 +28,10 @@ def test_search_with_a_bound_finds_the_same_as_all_pairs(spark):
     # the condition on pairs is tested before they are shuffled
     text = plan(found)
     assert text.index("WindowGroupLimit") < text.rindex("Exchange", 0, text.index("Generate explode(CASE")) < text.index("Generate explode(CASE")
+
+
+def test_loose_search_never_broadcasts_the_grams_of_the_catalog(spark, scratch):
+    spark.createDataFrame([(f"a/llama-{i}", 1, i, None) for i in range(300)], REPO).write.parquet(f"{scratch}/repos")
+    queries = spark.createDataFrame([("lama 7",)], "query string")
+    found = similar.loose_search(queries, spark.read.parquet(f"{scratch}/repos"), 3)
+    assert "SortMergeJoin [id" in plan(found)
