@@ -135,11 +135,12 @@ def linked_models(export: DataFrame, repo_candidates: DataFrame, rules: Provider
 def namespace_violations(export: DataFrame, repo_candidates: DataFrame, rules: ProviderRules) -> DataFrame:
     """Recorded candidates outside the namespaces their line's provider allows (raw id kept)."""
     lines = export.select("line_no", rules.prefixes("provider").alias("prefixes")).where(F.size("prefixes") > 0)
-    joined = lines.join(repo_candidates.select("line_no", "candidates"), "line_no")
+    # only the ids are shuffled, not the counts beside them
+    recorded = repo_candidates.select("line_no", F.transform("candidates", lambda c: c["id"]).alias("ids")).hint("merge")
     bad = F.filter(
-        _indexed(F.col("candidates")),
-        lambda x: ~F.coalesce(starts_with_any(utrim(x["c"]["id"]), F.col("prefixes")), F.lit(False)),
+        F.transform("ids", lambda c, i: F.struct(i.alias("pos"), c.alias("id"))),
+        lambda x: ~F.coalesce(starts_with_any(utrim(x["id"]), F.col("prefixes")), F.lit(False)),
     )
-    return joined.select("line_no", F.explode(bad).alias("x")).select(
-        "line_no", F.col("x.pos").cast("int").alias("pos"), F.col("x.c.id").alias("id")
+    return lines.join(recorded, "line_no").select("line_no", F.explode(bad).alias("x")).select(
+        "line_no", F.col("x.pos").cast("int").alias("pos"), F.col("x.id").alias("id")
     )

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
-from catalink.operators import similar
+from catalink.operators import link, similar
+from catalink.operators.rules import ProviderRules
 from catalink.operators.search import catalog_search
 
 REPO = "id string, likes bigint, downloads bigint, downloadsAllTime bigint"
+RECORDED = "line_no bigint, candidates array<struct<id:string,likes:bigint,downloads:bigint,downloadsAllTime:bigint>>"
 
 
 def plan(df) -> str:
@@ -35,3 +37,13 @@ def test_loose_search_never_broadcasts_the_grams_of_the_catalog(spark, scratch):
     queries = spark.createDataFrame([("lama 7",)], "query string")
     found = similar.loose_search(queries, spark.read.parquet(f"{scratch}/repos"), 3)
     assert "SortMergeJoin [id" in plan(found)
+
+
+def test_namespace_check_joins_ids_alone(spark):
+    rules = ProviderRules((), (("meta", ("meta-llama/",)),))
+    export = spark.createDataFrame([(1, "Llama-3", "Meta")], "line_no bigint, model string, provider string")
+    recorded = spark.createDataFrame([(1, [("x/y", 1, 2, 3), (" meta-llama/z", 1, 2, 3), (None, 1, 2, 3)])], RECORDED)
+    found = link.namespace_violations(export, recorded, rules)
+    assert [tuple(r) for r in found.orderBy("pos").collect()] == [(1, 0, "x/y"), (1, 2, None)]
+    text = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "candidates" not in text[: text.index("Join Inner")]
