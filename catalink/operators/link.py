@@ -7,7 +7,7 @@ inside each row after a single join on ``line_no``: the work stays narrow and in
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalink.functions.text import starts_with_any, utrim, utrim_sql
@@ -30,11 +30,6 @@ def candidate_scan(repo_candidates: DataFrame) -> DataFrame:
     )
 
 
-def _indexed(candidates: Column) -> Column:
-    """Candidates with their list position, as ``struct(pos, c)``."""
-    return F.transform(F.coalesce(candidates, F.array()), lambda c, i: F.struct(i.alias("pos"), c.alias("c")))
-
-
 def indexed_sql(candidates: str) -> str:
     """SQL text: candidates as ``struct(pos, id, likes, downloads, downloadsAllTime)`` with the id
     trimmed once; a NULL list is empty."""
@@ -65,23 +60,42 @@ def best_of_sql(eligible: str) -> str:
     )
 
 
+def ranked_ids_sql(candidates: str) -> str:
+    """SQL text: the trimmed non-empty ids of a list, best first (see ``best_of_sql``)."""
+    ranking = (
+        "named_struct('d', coalesce(x.downloads, 0L), 'l', coalesce(x.likes, 0L), "
+        "'a', coalesce(x.downloadsAllTime, 0L), 'neg_pos', -x.pos, 'id', x.id)"
+    )
+    return f"transform(sort_array(transform(filter({indexed_sql(candidates)}, x -> x.id != ''), x -> {ranking}), false), x -> x.id)"
+
+
+def _with_recorded(lines: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Join columns of the recorded lists to lines."""
+    # the nested lists are many times larger in memory than their compressed files, so a
+    # file-size estimate would broadcast them; a sort-merge join on line_no scales instead
+    return lines.join(recorded.hint("merge"), "line_no", "left")
+
+
+def lines_with_lists(export: DataFrame, repo_candidates: DataFrame, rules: ProviderRules) -> DataFrame:
+    """Every export line with its rules and its whole recorded list."""
+    return _with_recorded(annotate_lines(export.select("line_no", "model", "provider"), rules), repo_candidates.select("line_no", "candidates"))
+
+
 def lines_with_candidates(
     export: DataFrame, repo_candidates: DataFrame, rules: ProviderRules, keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Every export line with its rules and its recorded list (``has_record`` tells if a row existed);
-    ``keep`` names further export columns to carry along."""
+    """Every export line with its rules and the ``ranked`` ids and length (``n_candidates``) of its
+    recorded list (``has_record`` tells if a row existed); ``keep`` names further export columns to
+    carry along. Lists are ranked before the join, so that their counts are not shuffled."""
     lines = annotate_lines(export.select("line_no", "model", "provider", *keep), rules)
-    # the nested lists are many times larger in memory than their compressed files, so a
-    # file-size estimate would broadcast them; a sort-merge join on line_no scales instead
-    recorded = repo_candidates.select("line_no", "candidates", F.lit(True).alias("has_record")).hint("merge")
-    return lines.join(recorded, "line_no", "left").withColumn(
-        "has_record", F.coalesce("has_record", F.lit(False))
-    )
+    ranked = F.expr(ranked_ids_sql("candidates")).alias("ranked")
+    recorded = repo_candidates.select("line_no", ranked, F.size("candidates").alias("n_candidates"), F.lit(True).alias("has_record"))
+    return _with_recorded(lines, recorded).withColumn("has_record", F.coalesce("has_record", F.lit(False)))
 
 
 def eligible_candidates(export: DataFrame, repo_candidates: DataFrame, rules: ProviderRules) -> DataFrame:
     """One row per eligible recorded candidate of a non-closed line (id trimmed)."""
-    joined = lines_with_candidates(export, repo_candidates, rules).where(~F.col("closed"))
+    joined = lines_with_lists(export, repo_candidates, rules).where(~F.col("closed"))
     return joined.select("line_no", F.inline(F.expr(eligible_list_sql("candidates", rules)))).select(
         "line_no", F.col("pos").cast("int").alias("pos"), "id", "likes", "downloads", "downloadsAllTime"
     )
@@ -89,7 +103,7 @@ def eligible_candidates(export: DataFrame, repo_candidates: DataFrame, rules: Pr
 
 def best_candidate(export: DataFrame, repo_candidates: DataFrame, rules: ProviderRules) -> DataFrame:
     """One row per line with an eligible candidate: ``line_no, pos, id`` of the winner."""
-    joined = lines_with_candidates(export, repo_candidates, rules).where(~F.col("closed"))
+    joined = lines_with_lists(export, repo_candidates, rules).where(~F.col("closed"))
     best = F.expr(best_of_sql(eligible_list_sql("candidates", rules)))
     return (
         joined.select("line_no", best.alias("b"))
@@ -99,10 +113,13 @@ def best_candidate(export: DataFrame, repo_candidates: DataFrame, rules: Provide
 
 
 def link_columns(joined: DataFrame, rules: ProviderRules) -> DataFrame:
-    """Add ``best`` (the winning struct or NULL) and ``n_eligible`` to lines with candidates."""
-    eligible = f"CASE WHEN NOT closed THEN {eligible_list_sql('candidates', rules)} END"
+    """Add ``hf_repo_id`` (the first eligible id or NULL) and ``n_eligible`` to lines with ``ranked`` ids."""
+    eligible = (
+        f"CASE WHEN NOT closed THEN filter(ranked, id -> {rules.prefix_check_sql('id', 'rule_index')} "
+        "AND (token IS NULL OR contains(lower(id), token))) END"
+    )
     return joined.withColumn("_eligible", F.expr(eligible)).withColumns(
-        {"best": F.expr(best_of_sql("_eligible")), "n_eligible": F.expr("coalesce(size(_eligible), 0)")}
+        {"hf_repo_id": F.expr("get(_eligible, 0)"), "n_eligible": F.expr("coalesce(size(_eligible), 0)")}
     ).drop("_eligible")
 
 
@@ -113,7 +130,7 @@ def link_observations(export: DataFrame, repo_candidates: DataFrame, rules: Prov
         F.col("line_no").alias("kaggle_row_id"),
         F.col("model").alias("model_name"),
         "provider",
-        F.col("best.id").alias("hf_repo_id"),
+        "hf_repo_id",
     )
 
 
@@ -128,7 +145,7 @@ def linked_models(export: DataFrame, repo_candidates: DataFrame, rules: Provider
         "model_name",
         "provider",
         *MEASURE_NAMES,
-        F.col("best.id").alias("hf_repo_id"),
+        "hf_repo_id",
     )
 
 

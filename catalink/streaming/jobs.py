@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from catalink import schemas
 from catalink.functions.text import matching_form
 from catalink.operators.catalog_store import CatalogTable
-from catalink.operators.link import link_columns
+from catalink.operators.link import link_columns, ranked_ids_sql
 from catalink.operators.rules import ProviderRules, annotate_lines
 from catalink.sources.store import BatchStore
 
@@ -142,13 +142,13 @@ def read_daily_counts(spark: SparkSession, sink: str) -> DataFrame:
 def link_arriving(export: DataFrame, candidates: DataFrame, rules: ProviderRules) -> DataFrame:
     """Link arriving lines against the recorded candidates, joined on ``line_no``."""
     lines = annotate_lines(export.select("line_no", "model", "provider"), rules)
-    recorded = candidates.select("line_no", "candidates").hint("merge")
+    recorded = candidates.select("line_no", F.expr(ranked_ids_sql("candidates")).alias("ranked")).hint("merge")
     linked = link_columns(lines.join(recorded, "line_no", "left"), rules)
     return linked.select(
         F.col("line_no").alias("kaggle_row_id"),
         F.col("model").alias("model_name"),
         "provider",
-        F.col("best.id").alias("hf_repo_id"),
+        "hf_repo_id",
     )
 
 

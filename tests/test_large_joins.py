@@ -39,6 +39,17 @@ def test_loose_search_never_broadcasts_the_grams_of_the_catalog(spark, scratch):
     assert "SortMergeJoin [id" in plan(found)
 
 
+def test_recorded_lists_lose_their_counts_before_they_are_joined(spark):
+    rules = ProviderRules((), (("meta", ("meta-llama/",)),))
+    export = spark.createDataFrame([(1, "Llama-3", "Meta"), (2, "Other", None)], "line_no bigint, model string, provider string")
+    lists = [(" meta-llama/Llama-3 ", 1, 5, None), ("x/llama-3", 1, 9, None), (None, 1, 99, None), ("meta-llama/Llama-3b", 2, 5, None)]
+    recorded = spark.createDataFrame([(1, lists), (2, lists)], RECORDED)
+    joined = link.lines_with_candidates(export, recorded, rules)
+    assert dict(joined.dtypes)["ranked"] == "array<string>" and "candidates" not in joined.columns
+    linked = link.link_columns(joined, rules)
+    assert sorted((r.line_no, r.hf_repo_id, r.n_eligible) for r in linked.collect()) == [(1, "meta-llama/Llama-3b", 2), (2, "x/llama-3", 3)]
+
+
 def test_namespace_check_joins_ids_alone(spark):
     rules = ProviderRules((), (("meta", ("meta-llama/",)),))
     export = spark.createDataFrame([(1, "Llama-3", "Meta")], "line_no bigint, model string, provider string")
