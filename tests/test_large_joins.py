@@ -39,6 +39,20 @@ def test_loose_search_never_broadcasts_the_grams_of_the_catalog(spark, scratch):
     assert "SortMergeJoin [id" in plan(found)
 
 
+def test_proposals_shuffle_only_allowed_pairs_and_broadcast_no_lines(spark, scratch):
+    spark.createDataFrame([(1, "lama 7", "Meta"), (2, "lama 7", "Other"), (3, "lama 7", "Meta")], "line_no bigint, model string, provider string").write.parquet(f"{scratch}/export")
+    spark.createDataFrame([(1, None), (2, None), (3, "a/b")], "kaggle_row_id bigint, hf_repo_id string").write.parquet(f"{scratch}/links")
+    catalog = spark.createDataFrame([("x/lama-7", 1, 9, None), ("meta-llama/llama-7", 1, 5, None), ("a/b", 1, 1, None)], REPO)
+    rules = ProviderRules((), (("meta", ("meta-llama/",)),))
+    found = similar.propose_links(spark.read.parquet(f"{scratch}/export"), spark.read.parquet(f"{scratch}/links"), catalog, rules)
+    assert sorted((r.kaggle_row_id, r.hf_repo_id) for r in found.collect()) == [(1, "meta-llama/llama-7"), (2, "x/lama-7")]
+    text = plan(found)
+    text = text[: text.index("== Initial Plan ==")] if "== Initial Plan ==" in text else text
+    semi = next(line for line in text.splitlines() if "LeftSemi" in line and "line_no" in line)
+    assert "SortMergeJoin" in semi
+    assert text.index("partial_sum(w") < text.lower().index("startswith(id")
+
+
 def test_recorded_lists_lose_their_counts_before_they_are_joined(spark):
     rules = ProviderRules((), (("meta", ("meta-llama/",)),))
     export = spark.createDataFrame([(1, "Llama-3", "Meta"), (2, "Other", None)], "line_no bigint, model string, provider string")
