@@ -52,7 +52,8 @@ class LinkedCatalog:
         found = catalog_search(again, catalog, self.k).checkpoint()
         affected = salted_join(lines, again, ["query"], "left_semi", "line_no").checkpoint()
         relinked = link_from_hits(affected, found)
-        kept = links.join(affected.select(F.col("line_no").alias("kaggle_row_id")), "kaggle_row_id", "left_anti")
+        # line numbers take little room in a file but much in memory; they must not be broadcast
+        kept = links.join(affected.select(F.col("line_no").alias("kaggle_row_id")).hint("merge"), "kaggle_row_id", "left_anti")
         self.store.publish(
             {"catalog": catalog, "lines": lines, "hits": hits.join(again, "query", "left_anti").unionByName(found), "links": kept.unionByName(relinked)}
         )

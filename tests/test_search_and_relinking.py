@@ -88,3 +88,13 @@ def test_only_touched_searches_are_made_again(spark, scratch):
     assert store.add_crawl(crawl([("c/abyss", 20, 3)])) == 0
     assert store.add_crawl(crawl([("c/abyss", 0, 4), ("a/none", None, 4)])) == 2
     assert links() == {1: "a/abyss", 2: "a/prism", 3: "a/none", 4: None}
+
+
+def test_relinking_broadcasts_no_line_numbers(spark, data_dir, scratch, monkeypatch):
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    store, seen = LinkedCatalog(spark, scratch), {}
+    store.start(t.model_export.limit(50), t.hub_repos.limit(50), t.rules)
+    monkeypatch.setattr(store.store, "publish", seen.update)
+    store.add_crawl(t.hub_repos)
+    joins = [line for line in seen["links"]._jdf.queryExecution().executedPlan().toString().splitlines() if "LeftAnti" in line]
+    assert len(joins) == 1 and "SortMergeJoin" in joins[0]
