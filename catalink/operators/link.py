@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from catalink.functions.text import starts_with_any, utrim, utrim_sql
 from catalink.operators.clean import coerce_numeric, rename_columns
-from catalink.operators.rules import ProviderRules, annotate_lines
-from catalink.presets import MEASURE_NAMES, RAW_MEASURES
+from catalink.operators.rules import ProviderRules, annotate_lines, sql_literal
+from catalink.presets import FAMILY_TOKEN_PATTERN, MEASURE_NAMES, RAW_MEASURES
 
 
 def candidate_scan(repo_candidates: DataFrame) -> DataFrame:
@@ -69,6 +69,17 @@ def ranked_ids_sql(candidates: str) -> str:
     return f"transform(sort_array(transform(filter({indexed_sql(candidates)}, x -> x.id != ''), x -> {ranking}), false), x -> x.id)"
 
 
+def choices_sql(candidates: str, rules: ProviderRules) -> str:
+    """SQL text: the ranked ids of a list without those that no line can choose: a better id lies in the same
+    namespaces and holds the same family tokens, so it suits every line that they suit."""
+    pattern = sql_literal(FAMILY_TOKEN_PATTERN)
+    tokens = f"IF(lower(id) RLIKE {pattern}, array_join(regexp_extract_all(lower(id), {pattern}, 0), ' '), '')"
+    kinds = f"transform(ids, id -> concat({rules.namespaces_sql('id')}, ' ', {tokens}))"
+    first = "transform(array_distinct(kinds), kind -> element_at(ids, CAST(array_position(kinds, kind) AS INT)))"
+    # arrays of one element give names to values that are used more than once
+    return f"get(transform(array({ranked_ids_sql(candidates)}), ids -> get(transform(array({kinds}), kinds -> {first}), 0)), 0)"
+
+
 def _with_recorded(lines: DataFrame, recorded: DataFrame) -> DataFrame:
     """Join columns of the recorded lists to lines."""
     # the nested lists are many times larger in memory than their compressed files, so a
@@ -82,13 +93,15 @@ def lines_with_lists(export: DataFrame, repo_candidates: DataFrame, rules: Provi
 
 
 def lines_with_candidates(
-    export: DataFrame, repo_candidates: DataFrame, rules: ProviderRules, keep: tuple[str, ...] = ()
+    export: DataFrame, repo_candidates: DataFrame, rules: ProviderRules, keep: tuple[str, ...] = (), choices: bool = False
 ) -> DataFrame:
     """Every export line with its rules and the ``ranked`` ids and length (``n_candidates``) of its
     recorded list (``has_record`` tells if a row existed); ``keep`` names further export columns to
-    carry along. Lists are ranked before the join, so that their counts are not shuffled."""
+    carry along. Lists are ranked before the join, so that their counts are not shuffled. With
+    ``choices``, only the ids that a line can choose are joined (see ``choices_sql``): enough to link
+    lines, but not to count their eligible candidates."""
     lines = annotate_lines(export.select("line_no", "model", "provider", *keep), rules)
-    ranked = F.expr(ranked_ids_sql("candidates")).alias("ranked")
+    ranked = F.expr(choices_sql("candidates", rules) if choices else ranked_ids_sql("candidates")).alias("ranked")
     recorded = repo_candidates.select("line_no", ranked, F.size("candidates").alias("n_candidates"), F.lit(True).alias("has_record"))
     return _with_recorded(lines, recorded).withColumn("has_record", F.coalesce("has_record", F.lit(False)))
 
@@ -125,7 +138,7 @@ def link_columns(joined: DataFrame, rules: ProviderRules) -> DataFrame:
 
 def link_observations(export: DataFrame, repo_candidates: DataFrame, rules: ProviderRules) -> DataFrame:
     """The link map: every export line with its chosen repository, NULL when none."""
-    linked = link_columns(lines_with_candidates(export, repo_candidates, rules), rules)
+    linked = link_columns(lines_with_candidates(export, repo_candidates, rules, choices=True), rules)
     return linked.select(
         F.col("line_no").alias("kaggle_row_id"),
         F.col("model").alias("model_name"),
@@ -138,7 +151,7 @@ def linked_models(export: DataFrame, repo_candidates: DataFrame, rules: Provider
     """The models table of every export line plus its chosen ``hf_repo_id``, in one pass: the
     measures are parsed in the same projection that links the line, so the models table and the
     link map never have to be joined back on the row id."""
-    linked = link_columns(lines_with_candidates(export, repo_candidates, rules, tuple(RAW_MEASURES)), rules)
+    linked = link_columns(lines_with_candidates(export, repo_candidates, rules, tuple(RAW_MEASURES), choices=True), rules)
     parsed = coerce_numeric(rename_columns(linked))
     return parsed.select(
         F.col("line_no").alias("kaggle_row_id"),
