@@ -63,7 +63,8 @@ def rollup_from_counts(counts: DataFrame, cache: DataFrame) -> DataFrame:
     """One row per repository with valid metrics, as ``repo_rollup`` gives for the counted rows.
 
     ``counts`` may hold several rows for one value, which are added up."""
-    total = counts.groupBy("hf_repo_id", "field", "value").agg(F.sum("n").alias("n"))
+    # several steps read the totals, which are shuffled once
+    total = counts.groupBy("hf_repo_id", "field", "value").agg(F.sum("n").alias("n")).checkpoint()
     numbers = total.where(F.col("field").isin(MEDIAN_MEASURES)).select("hf_repo_id", "field", F.col("value").cast("double").alias("number"), "n")
     medians = exact_medians(numbers).groupBy("hf_repo_id").agg(*[F.max(F.when(F.col("field") == m, F.col("median"))).alias(m) for m in MEDIAN_MEASURES])
     of = lambda field, value: F.when(F.col("field") == field, value)

@@ -64,7 +64,7 @@ class IntegratedStore:
 
         changed = batch.select("hf_repo_id").distinct()
         counts = self.counts.read(self.rows.batches())
-        rolled = rollup_from_counts(salted_join(counts, changed, ["hf_repo_id"], "left_semi", "value").checkpoint(), cache)
+        rolled = rollup_from_counts(salted_join(counts, changed, ["hf_repo_id"], "left_semi", "value"), cache)
         if self.repos.current() is not None:
             rolled = self.read_repos().join(changed, "hf_repo_id", "left_anti").unionByName(rolled)
         self.repos.publish({"llm_repo": rolled})
