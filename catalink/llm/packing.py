@@ -12,6 +12,7 @@ import heapq
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 
 from catalink.session import ensure_checkpoint_dir
 
-#: Words whose ids each worker remembers, from one task to the next.
-CACHED_WORDS = 1_500_000
+#: Words whose ids each worker remembers, from one task to the next. A word takes about 150 bytes.
+CACHED_WORDS = 250_000
 #: Bytes of text whose new words are encoded together.
 GROUP_BYTES = 1 << 21
 #: Marks at the end of a word that are encoded on their own.
@@ -52,8 +53,7 @@ def _learn(words: set[bytes], encoder, known: dict[bytes, bytes]) -> dict[bytes,
     fresh = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, found, strict=True)} | {b"": b""}
     ids_of = lambda part: fresh[part] if part in fresh else known[part]
     fresh |= {w: ids_of(stem) + ids_of(marks) for w, (stem, marks) in split.items()}
-    if len(known) < CACHED_WORDS:
-        known.update(fresh)
+    known.update(islice(fresh.items(), max(0, CACHED_WORDS - len(known))))
     return fresh
 
 

@@ -29,6 +29,8 @@ PREFIXES = (4, 5, 6, 7, 8)
 WHOLE = "$"
 _WORD = re.compile(r"[^\W_]+")
 _LONGEST = 40
+#: Words whose scores a task remembers before it starts anew.
+CACHED_WORDS = 400_000
 #: Texts that the Dirichlet prior counts for, shared between the labels as the labelled texts are.
 PRIOR = 2.0
 
@@ -217,7 +219,7 @@ def score_toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_c
         cache: dict[str, float] = {}
         kind = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64()), ("score", pa.float64())]))
         for b in batches:
-            if len(cache) > 2_000_000:
+            if len(cache) > CACHED_WORDS:
                 cache = {}
             rows = [passages(t.as_py() or "", sent.value, cache) for t in b.column(1)]
             found = [[{"first": a, "last": z, "score": s} for a, z, s in r[1]] for r in rows]
@@ -243,7 +245,7 @@ def drop_toxic(docs: DataFrame, model: Model, text_col: str = "text") -> DataFra
         cache: dict[str, float] = {}
         for b in batches:
             yield b.filter(pa.array([passages(t.as_py() or "", sent.value, cache)[0] < 0.5 for t in b.column(at)], pa.bool_()))
-            if len(cache) > 2_000_000:
+            if len(cache) > CACHED_WORDS:
                 cache = {}
 
     return docs.mapInArrow(run, docs.schema)

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from catalink.llm import fixity, html, jobs, packing
@@ -98,6 +99,20 @@ def test_packing_keeps_every_id_once(spark):
     assert packing.pack_documents(docs.limit(0), tokenizer).count() == 0
 
 
+def test_workers_remember_few_words(monkeypatch):
+    """Texts in which no word comes twice, made up for the test."""
+    from tokenizers import Tokenizer
+
+    encoder, known = Tokenizer.from_str(jobs.read_tokenizer(os.environ["TOKENIZER_DIR"])), {}
+    monkeypatch.setattr(packing, "CACHED_WORDS", 100)
+    monkeypatch.setattr(packing, "GROUP_BYTES", 2000)
+    texts = [" ".join(f"Word{k}x{i}," for i in range(200)) for k in range(9)]
+    for _ in range(2):
+        found = [*packing._texts_ids(pa.array(texts, pa.binary()), encoder, known)]
+        assert [np.frombuffer(x, "<u4").tolist() for x in found] == [encoder.encode(t, add_special_tokens=False).ids for t in texts]
+        assert len(known) == 100
+
+
 def test_audit_finds_damage_only(spark, monkeypatch):
     monkeypatch.setattr(fixity, "RANGE_BYTES", 64)
     rows = [(f"a{k % 3}", k // 3 * 20, bytes([k % 256]) * 20, "x") for k in range(3000)]
